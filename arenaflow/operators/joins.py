@@ -83,11 +83,14 @@ def cogroup_with_dimension(
     The dimension is valid in every group (every window), so it is collected once per
     key, broadcast when bounded, and joined to the left groups: the large side is
     shuffled once, by its own keys. A key missing from the dimension gets an empty
-    list; dimension keys no left row uses give no row.
+    list; dimension keys no left row uses give no row. Lists are sorted so a
+    rerun gives identical rows.
     """
-    lgroups = left.groupBy(*group_keys).agg(F.collect_list(F.struct(*left_payload)).alias(left_name))
+    lgroups = left.groupBy(*group_keys).agg(
+        F.array_sort(F.collect_list(F.struct(*left_payload))).alias(left_name)
+    )
     rgroups = dim.groupBy(F.col(dim_key).alias("_dim_key")).agg(
-        F.collect_list(F.struct(*dim_payload)).alias(dim_name)
+        F.array_sort(F.collect_list(F.struct(*dim_payload))).alias(dim_name)
     )
     element = rgroups.schema[dim_name].dataType.elementType
     rgroups = bounded_broadcast(rgroups)

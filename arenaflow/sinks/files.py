@@ -94,7 +94,7 @@ def read_windowed_lines(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType(
         [T.StructField("value", T.StringType()), T.StructField(WINDOW_DIR, T.LongType())]
     )
-    df = spark.read.schema(schema).text(path)
+    df = spark.read.schema(schema).option("lineSep", "\n").text(path)
     return df.select(F.timestamp_millis(WINDOW_DIR).alias("window_start"), "value")
 
 
@@ -103,4 +103,4 @@ def read_partitioned_lines(spark: SparkSession, path: str, partition: str) -> Da
     schema = T.StructType(
         [T.StructField("value", T.StringType()), T.StructField(partition, T.IntegerType())]
     )
-    return spark.read.schema(schema).text(path).select(partition, "value")
+    return spark.read.schema(schema).option("lineSep", "\n").text(path).select(partition, "value")

@@ -31,8 +31,12 @@ def keyed_lines_table(spark: SparkSession, mapping: dict[int, str]) -> DataFrame
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text folder as ``value``; a line keeps its spaces and tabs."""
-    return spark.read.text(path)
+    """Lines of a text folder as ``value``; a line keeps its spaces, tabs and carriage returns.
+
+    Only ``\n`` ends a line (the writers' separator), so a value ending in ``\r``
+    reads back unchanged.
+    """
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def drop_keys(keyed: DataFrame, value: str = "value") -> DataFrame:
