@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 WINDOW_DIR = "window_start_ms"
 
@@ -60,8 +59,10 @@ def windowed_lines(
     """
     v = F.col(value) if isinstance(value, str) else value
     ident = list(identity) if identity is not None else [v]
+    # Partition by the text of the epoch milliseconds: the streaming text sink only
+    # accepts string columns, and the folder names are the same either way.
     out = df.select(
-        window_millis(start).alias(WINDOW_DIR),
+        window_millis(start).cast("string").alias(WINDOW_DIR),
         v.alias("value"),
         shard_of(ident, shards).alias("_shard"),
     )
@@ -90,17 +91,16 @@ def write_partitioned_lines(df: DataFrame, path: str, partition: str, value: str
 
 
 def read_windowed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read per-window lines back as ``window_start timestamp, value string``."""
-    schema = T.StructType(
-        [T.StructField("value", T.StringType()), T.StructField(WINDOW_DIR, T.LongType())]
-    )
-    df = spark.read.schema(schema).option("lineSep", "\n").text(path)
-    return df.select(F.timestamp_millis(WINDOW_DIR).alias("window_start"), "value")
+    """Read per-window lines back as ``window_start timestamp, value string``.
+
+    The window comes from the folder name (partition discovery); only ``\n`` ends
+    a line, so values keep trailing carriage returns.
+    """
+    df = spark.read.option("lineSep", "\n").text(path)
+    return df.select(F.timestamp_millis(F.col(WINDOW_DIR).cast("long")).alias("window_start"), "value")
 
 
 def read_partitioned_lines(spark: SparkSession, path: str, partition: str) -> DataFrame:
     """Read ``<partition> int, value string`` back from a partitioned line folder."""
-    schema = T.StructType(
-        [T.StructField("value", T.StringType()), T.StructField(partition, T.IntegerType())]
-    )
-    return spark.read.schema(schema).option("lineSep", "\n").text(path).select(partition, "value")
+    df = spark.read.option("lineSep", "\n").text(path)
+    return df.select(F.col(partition).cast("int").alias(partition), "value")

@@ -18,7 +18,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,31 @@ from arenaflow.sources.ingest import ingest_status, parse_fight_lines
 END_OF_INPUT = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
 
 
+# Spark's switch between one global watermark and per-operator propagation.
+SINGLE_WATERMARK_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
+@contextmanager
+def single_watermark(spark: SparkSession) -> Iterator[None]:
+    """Start queries with one global watermark for late rows and for eviction.
+
+    With per-operator propagation (Spark's default) a micro-batch judges late rows
+    against the previous batch's watermark, one batch behind. A query with a single
+    stateful operator started under this setting drops a row exactly when its
+    window ended at or before the largest event time of all earlier micro-batches.
+    The setting is captured when the query starts (and kept in its checkpoint).
+    """
+    before = spark.conf.get(SINGLE_WATERMARK_CONF, None)
+    spark.conf.set(SINGLE_WATERMARK_CONF, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SINGLE_WATERMARK_CONF)
+        else:
+            spark.conf.set(SINGLE_WATERMARK_CONF, before)
+
+
 def _start(writer, trigger: dict | None, out: str) -> StreamingQuery:
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start(out)
@@ -126,9 +152,14 @@ def word_rows_stream(words: DataFrame, seconds: int = 30, delay: str = "0 second
 def start_aggregate(
     result: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None
 ) -> StreamingQuery:
-    """Write an append-mode windowed result; each window is written once, never revised."""
+    """Write an append-mode windowed result; each window is written once, never revised.
+
+    Started with a single global watermark, so a row is late exactly when its
+    window closed before its micro-batch (see ``single_watermark``).
+    """
     writer = result.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
-    return _start(writer, trigger, out)
+    with single_watermark(result.sparkSession):
+        return _start(writer, trigger, out)
 
 
 # ---------------------------------------------------------------- end of input

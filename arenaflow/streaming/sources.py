@@ -29,10 +29,11 @@ def watch_landed_lines(
     line keeps its 1-based number and its exact text, carriage returns included;
     only ``\\n`` separates lines and one trailing ``\\n`` ends the file.
     """
-    reader = _reader(spark, max_files_per_trigger).option("wholetext", True)
+    reader = _reader(spark, max_files_per_trigger)
     if path_glob:
         reader = reader.option("pathGlobFilter", path_glob)
-    files = reader.text(path).select(
+    # ``wholetext`` must go through ``text()``: its own default would override an option.
+    files = reader.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("_content"),
