@@ -195,3 +195,46 @@ def close_open_windows(query_factory: Callable[[], StreamingQuery], spark: Spark
     land_end_of_input(spark, control_dir, schema, time_field)
     q = query_factory()
     q.awaitTermination()
+
+
+# ---------------------------------------------------------------- two watched streams
+
+ROSTER_ROW = T.StructType(
+    [T.StructField("id", T.IntegerType()), T.StructField("power", T.IntegerType()), T.StructField("name", T.StringType())]
+)
+SIDE_ROW = T.StructType([T.StructField("side", T.IntegerType()), T.StructField("fightUUID", T.StringType())])
+
+
+def character_cogroup_stream(fights: DataFrame, roster: DataFrame, seconds: int = 5, delay: str = "0 seconds") -> DataFrame:
+    """Co-group two watched streams per arrival window and character id.
+
+    ``fights`` carries the fight fields and ``arrived_at``; ``roster`` carries
+    ``id, power, name, arrived_at``. Both are windowed by when their file arrived,
+    so roster rows fall only in the window of the roster file's arrival and fights
+    in other windows meet an empty roster list. Each input keeps its own list
+    (sorted); a key present in either input gets a row once its window closes.
+    """
+    from arenaflow.operators.sides import fight_sides
+
+    sides = fight_sides(fights, keep=["arrived_at", "fightUUID"]).select(
+        "arrived_at",
+        "characterId",
+        F.struct(F.col("side").cast("int").alias("side"), "fightUUID").alias("_side"),
+        F.lit(None).cast(ROSTER_ROW).alias("_roster"),
+    )
+    chars = roster.select(
+        "arrived_at",
+        F.col("id").alias("characterId"),
+        F.lit(None).cast(SIDE_ROW).alias("_side"),
+        F.struct("id", "power", "name").alias("_roster"),
+    )
+    agg = (
+        sides.unionByName(chars)
+        .withWatermark("arrived_at", delay)
+        .groupBy(window_of("arrived_at", seconds).alias("window"), "characterId")
+        .agg(
+            F.array_sort(F.collect_list("_side")).alias("sides"),
+            F.array_sort(F.collect_list("_roster")).alias("characters"),
+        )
+    )
+    return flatten_window(agg)
