@@ -238,3 +238,42 @@ def character_cogroup_stream(fights: DataFrame, roster: DataFrame, seconds: int
         )
     )
     return flatten_window(agg)
+
+
+# ---------------------------------------------------------------- arrival-window jobs on streams
+
+def start_fight_json_windows(
+    rows: DataFrame, out: str, checkpoint: str, shards: int = 3, identity=None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Write each arrival window's fights as JSON lines (``rows`` has ``window_start`` and the fight fields)."""
+    from arenaflow.functions.render import fight_json
+    from arenaflow.plans.common import LANDED_IDENTITY
+
+    ident = identity or [c for c in LANDED_IDENTITY if c in rows.columns]
+    return start_windowed_text(rows, fight_json(), out, checkpoint, shards, ident, trigger)
+
+
+def arrival_score_totals_stream(fights: DataFrame, seconds: int = 10) -> DataFrame:
+    """Score totals per arrival window. Files arrive in order, so nothing is late;
+    each window is emitted once a later file has arrived (or at end of input)."""
+    agg = (
+        fights.withWatermark("arrived_at", "0 seconds")
+        .groupBy(window_of("arrived_at", seconds).alias("window"))
+        .agg(F.sum(fight_score()).alias("total"))
+    )
+    return flatten_window(agg)
+
+
+def enrich_stream(fights: DataFrame, roster: DataFrame, seconds: int = 5) -> DataFrame:
+    """Name both sides of each fight, one row per arrival window and fight id.
+
+    The first row of a (window, fight) pair is kept and later repeats in the same
+    window are dropped; the dedupe state of a window is freed once the watermark on
+    arrival time passes it. ``roster`` is a static frame joined by broadcast.
+    """
+    from arenaflow.operators.joins import enrich_names, name_lookup
+    from arenaflow.plans.common import WINDOWED_FIGHT_COLUMNS
+
+    windowed = fights.withWatermark("arrived_at", "0 seconds").withColumn("window", window_of("arrived_at", seconds))
+    deduped = windowed.dropDuplicates(["window", "fightUUID"])
+    return flatten_window(enrich_names(deduped, name_lookup(roster))).select(*WINDOWED_FIGHT_COLUMNS)

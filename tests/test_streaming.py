@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from arenaflow.operators.windows import flatten_window
+from arenaflow.schemas import FIGHT_FIELDS
 from arenaflow.plans.ingest_jobs import read_ingested, read_quarantine
 from arenaflow.plans.watermarks import _kept_word_counts
 from arenaflow.schemas import WORD_EVENT_SCHEMA
@@ -114,3 +115,61 @@ def test_raw_archive_stream_writes_windows(spark, scratch):
     got = sorted((r.window_start, r.value) for r in read_windowed_lines(spark, out).collect())
     assert [v for _, v in got] == ["x1", "x2", "y1"]
     assert got[0][0] == at(0).replace(tzinfo=None) or got[0][0].timestamp() == at(0).timestamp()
+
+
+FIGHT_ARROW = pa.schema(
+    [
+        ("fightUUID", pa.string()), ("player1Id", pa.int32()), ("player2Id", pa.int32()),
+        ("player1CharacterId", pa.int32()), ("player2CharacterId", pa.int32()),
+        ("player1CharacterName", pa.string()), ("player2CharacterName", pa.string()),
+        ("player1SkillRate", pa.float64()), ("player2SkillRate", pa.float64()),
+        ("endTimestamp", pa.int64()), ("source_file", pa.string()), ("arrived_at", pa.timestamp("us", tz="UTC")),
+    ]
+)
+
+
+def _land_edge_fights(spark, folder):
+    from edge_rows import edge_fights
+
+    rows = [r.asDict() for r in edge_fights(spark).collect()]
+    by_arrival = {}
+    for r in rows:
+        r["arrived_at"] = r["arrived_at"].replace(tzinfo=UTC) if r["arrived_at"].tzinfo is None else r["arrived_at"]
+        by_arrival.setdefault(r["arrived_at"], []).append(r)
+    for arrived, group in sorted(by_arrival.items()):
+        land_parquet(folder, group, FIGHT_ARROW, arrived)
+
+
+def test_arrival_jobs_as_streams_equal_their_batch_forms(spark, scratch):
+    from arenaflow.plans.arrival import enrich_windows, odd_opponent_windows, window_score_total_rows
+    from arenaflow.plans.common import read_fight_json_windows
+    from arenaflow.schemas import LANDED_FIGHT_SCHEMA
+    from edge_rows import edge_characters
+
+    land = f"{scratch}/fights"
+    _land_edge_fights(spark, land)
+    batch_fights = spark.read.schema(LANDED_FIGHT_SCHEMA).parquet(land)
+
+    def stream():
+        return spark.readStream.schema(LANDED_FIGHT_SCHEMA).option("maxFilesPerTrigger", 2).parquet(land)
+
+    def bag(df):
+        return sorted((tuple((v is None, str(v)) for v in r) for r in df.collect()))
+
+    jobs.start_fight_json_windows(odd_opponent_windows(stream()), f"{scratch}/odd", f"{scratch}/ck-odd").awaitTermination()
+    assert bag(read_fight_json_windows(spark, f"{scratch}/odd")) == bag(
+        odd_opponent_windows(batch_fights).select("window_start", *FIGHT_FIELDS)
+    )
+
+    enriched = jobs.enrich_stream(stream(), edge_characters(spark))
+    jobs.start_fight_json_windows(enriched, f"{scratch}/enr", f"{scratch}/ck-enr", identity=FIGHT_FIELDS).awaitTermination()
+    assert bag(read_fight_json_windows(spark, f"{scratch}/enr")) == bag(enrich_windows(batch_fights, edge_characters(spark)))
+
+    totals = jobs.arrival_score_totals_stream(stream())
+    ctl = f"{scratch}/ctl"
+    src = stream().unionByName(spark.readStream.schema(LANDED_FIGHT_SCHEMA).parquet(f"{ctl}/end-*"))
+    totals = jobs.arrival_score_totals_stream(src)
+    jobs.start_aggregate(totals, f"{scratch}/tot", f"{scratch}/ck-tot").awaitTermination()
+    jobs.close_open_windows(lambda: jobs.start_aggregate(totals, f"{scratch}/tot", f"{scratch}/ck-tot"),
+                            spark, ctl, LANDED_FIGHT_SCHEMA, "arrived_at")
+    assert bag(spark.read.parquet(f"{scratch}/tot")) == bag(window_score_total_rows(batch_fights))
