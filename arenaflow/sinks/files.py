@@ -67,7 +67,10 @@ def windowed_lines(
         shard_of(ident, shards).alias("_shard"),
     )
     if not df.isStreaming:
-        out = out.repartition(WINDOW_DIR, "_shard")
+        # An explicit partition count keeps the writers parallel: AQE would merge the
+        # small partitions of a many-window, few-row output into a single writer.
+        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartition(writers, WINDOW_DIR, "_shard")
     return out.drop("_shard")
 
 

@@ -16,7 +16,6 @@ row's own window never closes, so it never reaches the output.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -170,31 +169,40 @@ def with_control(data: DataFrame, control: DataFrame) -> DataFrame:
 
 
 def control_stream(spark: SparkSession, control_dir: str, schema: T.StructType) -> DataFrame:
-    """The job's control folder as a stream of rows with the data's schema."""
-    os.makedirs(control_dir, exist_ok=True) if "://" not in control_dir else None
-    return spark.readStream.schema(schema).parquet(control_dir)
+    """The job's control folder as a stream with the data's schema.
+
+    End-of-input rows are landed in ``<control_dir>/end-<id>/`` folders, so the
+    stream watches that pattern; an empty control folder yields no rows.
+    """
+    return spark.readStream.schema(schema).parquet(f"{control_dir.rstrip('/')}/end-*")
 
 
-def land_end_of_input(spark: SparkSession, control_dir: str, schema: T.StructType, time_field: str, value: Callable | None = None) -> None:
+def land_end_of_input(spark: SparkSession, control_dir: str, schema: T.StructType, time_field: str) -> None:
     """Land one end-of-input row whose time is ``END_OF_INPUT`` (other fields null)."""
     row = {f.name: None for f in schema.fields}
-    field = schema[time_field]
-    if isinstance(field.dataType, T.LongType):
+    if isinstance(schema[time_field].dataType, T.LongType):
         row[time_field] = int(END_OF_INPUT.timestamp() * 1000)
     else:
         row[time_field] = END_OF_INPUT
-    if value:
-        row.update(value())
     df = spark.createDataFrame([row], schema)
-    df.coalesce(1).write.mode("append").parquet(f"{control_dir.rstrip('/')}/end-{uuid.uuid4().hex}")
+    df.coalesce(1).write.mode("errorifexists").parquet(f"{control_dir.rstrip('/')}/end-{uuid.uuid4().hex}")
 
 
-def close_open_windows(query_factory: Callable[[], StreamingQuery], spark: SparkSession, control_dir: str,
-                       schema: T.StructType, time_field: str) -> None:
-    """End input: land the end-of-input row, then run the query until all input is processed."""
+def close_open_windows(
+    query_factory: Callable[[], StreamingQuery],
+    spark: SparkSession,
+    control_dir: str,
+    schema: T.StructType,
+    time_field: str,
+) -> None:
+    """End input: land the end-of-input row, then run the query until all input is processed.
+
+    ``query_factory`` starts the job's query from its checkpoint with an
+    ``availableNow`` trigger; the end-of-input row moves the watermark past every
+    real window, so append mode emits them all.
+    """
     land_end_of_input(spark, control_dir, schema, time_field)
-    q = query_factory()
-    q.awaitTermination()
+    query_factory().awaitTermination()
 
 
 # ---------------------------------------------------------------- two watched streams

@@ -49,7 +49,7 @@ def test_word_counts_stream_equals_delivery_watermark_batch(spark, scratch):
     land, ctl = f"{scratch}/land", f"{scratch}/control"
     _land_words(land)
     data = spark.readStream.schema(WORD_EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(land)
-    control = spark.readStream.schema(WORD_EVENT_SCHEMA).parquet(f"{ctl}/end-*")
+    control = jobs.control_stream(spark, ctl, WORD_EVENT_SCHEMA)
     result = jobs.word_counts_stream(jobs.with_control(data, control))
     out, ck = f"{scratch}/out", f"{scratch}/ck"
     jobs.start_aggregate(result, out, ck).awaitTermination()
@@ -165,9 +165,8 @@ def test_arrival_jobs_as_streams_equal_their_batch_forms(spark, scratch):
     jobs.start_fight_json_windows(enriched, f"{scratch}/enr", f"{scratch}/ck-enr", identity=FIGHT_FIELDS).awaitTermination()
     assert bag(read_fight_json_windows(spark, f"{scratch}/enr")) == bag(enrich_windows(batch_fights, edge_characters(spark)))
 
-    totals = jobs.arrival_score_totals_stream(stream())
     ctl = f"{scratch}/ctl"
-    src = stream().unionByName(spark.readStream.schema(LANDED_FIGHT_SCHEMA).parquet(f"{ctl}/end-*"))
+    src = jobs.with_control(stream(), jobs.control_stream(spark, ctl, LANDED_FIGHT_SCHEMA))
     totals = jobs.arrival_score_totals_stream(src)
     jobs.start_aggregate(totals, f"{scratch}/tot", f"{scratch}/ck-tot").awaitTermination()
     jobs.close_open_windows(lambda: jobs.start_aggregate(totals, f"{scratch}/tot", f"{scratch}/ck-tot"),
