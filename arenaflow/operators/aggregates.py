@@ -64,3 +64,13 @@ def expand_counts(df: DataFrame, count: str = "n") -> DataFrame:
     """Turn ``(row..., n)`` back into ``n`` copies of the row (bag semantics)."""
     others = [c for c in df.columns if c != count]
     return df.select(*others, F.explode(F.array_repeat(F.lit(1), F.col(count).cast("int"))).alias("_one")).drop("_one")
+
+
+def group_records(df: DataFrame, keys, fields: list[str], out: str = "records") -> DataFrame:
+    """Collect whole records (only ``fields``) per key into one list.
+
+    The list of a group is held in one row, so use this only where the output needs
+    the records together and groups are bounded (a key within a short window); for
+    totals, means or counts use the mergeable aggregates above instead.
+    """
+    return df.groupBy(*_cols(keys)).agg(F.collect_list(F.struct(*[F.col(f) for f in fields])).alias(out))

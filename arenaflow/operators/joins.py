@@ -35,19 +35,31 @@ def name_lookup(characters: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Da
     return bounded_broadcast(character_names(characters), max_rows)
 
 
-def with_name(df: DataFrame, names: DataFrame, id_col: str, out: str) -> DataFrame:
-    """Left-join one name column: the id's roster name, ``""`` when unknown or null."""
+def with_name(df: DataFrame, names: DataFrame, id_col: str, out: str, on_missing: str = "empty") -> DataFrame:
+    """Left-join one name column: the id's roster name.
+
+    An id that is null, absent from the roster or named only by nulls gets ``""``
+    with ``on_missing="empty"``; with ``on_missing="fail"`` an id absent from the
+    roster fails the query instead.
+    """
     key = f"_{out}_id"
     val = f"_{out}_name"
-    dim = names.select(F.col("id").alias(key), F.col("name").alias(val))
+    dim = names.select(F.col("id").alias(key), F.col("name").alias(val), F.lit(True).alias(f"{key}_hit"))
     joined = df.join(dim, F.col(id_col) == F.col(key), "left")
-    return joined.withColumn(out, F.coalesce(F.col(val), F.lit(""))).drop(key, val)
+    name = F.coalesce(F.col(val), F.lit(""))
+    if on_missing == "fail":
+        name = F.when(F.col(f"{key}_hit") | F.col(id_col).isNull(), name).otherwise(
+            F.raise_error(F.concat(F.lit("character id not in the roster: "), F.col(id_col).cast("string")))
+        )
+    elif on_missing != "empty":
+        raise ValueError(f"on_missing must be 'empty' or 'fail', not {on_missing!r}")
+    return joined.withColumn(out, name).drop(key, val, f"{key}_hit")
 
 
-def enrich_names(df: DataFrame, names: DataFrame) -> DataFrame:
+def enrich_names(df: DataFrame, names: DataFrame, on_missing: str = "empty") -> DataFrame:
     """Overwrite both character-name columns from the roster (stale input names ignored)."""
-    out = with_name(df, names, "player1CharacterId", "_name1")
-    out = with_name(out, names, "player2CharacterId", "_name2")
+    out = with_name(df, names, "player1CharacterId", "_name1", on_missing)
+    out = with_name(out, names, "player2CharacterId", "_name2", on_missing)
     cols = [
         F.col("_name1").alias(c) if c == "player1CharacterName"
         else F.col("_name2").alias(c) if c == "player2CharacterName"

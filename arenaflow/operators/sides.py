@@ -41,3 +41,14 @@ def side_rates(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         ),
     )
     return df.select(F.inline(pairs), *[F.col(c) for c in (keep or [])])
+
+
+def key_by(df: DataFrame, key: str, value: str | None = None, null_as_zero: bool = True) -> DataFrame:
+    """Key rows by one column: ``key`` plus either one ``value`` column or the whole row as ``record``.
+
+    A null key reads as 0 (a missing field) unless ``null_as_zero`` is False.
+    """
+    k = (zero_if_null(key) if null_as_zero else F.col(key)).alias("key")
+    if value is not None:
+        return df.select(k, F.col(value).alias("value"))
+    return df.select(k, F.struct(*[F.col(c) for c in df.columns]).alias("record"))

@@ -94,3 +94,23 @@ def test_enrichment_names_both_sides_and_deduplicates(spark):
     assert got["b"] == ("Birch", "Birch")
     assert got["e"] == ("Ash", "")
     assert got["d"] == ("O'Cedar", "Ash")
+
+
+def test_enrichment_can_fail_on_unknown_ids(spark):
+    from arenaflow.operators.joins import enrich_names, name_lookup
+
+    with pytest.raises(Exception, match="not in the roster"):
+        enrich_names(edge_fights(spark), name_lookup(edge_characters(spark)), on_missing="fail").collect()
+
+
+def test_key_by_and_group_records(spark):
+    from arenaflow.operators.aggregates import group_records
+    from arenaflow.operators.sides import key_by
+
+    keyed = key_by(edge_fights(spark), "player1Id", "player1SkillRate")
+    assert sorted(keyed.columns) == ["key", "value"] and keyed.count() == 7
+    whole = key_by(edge_fights(spark), "player1Id")
+    assert whole.select("record.fightUUID").count() == 7
+    grouped = group_records(arrival_windows(edge_fights(spark), 5), ["window", "player1Id"], ["fightUUID", "player2Id"])
+    sizes = sorted(r.n for r in grouped.select(F.size("records").alias("n")).collect())
+    assert sizes == [1, 1, 2, 3]
