@@ -30,6 +30,7 @@ from arenaflow.operators.windows import flatten_window, rewindow
 from arenaflow.plans.common import (
     LANDED_IDENTITY,
     WINDOWED_FIGHT_COLUMNS,
+    arrival_shards,
     arrival_windows,
     characters,
     fights,
@@ -61,7 +62,10 @@ def raw_fight_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive landed fight lines per 10 s arrival window, at most three shards each."""
     lines = read_table(spark, data_dir, "fight_lines")
     out = job_dir(spark, "raw_fight_archive")
-    write_windowed_lines(raw_archive_lines(lines), out, "value", SHARDS, ["source_file", "line_no"])
+    write_windowed_lines(
+        raw_archive_lines(lines), out, "value", SHARDS, ["source_file", "line_no"],
+        per_window=arrival_shards(lines, ARCHIVE_SECONDS, SHARDS),
+    )
     return read_windowed_lines(spark, out)
 
 
@@ -75,7 +79,9 @@ def odd_opponent_windows(df: DataFrame, seconds: int = FILTER_SECONDS) -> DataFr
 def odd_opponent_fights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep odd-opponent fights and write them as JSON lines per 10 s arrival window."""
     out = job_dir(spark, "odd_opponent_fights")
-    write_fight_json_windows(odd_opponent_windows(fights(spark, data_dir)), out, SHARDS)
+    source = fights(spark, data_dir)
+    per_window = arrival_shards(source, FILTER_SECONDS, SHARDS)
+    write_fight_json_windows(odd_opponent_windows(source), out, SHARDS, per_window=per_window)
     return read_fight_json_windows(spark, out)
 
 
@@ -88,7 +94,9 @@ def top_band_windows(df: DataFrame, seconds: int = GROUP_SECONDS, bands: int = 5
 def top_skill_band_fights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band fights by player 1's skill and write the top band per 5 s arrival window."""
     out = job_dir(spark, "top_skill_band_fights")
-    write_fight_json_windows(top_band_windows(fights(spark, data_dir)), out, SHARDS)
+    source = fights(spark, data_dir)
+    per_window = arrival_shards(source, GROUP_SECONDS, SHARDS)
+    write_fight_json_windows(top_band_windows(source), out, SHARDS, per_window=per_window)
     return read_fight_json_windows(spark, out)
 
 
@@ -102,7 +110,9 @@ def union_twice_windows(df: DataFrame, seconds: int = GROUP_SECONDS) -> DataFram
 def union_fights_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union two branches of the fight source without deduplication; JSON per 5 s window."""
     out = job_dir(spark, "union_fights_twice")
-    write_fight_json_windows(union_twice_windows(fights(spark, data_dir)), out, SHARDS)
+    source = fights(spark, data_dir)
+    per_window = arrival_shards(source, GROUP_SECONDS, SHARDS, factor=2)
+    write_fight_json_windows(union_twice_windows(source), out, SHARDS, per_window=per_window)
     return read_fight_json_windows(spark, out)
 
 
@@ -118,8 +128,10 @@ def opponent_list_lines(df: DataFrame, seconds: int = GROUP_SECONDS, regroup_sec
 def opponent_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``id | opponents`` lines per 10 s window; return them read back and parsed."""
     out = job_dir(spark, "opponent_lists")
-    lines = opponent_list_lines(fights(spark, data_dir))
-    write_windowed_lines(lines, out, "line", SHARDS, ["line", "player1Id"])
+    source = fights(spark, data_dir)
+    lines = opponent_list_lines(source)
+    per_window = arrival_shards(source, REGROUP_SECONDS, SHARDS)
+    write_windowed_lines(lines, out, "line", SHARDS, ["line", "player1Id"], per_window=per_window)
     back = read_windowed_lines(spark, out)
     parts = F.split(F.col("value"), r" \| ", 2)
     return back.select(
@@ -151,8 +163,10 @@ def player_mean_skill_rows(df: DataFrame, seconds: int = GROUP_SECONDS) -> DataF
 def player_mean_skill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ``id | mean`` lines per 5 s window; return them read back and parsed."""
     out = job_dir(spark, "player_mean_skill")
-    rows = player_mean_skill_rows(fights(spark, data_dir))
-    write_windowed_lines(rows, out, keyed_line("player1Id", "mean_skill"), SHARDS, ["player1Id"])
+    source = fights(spark, data_dir)
+    rows = player_mean_skill_rows(source)
+    per_window = arrival_shards(source, GROUP_SECONDS, SHARDS)
+    write_windowed_lines(rows, out, keyed_line("player1Id", "mean_skill"), SHARDS, ["player1Id"], per_window=per_window)
     parts = F.split(F.col("value"), r" \| ", 2)
     return read_windowed_lines(spark, out).select(
         "window_start",
@@ -187,8 +201,10 @@ def enrich_windows(df: DataFrame, roster: DataFrame, seconds: int = GROUP_SECOND
 def enrich_fights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name both characters of each fight per 5 s arrival window; write JSON lines."""
     out = job_dir(spark, "enrich_fights")
-    enriched = enrich_windows(fights(spark, data_dir), characters(spark, data_dir))
-    write_fight_json_windows(enriched, out, SHARDS, FIGHT_FIELDS)
+    source = fights(spark, data_dir)
+    enriched = enrich_windows(source, characters(spark, data_dir))
+    per_window = arrival_shards(source, GROUP_SECONDS, SHARDS)
+    write_fight_json_windows(enriched, out, SHARDS, FIGHT_FIELDS, per_window=per_window)
     return read_fight_json_windows(spark, out)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from arenaflow.functions.render import fight_json
 from arenaflow.operators.windows import flatten_window, with_window
 from arenaflow.schemas import FIGHT_FIELDS, FIGHT_SCHEMA
-from arenaflow.sinks.files import WINDOW_DIR, write_windowed_lines
+from arenaflow.sinks.files import WINDOW_DIR, shard_counts, write_windowed_lines
 from arenaflow.sources.tables import read_table
 
 # Output columns of per-window fight jobs.
@@ -37,9 +37,23 @@ def flat_fights(df: DataFrame) -> DataFrame:
     return flatten_window(df).select(*WINDOWED_FIGHT_COLUMNS)
 
 
-def write_fight_json_windows(df: DataFrame, path: str, shards: int = 3, identity=None) -> None:
+def arrival_shards(source: DataFrame, seconds: int, shards: int, factor: int = 1) -> DataFrame:
+    """Shards per arrival window, sized from the source rows in each window.
+
+    Counts come from a scan of the arrival column alone; they bound the rows any
+    filter or dedupe of ``source`` leaves (``factor`` scales them, e.g. 2 for a
+    self-union).
+    """
+    rows = arrival_windows(source.select("arrived_at"), seconds).groupBy(F.col("window.start").alias("window_start")).agg(
+        (F.count(F.lit(1)) * F.lit(factor)).alias("rows")
+    )
+    return shard_counts(rows, shards)
+
+
+def write_fight_json_windows(df: DataFrame, path: str, shards: int = 3, identity=None, per_window=None) -> None:
     """Write each window's fights as compact JSON lines (nulls omitted), at most ``shards`` files."""
-    write_windowed_lines(df, path, fight_json(), shards, identity or [c for c in LANDED_IDENTITY if c in df.columns])
+    ident = identity or [c for c in LANDED_IDENTITY if c in df.columns]
+    write_windowed_lines(df, path, fight_json(), shards, ident, per_window=per_window)
 
 
 def read_fight_json_windows(spark: SparkSession, path: str) -> DataFrame:

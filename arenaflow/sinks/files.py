@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 WINDOW_DIR = "window_start_ms"
 
+# Rows per file before a window is split over more shards (up to the shard cap).
+DEFAULT_ROWS_PER_FILE = 1_000_000
+
 
 def write_lines(df: DataFrame, path: str, value: str | Column = "value") -> None:
     """One line per row; the number of files follows the frame's partitions."""
@@ -44,19 +47,42 @@ def shard_of(identity: Sequence[str | Column], shards: int) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(shards))
 
 
+def shard_counts(
+    window_rows: DataFrame,
+    shards: int,
+    rows_per_file: int = DEFAULT_ROWS_PER_FILE,
+    start: str = "window_start",
+    rows: str = "rows",
+) -> DataFrame:
+    """Shards per window: ``ceil(rows / rows_per_file)`` within ``1..shards``.
+
+    ``window_rows`` holds one row per window with a row count (an upper bound is
+    enough, such as the input rows before a filter). Small windows then write one
+    file instead of ``shards`` tiny ones; large windows still spread over all shards.
+    """
+    n = F.least(F.lit(shards), F.greatest(F.lit(1), F.ceil(F.col(rows) / F.lit(rows_per_file))))
+    return window_rows.select(window_millis(start).cast("string").alias(WINDOW_DIR), n.cast("int").alias("_shards"))
+
+
 def windowed_lines(
     df: DataFrame,
     value: str | Column,
     shards: int,
     identity: Sequence[str | Column] | None = None,
     start: str | Column = "window_start",
+    per_window: DataFrame | None = None,
 ) -> DataFrame:
     """``window_start_ms, value`` laid out so each (window, shard) is one task.
 
+    ``per_window`` (from ``shard_counts``) lowers the shard count of small windows;
+    it has one row per window and is broadcast when its size is bounded.
+
     Shared by the batch writer and the streaming sink. Streaming frames skip the
     explicit shuffle (the sink writes per micro-batch), so there a window gets at
     most ``shards`` files per micro-batch.
     """
+    from arenaflow.operators.joins import bounded_broadcast
+
     v = F.col(value) if isinstance(value, str) else value
     ident = list(identity) if identity is not None else [v]
     # Partition by the text of the epoch milliseconds: the streaming text sink only
@@ -64,8 +90,14 @@ def windowed_lines(
     out = df.select(
         window_millis(start).cast("string").alias(WINDOW_DIR),
         v.alias("value"),
-        shard_of(ident, shards).alias("_shard"),
+        F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in ident]).alias("_hash"),
     )
+    if per_window is not None and not df.isStreaming:
+        out = out.join(bounded_broadcast(per_window), WINDOW_DIR, "left")
+        n = F.coalesce(F.col("_shards"), F.lit(shards))
+    else:
+        n = F.lit(shards)
+    out = out.select(WINDOW_DIR, "value", F.pmod(F.col("_hash"), n).alias("_shard"))
     if not df.isStreaming:
         # An explicit partition count keeps the writers parallel: AQE would merge the
         # small partitions of a many-window, few-row output into a single writer.
@@ -81,9 +113,10 @@ def write_windowed_lines(
     shards: int,
     identity: Sequence[str | Column] | None = None,
     start: str | Column = "window_start",
+    per_window: DataFrame | None = None,
 ) -> None:
     """Write each window's lines to ``<path>/window_start_ms=<ms>/`` in at most ``shards`` files."""
-    laid = windowed_lines(df, value, shards, identity, start)
+    laid = windowed_lines(df, value, shards, identity, start, per_window)
     laid.write.mode("errorifexists").partitionBy(WINDOW_DIR).text(path)
 
 
