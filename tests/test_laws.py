@@ -121,3 +121,22 @@ def test_export_fights_json_round_trips(spark, odd):
     parsed = lines.select(F.from_json("json", FIGHT_SCHEMA).alias("r")).select("r.*")
     assert _bag(parsed) == _bag(fights(spark, odd).select(*FIGHT_FIELDS))
     assert lines.filter(F.col("json").contains("CharacterName\":null")).count() == 0
+
+
+def test_shard_sizing_gives_small_windows_one_file(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from arenaflow.sinks.files import shard_counts, write_windowed_lines
+
+    # Window 0 holds 5 rows, window 10 s holds 400: with 100 rows per file the first gets one
+    # file and the second three shards (two shards may share a writer task, hence one file).
+    rows = [(0, f"a{i}") for i in range(5)] + [(10_000, f"b{i}") for i in range(400)]
+    df = spark.createDataFrame(rows, "t long, value string").select(
+        F.timestamp_millis("t").alias("window_start"), "value"
+    )
+    counts = df.groupBy("window_start").agg(F.count(F.lit(1)).alias("rows"))
+    out = f"{scratch}/sized"
+    write_windowed_lines(df, out, "value", 3, ["value"], per_window=shard_counts(counts, 3, rows_per_file=100))
+    files = {d.name: len([f for f in d.iterdir() if f.name.startswith("part-")]) for d in Path(out).iterdir() if d.is_dir()}
+    assert files["window_start_ms=0"] == 1
+    assert 2 <= files["window_start_ms=10000"] <= 3
