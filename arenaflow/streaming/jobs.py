@@ -285,3 +285,31 @@ def enrich_stream(fights: DataFrame, roster: DataFrame, seconds: int = 5) -> Dat
     windowed = fights.withWatermark("arrived_at", "0 seconds").withColumn("window", window_of("arrived_at", seconds))
     deduped = windowed.dropDuplicates(["window", "fightUUID"])
     return flatten_window(enrich_names(deduped, name_lookup(roster))).select(*WINDOWED_FIGHT_COLUMNS)
+
+
+def arrival_mean_skill_stream(fights: DataFrame, seconds: int = 5) -> DataFrame:
+    """Mean player-1 skill per arrival window and player 1, emitted once per window."""
+    agg = (
+        fights.withWatermark("arrived_at", "0 seconds")
+        .groupBy(window_of("arrived_at", seconds).alias("window"), zero_if_null("player1Id").cast("int").alias("player1Id"))
+        .agg(F.avg(zero_if_null("player1SkillRate")).alias("mean_skill"))
+    )
+    return flatten_window(agg)
+
+
+def arrival_opponent_lines_stream(fights: DataFrame, seconds: int = 5, regroup_seconds: int = 10) -> DataFrame:
+    """``id | opponents`` per arrival window and player 1, moved into larger windows unmerged.
+
+    One stateful aggregate (a query under a single global watermark allows one):
+    the group's opponent ids are kept until the window closes, then sorted.
+    """
+    from arenaflow.functions.render import keyed_line
+    from arenaflow.operators.windows import rewindow
+
+    agg = (
+        fights.withWatermark("arrived_at", "0 seconds")
+        .groupBy(window_of("arrived_at", seconds).alias("window"), zero_if_null("player1Id").cast("int").alias("player1Id"))
+        .agg(F.array_join(F.sort_array(F.collect_list(zero_if_null("player2Id").cast("int"))).cast("array<string>"), ",").alias("opponents"))
+    )
+    moved = rewindow(flatten_window(agg), regroup_seconds)
+    return moved.withColumn("line", keyed_line("player1Id", "opponents"))

@@ -172,3 +172,22 @@ def test_arrival_jobs_as_streams_equal_their_batch_forms(spark, scratch):
     jobs.close_open_windows(lambda: jobs.start_aggregate(totals, f"{scratch}/tot", f"{scratch}/ck-tot"),
                             spark, ctl, LANDED_FIGHT_SCHEMA, "arrived_at")
     assert bag(spark.read.parquet(f"{scratch}/tot")) == bag(window_score_total_rows(batch_fights))
+
+    from arenaflow.plans.arrival import opponent_list_lines, player_mean_skill_rows, top_band_windows, union_twice_windows
+
+    for name, make, batch in [
+        ("mean", jobs.arrival_mean_skill_stream, player_mean_skill_rows(batch_fights)),
+        ("opp", jobs.arrival_opponent_lines_stream, opponent_list_lines(batch_fights)),
+    ]:
+        ctl_n = f"{scratch}/ctl-{name}"
+        src_n = jobs.with_control(stream(), jobs.control_stream(spark, ctl_n, LANDED_FIGHT_SCHEMA))
+        res = make(src_n)
+        out_n, ck_n = f"{scratch}/{name}", f"{scratch}/ck-{name}"
+        jobs.start_aggregate(res, out_n, ck_n).awaitTermination()
+        jobs.close_open_windows(lambda: jobs.start_aggregate(res, out_n, ck_n), spark, ctl_n, LANDED_FIGHT_SCHEMA, "arrived_at")
+        assert bag(spark.read.parquet(out_n).select(*batch.columns)) == bag(batch), name
+
+    for name, make in [("top", top_band_windows), ("union", union_twice_windows)]:
+        jobs.start_fight_json_windows(make(stream()), f"{scratch}/{name}", f"{scratch}/ck-{name}").awaitTermination()
+        expected = make(batch_fights).select("window_start", *FIGHT_FIELDS)
+        assert bag(read_fight_json_windows(spark, f"{scratch}/{name}")) == bag(expected), name
