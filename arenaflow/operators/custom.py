@@ -37,7 +37,7 @@ def flat_map_python(
     Runs in Arrow batches through ``mapInPandas``; ``fn`` maps one row (a dict) to
     zero or more output dicts. Slower than ``flat_map``; use it only when needed.
     """
-    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     names = [f.name for f in out_schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

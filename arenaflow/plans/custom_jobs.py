@@ -43,10 +43,11 @@ def mean_finish(acc: Column) -> Column:
 
 def custom_mean_accumulator(spark: SparkSession, data_dir: str, seconds: int = 5) -> DataFrame:
     """Mean player-1 skill per 5 s arrival window and player 1, via a caller accumulator."""
-    w = arrival_windows(fights(spark, data_dir), seconds).select(
+    source = fights(spark, data_dir)
+    w = arrival_windows(source, seconds).select(
         F.col("window.start").alias("window_start"),
         zero_if_null("player1Id").cast("int").alias("player1Id"),
-        *[c for c in fights(spark, data_dir).columns if c != "player1Id"],
+        *[c for c in source.columns if c != "player1Id"],
     )
     return accumulate(
         w, ["window_start", "player1Id"], mean_zero(), mean_add, mean_merge, mean_finish, out="mean_skill"
