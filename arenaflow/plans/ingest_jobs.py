@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arenaflow.config import job_dir
 from arenaflow.schemas import FIGHT_FIELDS
-from arenaflow.sources.ingest import fail_on_bad_lines, ingest_status, parse_fight_lines
+from arenaflow.sources.ingest import fail_on_bad_lines, ingest_status, parse_fight_lines, rejected_lines
 from arenaflow.sources.tables import read_table
 
 INGESTED_COLUMNS = [*FIGHT_FIELDS, "source_file", "line_no", "arrived_at"]
@@ -54,3 +54,9 @@ def ingest_fight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_fight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed fight lines the ingest job rejects, with file, line number and text."""
     return read_quarantine(spark, _ingest(spark, data_dir))
+
+
+def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected landed lines counted per file and reason, to see which writer sends what."""
+    rejected = rejected_lines(parse_fight_lines(read_table(spark, data_dir, "fight_lines")))
+    return rejected.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("n_lines"))

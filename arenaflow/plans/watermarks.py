@@ -150,3 +150,21 @@ def late_word_rows(spark: SparkSession, data_dir: str, seconds: int = WORD_SECON
     wm = delivery_watermarks(rows.select("arrived_at", F.col("event_time").alias("max_time")))
     late = attach_watermark(rows, wm).filter(is_late("window.end"))
     return late.select("value", "event_time", "arrived_at", F.col("window.end").alias("window_end"), "watermark")
+
+
+def late_fights_per_file(spark: SparkSession, data_dir: str, seconds: int = SCORE_SECONDS) -> DataFrame:
+    """Per landed file: timed fights, how many a zero-delay 10 s end-time stream drops,
+    and the largest gap (ms) between the watermark and a dropped fight's end time.
+
+    Points at upstream writers whose files arrive after the windows they belong to
+    have closed. Built from the per-delivery watermark, joined once per row.
+    """
+    rows = _timed_fights(fights(spark, data_dir), seconds)
+    wm = delivery_watermarks(rows.select("arrived_at", F.col("event_time").alias("max_time")))
+    flagged = attach_watermark(rows, wm).withColumn("late", is_late("window.end"))
+    behind = F.unix_millis(F.col("watermark")) - F.col("endTimestamp")
+    return flagged.groupBy("source_file", "arrived_at").agg(
+        F.count(F.lit(1)).alias("n_timed"),
+        F.sum(F.col("late").cast("long")).alias("n_late"),
+        F.max(F.when(F.col("late"), behind)).alias("max_behind_ms"),
+    )

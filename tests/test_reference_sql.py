@@ -54,6 +54,7 @@ JOBS = {
     "stream_dedupe_fights_by_end_time": watermarks.stream_dedupe_fights_by_end_time,
     "watermarked_opponent_lists": watermarks.watermarked_opponent_lists,
     "roster_duplicate_ids": fight_tables.roster_duplicate_ids,
+    "late_fights_per_file": watermarks.late_fights_per_file,
 }
 
 REFERENCE = sql.all_sql()
