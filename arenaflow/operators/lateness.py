@@ -17,10 +17,12 @@ It is computed without a global sort in one task:
 3. a table with one row per span (bounded by the span count) carries the maximum
    of all earlier spans and is broadcast back.
 
-The result has one row per delivery. Jobs pre-aggregate their rows per delivery
-and window before joining it, so a delivery holding a third of all rows is
-combined map-side first; the join then broadcasts the watermark table when its
-row count is under a bound and otherwise shuffles (with AQE splitting skew).
+Jobs pre-aggregate their rows per delivery and window, so a delivery holding a
+third of all rows is combined map-side first. Only deliveries whose earliest
+window end is at or before their watermark can hold late rows; rows meet just
+those deliveries, broadcast when their count is under a bound (otherwise a
+shuffle join, with AQE splitting skew), so the bulk of the data is not shuffled
+for the lateness check.
 """
 
 from __future__ import annotations
@@ -88,18 +90,64 @@ def is_late(window_end: Column | str, watermark: Column | str = "watermark") ->
     return F.coalesce(end <= wm, F.lit(False))
 
 
+def late_candidates(
+    rows: DataFrame,
+    arrival: str = "arrived_at",
+    time: str = "max_time",
+    window_end: Column | str = "window.end",
+    spans: int = DEFAULT_SPANS,
+) -> DataFrame:
+    """``arrival, watermark`` of the deliveries that hold at least one late row.
+
+    Only a delivery whose earliest window end is at or before its watermark can hold
+    late rows, and such deliveries are usually few. They are found at delivery level
+    from one map-side combined aggregate (latest time, earliest window end).
+    """
+    checkpoint_root(rows.sparkSession)
+    end = F.col(window_end) if isinstance(window_end, str) else window_end
+    per_delivery = rows.groupBy(arrival).agg(F.max(time).alias("_max"), F.min(end).alias("_min_end")).checkpoint()
+    wm = delivery_watermarks(per_delivery.select(arrival, "_max"), arrival, "_max", spans)
+    return (
+        per_delivery.join(wm, arrival)
+        .filter(F.col("_min_end") <= F.col("watermark"))
+        .select(arrival, "watermark")
+    )
+
+
 def split_late(
     partial: DataFrame,
     arrival: str = "arrived_at",
     window_end: Column | str = "window.end",
     max_time: str = "max_time",
     spans: int = DEFAULT_SPANS,
+    max_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Attach ``watermark`` and ``late`` to per-delivery partial rows.
 
     ``partial`` has one row per delivery and window (and any other key) with the
-    largest event time of its rows in ``max_time``.
+    largest event time of its rows in ``max_time``. Rows of deliveries that hold no
+    late row get a null watermark and are kept; the candidate deliveries are
+    broadcast when bounded, so the partial rows are not shuffled for the check.
     """
-    wm = delivery_watermarks(partial.select(arrival, max_time), arrival, max_time, spans)
-    joined = attach_watermark(partial, wm, arrival)
+    candidates = late_candidates(partial, arrival, max_time, window_end, spans)
+    joined = partial.join(bounded_broadcast(candidates, max_rows), arrival, "left")
     return joined.withColumn("late", is_late(window_end))
+
+
+def late_rows(
+    rows: DataFrame,
+    arrival: str = "arrived_at",
+    time: str = "event_time",
+    window_end: str = "window.end",
+    spans: int = DEFAULT_SPANS,
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """The rows a zero-delay stream drops, each with ``watermark``.
+
+    The row side joins only the candidate deliveries (``late_candidates``),
+    broadcast when their count is under ``max_rows``; so the bulk of the rows is
+    never shuffled for the report.
+    """
+    candidates = late_candidates(rows, arrival, time, window_end, spans)
+    joined = rows.join(bounded_broadcast(candidates, max_rows), arrival)
+    return joined.filter(is_late(window_end))

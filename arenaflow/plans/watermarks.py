@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from arenaflow.config import job_dir
 from arenaflow.functions.fights import fight_score, millis_to_timestamp, zero_if_null
 from arenaflow.operators.aggregates import expand_counts, opponent_text
-from arenaflow.operators.lateness import attach_watermark, delivery_watermarks, is_late, split_late
+from arenaflow.operators.lateness import late_rows, split_late
 from arenaflow.operators.windows import flatten_window, with_window
 from arenaflow.plans.common import WINDOWED_FIGHT_COLUMNS, fights
 from arenaflow.schemas import FIGHT_FIELDS
@@ -96,9 +96,7 @@ def stream_dedupe_fights_by_end_time(spark: SparkSession, data_dir: str, seconds
 
 def late_fight_rows(spark: SparkSession, data_dir: str, seconds: int = SCORE_SECONDS) -> DataFrame:
     """Fights a zero-delay 10 s end-time stream drops, with the watermark that dropped them."""
-    rows = _timed_fights(fights(spark, data_dir), seconds)
-    wm = delivery_watermarks(rows.select("arrived_at", F.col("event_time").alias("max_time")))
-    late = attach_watermark(rows, wm).filter(is_late("window.end"))
+    late = late_rows(_timed_fights(fights(spark, data_dir), seconds))
     return late.select(
         "fightUUID", "source_file", "arrived_at", "endTimestamp",
         F.col("window.end").alias("window_end"), "watermark",
@@ -146,9 +144,7 @@ def word_windows(spark: SparkSession, data_dir: str, seconds: int = WORD_SECONDS
 
 def late_word_rows(spark: SparkSession, data_dir: str, seconds: int = WORD_SECONDS) -> DataFrame:
     """Words the 30 s word stream drops, with the watermark that dropped them."""
-    rows = _word_windows(read_table(spark, data_dir, "word_events"), seconds)
-    wm = delivery_watermarks(rows.select("arrived_at", F.col("event_time").alias("max_time")))
-    late = attach_watermark(rows, wm).filter(is_late("window.end"))
+    late = late_rows(_word_windows(read_table(spark, data_dir, "word_events"), seconds))
     return late.select("value", "event_time", "arrived_at", F.col("window.end").alias("window_end"), "watermark")
 
 
@@ -157,14 +153,17 @@ def late_fights_per_file(spark: SparkSession, data_dir: str, seconds: int = SCOR
     and the largest gap (ms) between the watermark and a dropped fight's end time.
 
     Points at upstream writers whose files arrive after the windows they belong to
-    have closed. Built from the per-delivery watermark, joined once per row.
+    have closed. Timed rows are counted per file by a plain aggregate; only the late
+    rows (from the candidate deliveries) are joined to their watermark.
     """
     rows = _timed_fights(fights(spark, data_dir), seconds)
-    wm = delivery_watermarks(rows.select("arrived_at", F.col("event_time").alias("max_time")))
-    flagged = attach_watermark(rows, wm).withColumn("late", is_late("window.end"))
+    per_file = rows.groupBy("source_file", "arrived_at").agg(F.count(F.lit(1)).alias("n_timed"))
     behind = F.unix_millis(F.col("watermark")) - F.col("endTimestamp")
-    return flagged.groupBy("source_file", "arrived_at").agg(
-        F.count(F.lit(1)).alias("n_timed"),
-        F.sum(F.col("late").cast("long")).alias("n_late"),
-        F.max(F.when(F.col("late"), behind)).alias("max_behind_ms"),
+    late = late_rows(rows).groupBy("source_file", "arrived_at").agg(
+        F.count(F.lit(1)).alias("n_late"), F.max(behind).alias("max_behind_ms")
+    )
+    joined = per_file.join(late, ["source_file", "arrived_at"], "left")
+    return joined.select(
+        "source_file", "arrived_at", "n_timed",
+        F.coalesce(F.col("n_late"), F.lit(0)).alias("n_late"), "max_behind_ms",
     )
