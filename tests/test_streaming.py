@@ -191,3 +191,21 @@ def test_arrival_jobs_as_streams_equal_their_batch_forms(spark, scratch):
         jobs.start_fight_json_windows(make(stream()), f"{scratch}/{name}", f"{scratch}/ck-{name}").awaitTermination()
         expected = make(batch_fights).select("window_start", *FIGHT_FIELDS)
         assert bag(read_fight_json_windows(spark, f"{scratch}/{name}")) == bag(expected), name
+
+
+def test_scripted_word_stream_emits_each_window_once(spark, scratch):
+    # Two deliveries of made-up words; "By" sits exactly on the 30 s boundary.
+    land, ctl = f"{scratch}/words", f"{scratch}/ctl"
+    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    first = [("Hello", 10), ("World", 20)]
+    second = [("By", 30), ("World", 59)]
+    for i, batch in enumerate([first, second]):
+        rows = [{"value": w, "event_time": epoch + dt.timedelta(seconds=s), "arrived_at": at(i)} for w, s in batch]
+        land_parquet(land, rows, WORDS_ARROW, at(i))
+    data = spark.readStream.schema(WORD_EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(land)
+    result = jobs.word_rows_stream(jobs.with_control(data, jobs.control_stream(spark, ctl, WORD_EVENT_SCHEMA)))
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    jobs.start_aggregate(result, out, ck).awaitTermination()
+    jobs.close_open_windows(lambda: jobs.start_aggregate(result, out, ck), spark, ctl, WORD_EVENT_SCHEMA, "event_time")
+    got = sorted((int(r.window_start.timestamp()), r.value) for r in spark.read.parquet(out).collect())
+    assert got == [(0, "Hello"), (0, "World"), (30, "By"), (30, "World")]
