@@ -65,52 +65,67 @@ def parse_fight_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Parse raw lines; keep the line's other columns, add the fight fields and ``reason``.
 
     ``reason`` is null for a good line and a short cause otherwise. Blank lines are
-    dropped. Works on batch and streaming frames (it is a pure projection and filter).
+    dropped. Works on batch and streaming frames (projections and a filter only).
+
+    Each line is parsed once into a variant and each known field's JSON type is
+    computed once, in its own projection; the checks and the typed values then read
+    those columns instead of re-deriving them per check.
     """
     trimmed = F.btrim(F.col(value), F.lit(LINE_WHITESPACE))
-    v = F.try_parse_json(trimmed)
-    t = {f: _json_type(F.col("_v"), f) for f in FIGHT_FIELDS}
+    others = [c for c in lines.columns if c != value]
+    parsed = lines.filter(trimmed != F.lit("")).select(
+        *[F.col(c) for c in others], F.col(value).alias("value"), F.try_parse_json(trimmed).alias("_v")
+    )
+    v = F.col("_v")
+    typed_cols = parsed.select(
+        *others,
+        "value",
+        "_v",
+        F.schema_of_variant(v).alias("_t_root"),
+        *[_json_type(v, f).alias(f"_t_{f}") for f in FIGHT_FIELDS],
+        *[_field(v, f, "bigint").alias(f"_n_{f}") for f in ID_FIELDS],
+    )
+
+    def t(f: str) -> Column:
+        return F.col(f"_t_{f}")
 
     checks: list[tuple[Column, str]] = [
-        (F.col("_v").isNull(), "not valid JSON"),
-        (~F.schema_of_variant(F.col("_v")).startswith("OBJECT"), "not a JSON object"),
-        (t["fightUUID"].isNull() | (t["fightUUID"] == "VOID"), "fightUUID missing or null"),
-        (t["fightUUID"] != "STRING", "fightUUID is not a string"),
-        (t["endTimestamp"].isNull() | (t["endTimestamp"] == "VOID"), "endTimestamp missing or null"),
-        (~_is_integral(t["endTimestamp"]), "endTimestamp is not an integer"),
+        (v.isNull(), "not valid JSON"),
+        (~F.col("_t_root").startswith("OBJECT"), "not a JSON object"),
+        (_absent_or_null(t("fightUUID")), "fightUUID missing or null"),
+        (t("fightUUID") != "STRING", "fightUUID is not a string"),
+        (_absent_or_null(t("endTimestamp")), "endTimestamp missing or null"),
+        (~_is_integral(t("endTimestamp")), "endTimestamp is not an integer"),
     ]
     for f in ID_FIELDS:
-        ok = _absent_or_null(t[f]) | (
-            _is_integral(t[f])
-            & _field(F.col("_v"), f, "bigint").between(INT32_MIN, INT32_MAX)
-        )
+        ok = _absent_or_null(t(f)) | (_is_integral(t(f)) & F.col(f"_n_{f}").between(INT32_MIN, INT32_MAX))
         checks.append((~ok, f"{f} is not a 32-bit integer"))
     for f in RATE_FIELDS:
-        checks.append((~(_absent_or_null(t[f]) | _is_number(t[f])), f"{f} is not a number"))
+        checks.append((~(_absent_or_null(t(f)) | _is_number(t(f))), f"{f} is not a number"))
     for f in NAME_FIELDS:
-        checks.append((~(_absent_or_null(t[f]) | (t[f] == "STRING")), f"{f} is not a string"))
-
-    reason = F.lit(None).cast("string")
-    for failed, text in reversed(checks):
-        reason = F.when(failed, F.lit(text)).otherwise(reason)
+        checks.append((~(_absent_or_null(t(f)) | (t(f) == "STRING")), f"{f} is not a string"))
+    # The first failing check names the reason; a good line has none.
+    reason = F.coalesce(*[F.when(failed, F.lit(text)) for failed, text in checks])
 
     typed = {
-        "fightUUID": _field(F.col("_v"), "fightUUID", "string"),
-        "endTimestamp": _field(F.col("_v"), "endTimestamp", "bigint"),
+        "fightUUID": _field(v, "fightUUID", "string"),
+        "endTimestamp": _field(v, "endTimestamp", "bigint"),
     }
     for f in ID_FIELDS:
-        typed[f] = F.coalesce(_field(F.col("_v"), f, "int"), F.lit(0))
+        typed[f] = F.coalesce(_field(v, f, "int"), F.lit(0))
     for f in RATE_FIELDS:
-        typed[f] = F.coalesce(_field(F.col("_v"), f, "string").cast("double"), F.lit(0.0))
+        typed[f] = F.coalesce(_field(v, f, "string").cast("double"), F.lit(0.0))
     for f in NAME_FIELDS:
-        typed[f] = _field(F.col("_v"), f, "string")
+        typed[f] = _field(v, f, "string")
 
-    others = [c for c in lines.columns if c != value]
-    with_v = lines.filter(trimmed != F.lit("")).withColumn("_v", v)
-    return with_v.select(
+    # ``reason`` leaves through a one-element explode: a later filter on it (good or
+    # rejected lines) then stays above the parse. Pushed below, the optimizer would
+    # substitute the parse into the filter once per check and parse each line again
+    # for every reference.
+    return typed_cols.select(
         *[F.col(c) for c in others],
-        F.col(value).alias("value"),
-        reason.alias("reason"),
+        "value",
+        F.explode(F.array(reason)).alias("reason"),
         *[typed[f].alias(f) for f in FIGHT_FIELDS],
     )
 
