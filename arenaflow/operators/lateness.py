@@ -58,8 +58,12 @@ def delivery_watermarks(
 
     probs = [i / spans for i in range(1, spans)]
     cuts = sorted(set(per.approxQuantile("_a", probs, QUANTILE_ERROR))) if spans > 1 else []
-    splits = [float("-inf"), *cuts, float("inf")]
-    spanned = Bucketizer(splits=splits, inputCol="_a", outputCol="_span").transform(per)
+    if cuts:
+        splits = [float("-inf"), *cuts, float("inf")]
+        spanned = Bucketizer(splits=splits, inputCol="_a", outputCol="_span").transform(per)
+    else:
+        # No cut points (no or very few deliveries): a single span.
+        spanned = per.withColumn("_span", F.lit(0.0))
 
     span_prev = (
         spanned.groupBy("_span")
