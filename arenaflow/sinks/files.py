@@ -133,10 +133,15 @@ def read_windowed_lines(spark: SparkSession, path: str) -> DataFrame:
     a line, so values keep trailing carriage returns.
     """
     df = spark.read.option("lineSep", "\n").text(path)
+    if WINDOW_DIR not in df.columns:
+        # Nothing was written: no window folders, so no partition column to discover.
+        return spark.createDataFrame([], "window_start timestamp, value string")
     return df.select(F.timestamp_millis(F.col(WINDOW_DIR).cast("long")).alias("window_start"), "value")
 
 
 def read_partitioned_lines(spark: SparkSession, path: str, partition: str) -> DataFrame:
     """Read ``<partition> int, value string`` back from a partitioned line folder."""
     df = spark.read.option("lineSep", "\n").text(path)
+    if partition not in df.columns:
+        return spark.createDataFrame([], f"{partition} int, value string")
     return df.select(F.col(partition).cast("int").alias(partition), "value")

@@ -56,3 +56,17 @@ def test_timestamp_day_is_utc(spark):
     df = spark.createDataFrame([(86_399_999,), (86_400_000,), (-1,)], "endTimestamp long")
     got = [r.d.isoformat() for r in df.select(utc_day().alias("d")).collect()]
     assert got == ["1970-01-01", "1970-01-02", "1969-12-31"]
+
+
+def test_empty_outputs_read_back_empty(spark, scratch):
+    from arenaflow.plans.arrival import odd_opponent_windows
+    from arenaflow.plans.common import read_fight_json_windows, write_fight_json_windows
+    from arenaflow.sinks.files import read_windowed_lines, write_windowed_lines
+    from edge_rows import edge_fights
+
+    none = odd_opponent_windows(edge_fights(spark).filter(F.lit(False)))
+    write_fight_json_windows(none, f"{scratch}/json", 3)
+    assert read_fight_json_windows(spark, f"{scratch}/json").count() == 0
+    write_windowed_lines(none, f"{scratch}/text", "fightUUID", 3)
+    back = read_windowed_lines(spark, f"{scratch}/text")
+    assert back.count() == 0 and back.columns == ["window_start", "value"]
