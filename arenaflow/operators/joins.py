@@ -114,35 +114,6 @@ def cogroup_with_dimension(
     )
 
 
-def union_cogroup(
-    left: DataFrame,
-    right: DataFrame,
-    keys: list[str],
-    left_payload: list[str],
-    right_payload: list[str],
-    left_name: str,
-    right_name: str,
-) -> DataFrame:
-    """Co-group by a union and one grouping, as two watched streams need.
-
-    Each input gets its own payload column; after ``unionByName`` a single
-    ``groupBy`` collects one list per input (nulls from the other input are
-    skipped by ``collect_list``). Works on two streaming frames; every key present
-    in either input gets a row.
-    """
-    lp = left.select(*keys, F.struct(*left_payload).alias("_l"))
-    rp = right.select(*keys, F.struct(*right_payload).alias("_r"))
-    both = lp.unionByName(rp, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(
-        F.collect_list("_l").alias(left_name), F.collect_list("_r").alias(right_name)
-    )
-
-
-def fight_row(fields: list[str] = FIGHT_FIELDS) -> Column:
-    """The fight fields as one struct, for whole-row min/max picks."""
-    return F.struct(*[F.col(f) for f in fields])
-
-
 def merge_named_sides(named_sides: DataFrame, keys: list[str], fields: list[str] = FIGHT_FIELDS) -> DataFrame:
     """Merge per-side named rows back into one fight row per ``keys``.
 

@@ -28,7 +28,6 @@ from arenaflow.operators.routing import require_bands_in_range
 from arenaflow.operators.sides import fight_sides
 from arenaflow.operators.windows import flatten_window, rewindow
 from arenaflow.plans.common import (
-    LANDED_IDENTITY,
     WINDOWED_FIGHT_COLUMNS,
     arrival_shards,
     arrival_windows,
@@ -264,21 +263,3 @@ def merge_fight_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_named_sides(named, ["window", "fightUUID"])
     return flatten_window(merged).select(*WINDOWED_FIGHT_COLUMNS)
 
-
-__all__ = [
-    "LANDED_IDENTITY",
-    "character_cogroup",
-    "dedupe_fights_per_window",
-    "enrich_fights",
-    "enriched_odd_opponent_fights",
-    "enriched_top_band_fights",
-    "merge_fight_sides",
-    "name_fight_sides",
-    "odd_opponent_fights",
-    "opponent_lists_job",
-    "player_mean_skill_job",
-    "raw_fight_archive",
-    "top_skill_band_fights",
-    "union_fights_twice",
-    "window_score_totals",
-]
