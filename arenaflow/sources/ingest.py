@@ -73,14 +73,23 @@ def parse_fight_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """
     trimmed = F.btrim(F.col(value), F.lit(LINE_WHITESPACE))
     others = [c for c in lines.columns if c != value]
+    # The variant parser reads the first JSON value and ignores what follows it; a
+    # line must be that one value alone. Wrapped in brackets, a single value counts
+    # as one array element, while trailing text or a second value fails to parse or
+    # counts more (the closing-brace test covers text after a stray bracket).
+    single = (F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == F.lit(1)) & trimmed.endswith("}")
     parsed = lines.filter(trimmed != F.lit("")).select(
-        *[F.col(c) for c in others], F.col(value).alias("value"), F.try_parse_json(trimmed).alias("_v")
+        *[F.col(c) for c in others],
+        F.col(value).alias("value"),
+        F.try_parse_json(trimmed).alias("_v"),
+        F.coalesce(single, F.lit(False)).alias("_single"),
     )
     v = F.col("_v")
     typed_cols = parsed.select(
         *others,
         "value",
         "_v",
+        "_single",
         F.schema_of_variant(v).alias("_t_root"),
         *[_json_type(v, f).alias(f"_t_{f}") for f in FIGHT_FIELDS],
         *[_field(v, f, "bigint").alias(f"_n_{f}") for f in ID_FIELDS],
@@ -92,6 +101,7 @@ def parse_fight_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     checks: list[tuple[Column, str]] = [
         (v.isNull(), "not valid JSON"),
         (~F.col("_t_root").startswith("OBJECT"), "not a JSON object"),
+        (~F.col("_single"), "text after the JSON object"),
         (_absent_or_null(t("fightUUID")), "fightUUID missing or null"),
         (t("fightUUID") != "STRING", "fightUUID is not a string"),
         (_absent_or_null(t("endTimestamp")), "endTimestamp missing or null"),

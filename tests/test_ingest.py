@@ -32,6 +32,12 @@ LINES = [
     ("quoted rate", '{"fightUUID":"u13","endTimestamp":1,"player1SkillRate":"0.5"}', False),
     ("numeric name", '{"fightUUID":"u14","endTimestamp":1,"player2CharacterName":5}', False),
     ("fractional end time", '{"fightUUID":"u15","endTimestamp":1.5}', False),
+    ("two objects", '{"fightUUID":"u16","endTimestamp":1} {"fightUUID":"u17","endTimestamp":2}', False),
+    ("trailing text", '{"fightUUID":"u18","endTimestamp":1} xyz', False),
+    ("extra brace", '{"fightUUID":"u19","endTimestamp":1}}', False),
+    ("comma-joined objects", '{"fightUUID":"u20","endTimestamp":1},{"fightUUID":"u21","endTimestamp":1}', False),
+    ("stray bracket", '{"fightUUID":"u22","endTimestamp":1}]', False),
+    ("brackets inside strings", '{"fightUUID":"u23]}","endTimestamp":1,"note":"[{x}]"}', True),
 ]
 
 
