@@ -129,3 +129,13 @@ def test_lateness_on_empty_and_single_delivery_input(spark):
     assert totals == {4.5, 2.0}  # nothing before the only delivery, so nothing is late
     rows = with_window(one_delivery.withColumn("event_time", F.timestamp_millis("endTimestamp")), "event_time", 10)
     assert late_rows(rows).count() == 0
+
+
+def test_router_fails_on_an_index_outside_its_outputs(spark):
+    from arenaflow.operators.routing import band_rule, route
+
+    # Five-band rule with only three outputs: bands 3 and 4 have nowhere to go.
+    with pytest.raises(Exception, match="band outside 0..2"):
+        route(edge_fights(spark), band_rule(bands=5), 3, "band").collect()
+    ok = route(edge_fights(spark), F.col("player1Id") - 1, 2, "band")
+    assert sorted(r.band for r in ok.collect()) == [0, 0, 0, 0, 1, 1, 1]
