@@ -77,9 +77,9 @@ def windowed_lines(
     ``per_window`` (from ``shard_counts``) lowers the shard count of small windows;
     it has one row per window and is broadcast when its size is bounded.
 
-    Shared by the batch writer and the streaming sink. Streaming frames skip the
-    explicit shuffle (the sink writes per micro-batch), so there a window gets at
-    most ``shards`` files per micro-batch.
+    Shared by the batch writer and the streaming sink. A stream is shuffled the same
+    way in every micro-batch, so each micro-batch writes at most ``shards`` files per
+    window; a window whose rows span micro-batches gets files from each of them.
     """
     from arenaflow.operators.joins import bounded_broadcast
 
@@ -98,12 +98,10 @@ def windowed_lines(
     else:
         n = F.lit(shards)
     out = out.select(WINDOW_DIR, "value", F.pmod(F.col("_hash"), n).alias("_shard"))
-    if not df.isStreaming:
-        # An explicit partition count keeps the writers parallel: AQE would merge the
-        # small partitions of a many-window, few-row output into a single writer.
-        writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartition(writers, WINDOW_DIR, "_shard")
-    return out.drop("_shard")
+    # An explicit partition count keeps the writers parallel: AQE would merge the
+    # small partitions of a many-window, few-row output into a single writer.
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return out.repartition(writers, WINDOW_DIR, "_shard").drop("_shard")
 
 
 def write_windowed_lines(

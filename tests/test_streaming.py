@@ -107,13 +107,19 @@ def test_landed_lines_keep_numbers_and_text(spark, scratch):
 
 
 def test_raw_archive_stream_writes_windows(spark, scratch):
+    from pathlib import Path
+
     land = f"{scratch}/landing"
     land_text(land, "fight-1", ["x1", "x2"], at(1))
     land_text(land, "fight-2", ["y1"], at(12))
+    for k in range(6):
+        land_text(land, f"fight-3{k}", [f"z{k}-{j}" for j in range(40)], at(22 + k))
     out, ck = f"{scratch}/archive", f"{scratch}/ck"
     jobs.start_raw_archive(watch_landed_lines(spark, land), out, ck).awaitTermination()
     got = sorted((r.window_start, r.value) for r in read_windowed_lines(spark, out).collect())
-    assert [v for _, v in got] == ["x1", "x2", "y1"]
+    assert [v for _, v in got][:3] == ["x1", "x2", "y1"] and len(got) == 3 + 240
+    windows = [d for d in Path(out).iterdir() if d.is_dir() and not d.name.startswith("_")]
+    assert max(len([f for f in d.iterdir() if f.name.startswith("part-")]) for d in windows) <= 3
     assert got[0][0] == at(0).replace(tzinfo=None) or got[0][0].timestamp() == at(0).timestamp()
 
 
