@@ -110,6 +110,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--max-files-per-trigger", type=int, default=None)
     stream.add_argument("--trigger", default="5 seconds", help="processing-time trigger interval")
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    stream.add_argument("--strict", action="store_true", help="ingest: fail on the first bad line")
 
     args = parser.parse_args(argv)
     if args.command == "jobs":
@@ -129,7 +130,7 @@ def main(argv: list[str] | None = None) -> None:
 
     lines = sources.watch_landed_lines(spark, args.landing, args.max_files_per_trigger)
     if args.kind == "ingest":
-        query = jobs.start_ingest(lines, args.out, args.checkpoint, _trigger(args))
+        query = jobs.start_ingest(lines, args.out, args.checkpoint, _trigger(args), strict=args.strict)
     else:
         query = jobs.start_raw_archive(lines, args.out, args.checkpoint, trigger=_trigger(args))
     query.awaitTermination()

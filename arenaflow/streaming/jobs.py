@@ -30,7 +30,7 @@ from arenaflow.operators.aggregates import expand_counts
 from arenaflow.operators.windows import flatten_window, window_of
 from arenaflow.plans.arrival import raw_archive_lines
 from arenaflow.sinks.files import WINDOW_DIR, windowed_lines
-from arenaflow.sources.ingest import ingest_status, parse_fight_lines
+from arenaflow.sources.ingest import fail_on_bad_lines, ingest_status, parse_fight_lines
 
 # Event time of the end-of-input row: far beyond any real record.
 END_OF_INPUT = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
@@ -66,9 +66,18 @@ def _start(writer, trigger: dict | None, out: str) -> StreamingQuery:
     return writer.start(out)
 
 
-def start_ingest(lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Continuously ingest landed fight lines into ``out`` (partitioned by ``status``)."""
-    parsed = ingest_status(parse_fight_lines(lines))
+def start_ingest(
+    lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, strict: bool = False
+) -> StreamingQuery:
+    """Continuously ingest landed fight lines into ``out`` (partitioned by ``status``).
+
+    Good rows and rejected lines are written in one pass; in strict mode the query
+    fails on the first rejected line instead (and restarts from its checkpoint).
+    """
+    parsed = parse_fight_lines(lines)
+    if strict:
+        parsed = fail_on_bad_lines(parsed)
+    parsed = ingest_status(parsed)
     writer = (
         parsed.writeStream.format("parquet")
         .partitionBy("status")

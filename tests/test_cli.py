@@ -27,3 +27,14 @@ def test_stream_once_drains_the_landing_folder(spark, scratch):
 
 def test_every_job_is_listed():
     assert len(cli.JOBS) >= 50 - 3
+
+
+def test_strict_stream_ingest_fails_on_a_bad_line(spark, scratch):
+    import pytest
+
+    # A made-up landed file whose second line is not JSON.
+    arrived = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
+    land_text(f"{scratch}/landing", "fight-1", ['{"fightUUID":"u","endTimestamp":1}', "oops"], arrived)
+    with pytest.raises(Exception, match="bad fight line"):
+        cli.main(["stream", "ingest", "--landing", f"{scratch}/landing", "--out", f"{scratch}/out",
+                  "--checkpoint", f"{scratch}/ck", "--once", "--strict"])
