@@ -215,3 +215,21 @@ def test_scripted_word_stream_emits_each_window_once(spark, scratch):
     jobs.close_open_windows(lambda: jobs.start_aggregate(result, out, ck), spark, ctl, WORD_EVENT_SCHEMA, "event_time")
     got = sorted((int(r.window_start.timestamp()), r.value) for r in spark.read.parquet(out).collect())
     assert got == [(0, "Hello"), (0, "World"), (30, "By"), (30, "World")]
+
+
+def test_end_time_score_totals_stream_equals_batch(spark, scratch):
+    from arenaflow.plans.watermarks import watermarked_score_total_rows
+    from arenaflow.schemas import LANDED_FIGHT_SCHEMA
+
+    land, ctl = f"{scratch}/fights", f"{scratch}/ctl"
+    _land_edge_fights(spark, land)
+    fights = spark.readStream.schema(LANDED_FIGHT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(land)
+    control = jobs.control_stream(spark, ctl, LANDED_FIGHT_SCHEMA)
+    totals = jobs.score_totals_stream(jobs.timed_fights(jobs.with_control(fights, control)))
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    jobs.start_aggregate(totals, out, ck).awaitTermination()
+    jobs.close_open_windows(lambda: jobs.start_aggregate(totals, out, ck), spark, ctl, LANDED_FIGHT_SCHEMA, "endTimestamp")
+    streamed = sorted((r.window_start.timestamp(), r.total) for r in spark.read.parquet(out).collect())
+    batch = watermarked_score_total_rows(spark.read.schema(LANDED_FIGHT_SCHEMA).parquet(land))
+    assert streamed == sorted((r.window_start.timestamp(), r.total) for r in batch.collect())
+    assert streamed
