@@ -3,8 +3,8 @@
 Every job writes through Spark's file sink, whose metadata log plus the query's
 checkpoint make output exactly-once: a job stopped at any point and restarted
 from the same checkpoint neither loses nor repeats rows. Event-time jobs set a
-watermark on the record's own time (allowed delay 0 by default, as the
-windowed jobs were specified) and emit each window once, in append mode.
+watermark on the record's own time (allowed delay 0 by default) and emit each
+window once, in append mode.
 
 A stream that stops receiving data keeps its last windows open, because Spark
 derives the watermark from the data. ``close_open_windows`` ends input
@@ -26,9 +26,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from arenaflow.functions.fights import fight_score, millis_to_timestamp, zero_if_null
+from arenaflow.functions.render import fight_json, keyed_line
 from arenaflow.operators.aggregates import expand_counts
-from arenaflow.operators.windows import flatten_window, window_of
+from arenaflow.operators.joins import enrich_names, name_lookup
+from arenaflow.operators.sides import fight_sides
+from arenaflow.operators.windows import flatten_window, rewindow, window_of
 from arenaflow.plans.arrival import raw_archive_lines
+from arenaflow.plans.common import LANDED_IDENTITY, WINDOWED_FIGHT_COLUMNS
 from arenaflow.sinks.files import WINDOW_DIR, windowed_lines
 from arenaflow.sources.ingest import fail_on_bad_lines, ingest_status, parse_fight_lines
 
@@ -96,7 +100,11 @@ def start_windowed_text(
     identity=None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Write each window's lines to ``<out>/window_start_ms=<ms>/`` (``rows`` has ``window_start``)."""
+    """Write each window's lines to ``<out>/window_start_ms=<ms>/`` (``rows`` has ``window_start``).
+
+    ``rows`` may be a windowed aggregate; it is started under a single global
+    watermark like ``start_aggregate``.
+    """
     laid = windowed_lines(rows, value, shards, identity)
     writer = (
         laid.writeStream.format("text")
@@ -104,7 +112,8 @@ def start_windowed_text(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _start(writer, trigger, out)
+    with single_watermark(rows.sparkSession):
+        return _start(writer, trigger, out)
 
 
 def start_raw_archive(
@@ -231,8 +240,6 @@ def character_cogroup_stream(fights: DataFrame, roster: DataFrame, seconds: int
     in other windows meet an empty roster list. Each input keeps its own list
     (sorted); a key present in either input gets a row once its window closes.
     """
-    from arenaflow.operators.sides import fight_sides
-
     sides = fight_sides(fights, keep=["arrived_at", "fightUUID"]).select(
         "arrived_at",
         "characterId",
@@ -263,9 +270,6 @@ def start_fight_json_windows(
     rows: DataFrame, out: str, checkpoint: str, shards: int = 3, identity=None, trigger: dict | None = None
 ) -> StreamingQuery:
     """Write each arrival window's fights as JSON lines (``rows`` has ``window_start`` and the fight fields)."""
-    from arenaflow.functions.render import fight_json
-    from arenaflow.plans.common import LANDED_IDENTITY
-
     ident = identity or [c for c in LANDED_IDENTITY if c in rows.columns]
     return start_windowed_text(rows, fight_json(), out, checkpoint, shards, ident, trigger)
 
@@ -288,9 +292,6 @@ def enrich_stream(fights: DataFrame, roster: DataFrame, seconds: int = 5) -> Dat
     window are dropped; the dedupe state of a window is freed once the watermark on
     arrival time passes it. ``roster`` is a static frame joined by broadcast.
     """
-    from arenaflow.operators.joins import enrich_names, name_lookup
-    from arenaflow.plans.common import WINDOWED_FIGHT_COLUMNS
-
     windowed = fights.withWatermark("arrived_at", "0 seconds").withColumn("window", window_of("arrived_at", seconds))
     deduped = windowed.dropDuplicates(["window", "fightUUID"])
     return flatten_window(enrich_names(deduped, name_lookup(roster))).select(*WINDOWED_FIGHT_COLUMNS)
@@ -312,9 +313,6 @@ def arrival_opponent_lines_stream(fights: DataFrame, seconds: int = 5, regroup_s
     One stateful aggregate (a query under a single global watermark allows one):
     the group's opponent ids are kept until the window closes, then sorted.
     """
-    from arenaflow.functions.render import keyed_line
-    from arenaflow.operators.windows import rewindow
-
     agg = (
         fights.withWatermark("arrived_at", "0 seconds")
         .groupBy(window_of("arrived_at", seconds).alias("window"), zero_if_null("player1Id").cast("int").alias("player1Id"))
