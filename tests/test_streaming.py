@@ -233,3 +233,63 @@ def test_end_time_score_totals_stream_equals_batch(spark, scratch):
     batch = watermarked_score_total_rows(spark.read.schema(LANDED_FIGHT_SCHEMA).parquet(land))
     assert streamed == sorted((r.window_start.timestamp(), r.total) for r in batch.collect())
     assert streamed
+
+
+def test_end_time_mean_skill_stream_equals_batch(spark, scratch, monkeypatch):
+    from arenaflow.plans import watermarks
+    from arenaflow.schemas import LANDED_FIGHT_SCHEMA
+
+    land, ctl = f"{scratch}/fights", f"{scratch}/ctl"
+    _land_edge_fights(spark, land)
+    fights = spark.readStream.schema(LANDED_FIGHT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(land)
+    control = jobs.control_stream(spark, ctl, LANDED_FIGHT_SCHEMA)
+    means = jobs.player_mean_skill_stream(jobs.timed_fights(jobs.with_control(fights, control)))
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    jobs.start_aggregate(means, out, ck).awaitTermination()
+    jobs.close_open_windows(lambda: jobs.start_aggregate(means, out, ck), spark, ctl, LANDED_FIGHT_SCHEMA, "endTimestamp")
+
+    batch_fights = spark.read.schema(LANDED_FIGHT_SCHEMA).parquet(land)
+    monkeypatch.setattr(watermarks, "fights", lambda _spark, _dir: batch_fights)
+    batch = watermarks.watermarked_player_mean_skill(spark, "unused")
+    def key(r):
+        return (r.window_start.timestamp(), r.player1Id, r.mean_skill)
+
+    assert sorted(map(key, spark.read.parquet(out).collect())) == sorted(map(key, batch.collect()))
+
+
+def test_two_stream_cogroup_keeps_roster_rows_in_their_arrival_window(spark, scratch):
+    from arenaflow.schemas import CHARACTER_SCHEMA
+    from arenaflow.sources.ingest import good_fights, parse_fight_lines
+    from arenaflow.streaming.sources import watch_json_lines
+    from edge_rows import EDGE_CHARACTERS
+
+    # Made-up fight lines landing at 0 s and 12 s; the roster file lands at 1 s.
+    fights_dir, roster_dir, ctl = f"{scratch}/fights", f"{scratch}/roster", f"{scratch}/ctl"
+    line = '{{"fightUUID":"{u}","player1CharacterId":{a},"player2CharacterId":{b},"endTimestamp":1}}'
+    land_text(fights_dir, "fight-a", [line.format(u="a", a=1, b=2), line.format(u="b", a=2, b=2)], at(0))
+    land_text(fights_dir, "fight-b", [line.format(u="c", a=1, b=9)], at(12))
+    land_text(roster_dir, "roster", [f'{{"id":{i},"power":{p},"name":"{n}"}}' for i, p, n in EDGE_CHARACTERS], at(1))
+
+    fights = good_fights(parse_fight_lines(watch_landed_lines(spark, fights_dir)))
+    roster = watch_json_lines(spark, roster_dir, CHARACTER_SCHEMA).drop("source_file")
+    roster = roster.unionByName(jobs.control_stream(spark, ctl, roster.schema))
+    result = jobs.character_cogroup_stream(fights, roster)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    jobs.start_aggregate(result, out, ck).awaitTermination()
+    jobs.close_open_windows(lambda: jobs.start_aggregate(result, out, ck), spark, ctl, roster.schema, "arrived_at")
+
+    got = {
+        (int(r.window_start.timestamp() - at(0).timestamp()), r.characterId): (
+            sorted((s.side, s.fightUUID) for s in r.sides),
+            sorted(c.name for c in r.characters),
+        )
+        for r in spark.read.parquet(out).collect()
+    }
+    assert got == {
+        (0, 1): ([(1, "a")], ["Ash"]),
+        (0, 2): ([(1, "b"), (2, "a"), (2, "b")], ["Birch"]),
+        (0, 3): ([], ["O'Cedar"]),
+        (0, 4): ([], ["Dogwood"]),
+        (10, 1): ([(1, "c")], []),
+        (10, 9): ([(2, "c")], []),
+    }
