@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from arenaflow.functions.fights import fight_score, millis_to_timestamp, zero_if_null
 from arenaflow.functions.render import fight_json, keyed_line
 from arenaflow.operators.aggregates import expand_counts
+from arenaflow.operators.dedupe import one_row_per_key
 from arenaflow.operators.joins import enrich_names, name_lookup
 from arenaflow.operators.sides import fight_sides
 from arenaflow.operators.windows import flatten_window, rewindow, window_of
@@ -288,12 +289,13 @@ def arrival_score_totals_stream(fights: DataFrame, seconds: int = 10) -> DataFra
 def enrich_stream(fights: DataFrame, roster: DataFrame, seconds: int = 5) -> DataFrame:
     """Name both sides of each fight, one row per arrival window and fight id.
 
-    The first row of a (window, fight) pair is kept and later repeats in the same
-    window are dropped; the dedupe state of a window is freed once the watermark on
-    arrival time passes it. ``roster`` is a static frame joined by broadcast.
+    The kept row of a (window, fight) group is the smallest by field order, the same
+    pick as the batch job, from a mergeable aggregate whose state is freed when the
+    watermark on arrival time passes the window. ``roster`` is a static frame joined
+    by broadcast after the aggregate.
     """
     windowed = fights.withWatermark("arrived_at", "0 seconds").withColumn("window", window_of("arrived_at", seconds))
-    deduped = windowed.dropDuplicates(["window", "fightUUID"])
+    deduped = one_row_per_key(windowed, ["window", "fightUUID"])
     return flatten_window(enrich_names(deduped, name_lookup(roster))).select(*WINDOWED_FIGHT_COLUMNS)
 
 

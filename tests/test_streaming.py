@@ -167,8 +167,16 @@ def test_arrival_jobs_as_streams_equal_their_batch_forms(spark, scratch):
         odd_opponent_windows(batch_fights).select("window_start", *FIGHT_FIELDS)
     )
 
-    enriched = jobs.enrich_stream(stream(), edge_characters(spark))
-    jobs.start_fight_json_windows(enriched, f"{scratch}/enr", f"{scratch}/ck-enr", identity=FIGHT_FIELDS).awaitTermination()
+    ctl_e = f"{scratch}/ctl-enr"
+    enriched = jobs.enrich_stream(
+        jobs.with_control(stream(), jobs.control_stream(spark, ctl_e, LANDED_FIGHT_SCHEMA)), edge_characters(spark)
+    )
+
+    def start_enrich():
+        return jobs.start_fight_json_windows(enriched, f"{scratch}/enr", f"{scratch}/ck-enr", identity=FIGHT_FIELDS)
+
+    start_enrich().awaitTermination()
+    jobs.close_open_windows(start_enrich, spark, ctl_e, LANDED_FIGHT_SCHEMA, "arrived_at")
     assert bag(read_fight_json_windows(spark, f"{scratch}/enr")) == bag(enrich_windows(batch_fights, edge_characters(spark)))
 
     ctl = f"{scratch}/ctl"
