@@ -45,16 +45,21 @@ def delivery_watermarks(
     arrival: str = "arrived_at",
     max_time: str = "max_time",
     spans: int = DEFAULT_SPANS,
+    combined: bool = False,
 ) -> DataFrame:
     """``arrival, watermark`` per delivery from ``arrival, max_time`` rows.
 
     ``deliveries`` may hold several rows per arrival instant (partial aggregates);
-    they are combined first. The first delivery's watermark is null (nothing
-    earlier), and a null watermark makes nothing late.
+    they are combined and checkpointed first, unless ``combined`` says the caller
+    passes a checkpointed table with one row per delivery. The first delivery's
+    watermark is null (nothing earlier), and a null watermark makes nothing late.
     """
     checkpoint_root(deliveries.sparkSession)
-    per = deliveries.groupBy(arrival).agg(F.max(max_time).alias("_dmax"))
-    per = per.withColumn("_a", F.unix_micros(F.col(arrival)).cast("double")).checkpoint()
+    if combined:
+        per = deliveries.select(arrival, F.col(max_time).alias("_dmax"))
+    else:
+        per = deliveries.groupBy(arrival).agg(F.max(max_time).alias("_dmax")).checkpoint()
+    per = per.withColumn("_a", F.unix_micros(F.col(arrival)).cast("double"))
 
     probs = [i / spans for i in range(1, spans)]
     cuts = sorted(set(per.approxQuantile("_a", probs, QUANTILE_ERROR))) if spans > 1 else []
@@ -110,7 +115,7 @@ def late_candidates(
     checkpoint_root(rows.sparkSession)
     end = F.col(window_end) if isinstance(window_end, str) else window_end
     per_delivery = rows.groupBy(arrival).agg(F.max(time).alias("_max"), F.min(end).alias("_min_end")).checkpoint()
-    wm = delivery_watermarks(per_delivery.select(arrival, "_max"), arrival, "_max", spans)
+    wm = delivery_watermarks(per_delivery.select(arrival, "_max"), arrival, "_max", spans, combined=True)
     return (
         per_delivery.join(wm, arrival)
         .filter(F.col("_min_end") <= F.col("watermark"))
