@@ -74,6 +74,7 @@ JOBS: dict[str, Job] = {
     "player_score_totals_per_day": reports.player_score_totals_per_day,
     "band_counts_per_day": reports.band_counts_per_day,
     "character_matchup_scores": reports.character_matchup_scores,
+    "character_plays_per_window": arrival.character_plays_per_window,
 }
 
 

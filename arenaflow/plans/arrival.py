@@ -263,3 +263,15 @@ def merge_fight_sides(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge_named_sides(named, ["window", "fightUUID"])
     return flatten_window(merged).select(*WINDOWED_FIGHT_COLUMNS)
 
+
+
+def character_plays_per_window(spark: SparkSession, data_dir: str, seconds: int = GROUP_SECONDS) -> DataFrame:
+    """Per 5 s arrival window and character: how often it was played (either side), with its name.
+
+    A mergeable count over the two per-side rows of each fight (a popular character
+    is combined map-side), then the roster name joined by broadcast.
+    """
+    sides = fight_sides(arrival_windows(fights(spark, data_dir), seconds), keep=["window"])
+    plays = sides.groupBy("window", "characterId").agg(F.count(F.lit(1)).alias("plays"))
+    named = with_name(plays, name_lookup(characters(spark, data_dir)), "characterId", "name")
+    return flatten_window(named).select("window_start", "characterId", "name", "plays")

@@ -55,6 +55,7 @@ JOBS = {
     "watermarked_opponent_lists": watermarks.watermarked_opponent_lists,
     "roster_duplicate_ids": fight_tables.roster_duplicate_ids,
     "late_fights_per_file": watermarks.late_fights_per_file,
+    "character_plays_per_window": arrival.character_plays_per_window,
 }
 
 REFERENCE = sql.all_sql()
