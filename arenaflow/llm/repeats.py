@@ -234,7 +234,8 @@ def repeated_ranges(texts: DataFrame, rule: WindowRule) -> DataFrame:
 
 def with_ranges(texts: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each text with its ranges, or null."""
-    return texts.join(ranges, same_text(texts, ranges), "left").select(texts.id, "text", "ranges")
+    rest = [texts[c] for c in texts.columns if c != "tag"]
+    return texts.join(ranges, same_text(texts, ranges), "left").select(*rest, "ranges")
 
 
 def covered(bounds: np.ndarray, lists: pa.ListArray) -> np.ndarray:

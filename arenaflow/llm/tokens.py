@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Odd base of the polynomial range hash, and the multipliers of its final mixing step.
 _BASE = 0x9E3779B97F4A7C15
@@ -87,9 +88,11 @@ class Tokens:
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a string column without nulls, and its offsets into them."""
+    """The UTF-8 bytes of a string column, with nulls as empty texts, and its offsets into them."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
+    if column.null_count:
+        column = pc.fill_null(column, "" if pa.types.is_string(column.type) else b"")
     kind = np.int64 if column.type in (pa.large_string(), pa.large_binary()) else np.int32
     _, offsets, data = column.buffers()
     if not len(column):

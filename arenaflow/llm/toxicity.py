@@ -49,7 +49,7 @@ def _telling_strings(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
     than once in a million times.
     """
     grams, counts = _spread(toxic)
-    share = len(toxic) / (len(toxic) + len(ordinary))
+    share = len(toxic) / max(1, len(toxic) + len(ordinary))
     least = max(2, int(np.ceil(np.log(1e-6) / np.log(share)))) if 0 < share < 1 else len(toxic) + 1
     telling = np.setdiff1d(grams[counts >= least], np.append(_spread(ordinary)[0], np.uint64(0)))
     found: Counter = Counter()
@@ -170,6 +170,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     return texts.mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose text scores ``least`` or more. Needs no shuffle."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text_col):
+            yield part.filter(pa.array(model.score(part.column(text_col)) < least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out() -> Column:
     """Rows whose labels are never learned from: a quarter, by a check sum of the id."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
