@@ -39,7 +39,13 @@ def _grams(text: bytes) -> np.ndarray:
 
 def _spread(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Each gram with the number of texts that have it."""
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(_grams(t)) for t in texts)]), return_counts=True)
+    grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for i in range(0, len(texts), 200):
+        # Merged a few texts at a time: this runs beside Spark's driver.
+        new, more = np.unique(np.concatenate([np.unique(_grams(t)) for t in texts[i : i + 200]]), return_counts=True)
+        grams, place = np.unique(np.concatenate([grams, new]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([counts, more]), len(grams)).astype(np.int64)
+    return grams, counts
 
 
 def _telling_strings(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
@@ -130,16 +136,20 @@ def fit(toxic: list[bytes], ordinary: list[bytes], window_bytes: int = 64, dicti
     """Train both dictionaries on all texts, and calibrate on halves that judge each other."""
 
     def train(bad: list[bytes], good: list[bytes]) -> tuple[bytes, bytes]:
-        counts = Counter(w for t in good for w in t.lower().split())
+        # The most common words show in any thousand texts.
+        counts = Counter(w for t in good[:1000] for w in t.lower().split())
         shared = b" ".join(w for w, _ in sorted(counts.items(), key=lambda x: (x[1], x[0])))[-dictionary:] or b" "
         return shared, b"".join(_telling_strings(bad, good))[-dictionary:] + shared
 
     halves = [(toxic[i::2], ordinary[i::2]) for i in (0, 1)]
     counts, labels = [], []
     for (bad, good), seen in zip(halves, halves[::-1]):
-        counts.append(savings(pa.array(bad + good, pa.binary()), *train(*seen), window_bytes))
+        texts = pa.RecordBatch.from_arrays([pa.array(bad + good, pa.binary())], names=["text"])
+        dictionaries = train(*seen)
+        counts += [savings(part.column("text"), *dictionaries, window_bytes) for part in slices(iter([texts]), "text")]
         labels += [1.0] * len(bad) + [0.0] * len(good)
-    counts, labels = np.concatenate(counts), np.array(labels)
+    counts = np.concatenate([np.zeros((0, _MOST - _LEAST + 1)), *counts])
+    labels = np.array(labels)
     # One window in each bin keeps rare savings from counting as proof.
     shares = [counts[labels == y].sum(axis=0) + 1.0 for y in (1, 0)]
     evidence = np.log(shares[0] / shares[0].sum()) - np.log(shares[1] / shares[1].sum())
@@ -148,12 +158,13 @@ def fit(toxic: list[bytes], ordinary: list[bytes], window_bytes: int = 64, dicti
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int]) -> tuple[list[bytes], list[bytes]]:
     """Whole texts of at most so many toxic and ordinary rows, picked by a hash of the id."""
-    rows = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where("text is not null")
-    picked = [
-        rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("text").collect()
-        for label, most in zip((1, 0), per_class)
-    ]
-    return tuple([r.text.encode() for r in p] for p in picked)
+    out = []
+    for label, most in zip((1, 0), per_class):
+        # Ids first, so that only the picked texts leave the executors.
+        picked = labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        texts = docs.join(F.broadcast(picked.select("doc_id")), "doc_id").where("text is not null").orderBy("doc_id")
+        out.append([r.text.encode() for r in texts.select("text").toLocalIterator()])
+    return tuple(out)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
