@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +38,23 @@ def components(links: DataFrame) -> DataFrame:
         edges = following
     centres = following.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return following.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
+
+
+def connecting(similar: np.ndarray) -> list[np.ndarray]:
+    """Pairs of a 0/1 table that connect all that its pairs connect, at most one per row and column."""
+    rows, columns = np.ones(similar.shape[0], bool), np.ones(similar.shape[1], bool)
+    out = []
+    for start in range(similar.shape[0]):
+        near = [start] if rows[start] else []
+        rows[start] = False
+        while near:
+            i = near.pop()
+            new = np.flatnonzero(similar[i] & columns)
+            columns[new] = False
+            out.append(np.column_stack([np.full(len(new), i), new]))
+            for j in new:
+                more = np.flatnonzero(similar[:, j] & rows)
+                rows[more] = False
+                out.append(np.column_stack([more, np.full(len(more), j)]))
+                near += more.tolist()
+    return out

@@ -17,10 +17,14 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BLOCK_BYTES = 32 << 20
 
 
+def _parts(text: Column) -> Column:
+    """The words of a text; separators at either end leave an empty part there, which no window has."""
+    return F.split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), _SEPARATORS)
+
+
 def plain_words(text: Column) -> Column:
     """Words of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
-    parts = F.split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), _SEPARATORS)
-    # Separators at either end leave one empty part there.
+    parts = _parts(text)
     first, last = (F.when(F.element_at(parts, i) == "", 1).otherwise(0) for i in (1, -1))
     return F.slice(parts, first + 1, F.greatest(F.size(parts) - first - last, F.lit(0)))
 
@@ -76,7 +80,8 @@ def find_benchmark_words(
     one; those without an id still mark words but are not listed. Other columns are left out.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    words = texts.select("id", "tag", plain_words(F.col("text")).alias("words"))
+    # One use of the split text per pass: Spark would split it again for each further use.
+    words = texts.select("id", "tag", _parts(F.col("text")).alias("words"))
     items = written(_benchmark_windows(benchmark, item_col, item_text_col, size).distinct(), "decontaminate")
     windows = items.select("window").distinct()
     rarest = written(_rarest_words(words, windows), "decontaminate")
@@ -104,7 +109,10 @@ def find_benchmark_words(
     named = found.select("id", "tag", "window").distinct().join(items, "window").groupBy("id", "tag")
     named = named.agg(F.array_sort(F.collect_set("item")).alias("items"))
 
-    sizes = words.select("id", "tag", F.size("words").cast("long").alias("n_words"))
+    # The separators hold A-Z, which are lower case by the time texts are split.
+    ends = [(F.lower(F.substring("text", at, 1)).rlike(f"^({_SEPARATORS})?$")).cast("int") for at in (1, -1)]
+    count = F.when(F.col("text") == "", 0).otherwise(F.size(_parts(F.col("text"))) - ends[0] - ends[1])
+    sizes = texts.select("id", "tag", count.cast("long").alias("n_words"))
     for side in (hit, named):
         side = side.withColumnsRenamed({"id": "side_id", "tag": "side_tag"})
         same = F.col("id").eqNullSafe(F.col("side_id")) & (F.col("tag") == F.col("side_tag"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow.llm.components import components
+from arenaflow.llm.components import components, connecting
 from arenaflow.llm.repeats import keyed_texts, same_text
 from arenaflow.llm.tables import consecutive, written
 from arenaflow.llm.tokens import RangeHash, mix, slices, word_tokens
@@ -230,7 +230,7 @@ def _verified_links(sets: DataFrame, similarity: float) -> DataFrame:
             else:
                 links = np.concatenate([similar @ copies[split:], similar.T @ copies[:split]])
                 left, right = np.arange(split), np.arange(split, len(prints))
-            joined = np.concatenate([np.zeros((0, 2), np.int64), *_connecting(similar)])
+            joined = np.concatenate([np.zeros((0, 2), np.int64), *connecting(similar)])
             a = np.concatenate([prints, prints[left[joined[:, 0]]]])
             b = pa.concat_arrays([pa.nulls(len(prints), pa.int64()), pa.array(prints[right[joined[:, 1]]])])
             counts = np.concatenate([links, np.zeros(len(joined), np.int64)])
@@ -239,26 +239,6 @@ def _verified_links(sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "a long, b long, links long")
 
 
-def _connecting(similar: np.ndarray) -> list[np.ndarray]:
-    """Pairs of a 0/1 table that connect all that its pairs connect, at most one per row and column."""
-    rows, columns = np.ones(similar.shape[0], bool), np.ones(similar.shape[1], bool)
-    out = []
-    for start in range(similar.shape[0]):
-        near = [start] if rows[start] else []
-        rows[start] = False
-        while near:
-            i = near.pop()
-            new = np.flatnonzero(similar[i] & columns)
-            columns[new] = False
-            out.append(np.column_stack([np.full(len(new), i), new]))
-            for j in new:
-                more = np.flatnonzero(similar[:, j] & rows)
-                rows[more] = False
-                out.append(np.column_stack([more, np.full(len(more), j)]))
-                near += more.tolist()
-    return out
-
-
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
