@@ -1,8 +1,8 @@
 """Near duplicates among vectors with an inverted multi-index.
 
 Each half of the vectors has a codebook of its own; a pair of nearest codewords is a cell.
-Every vector looks for neighbours in the cells around its own, nearest first, up to the
-distance at which no neighbour can be left, and all candidates there are compared exactly.
+Every vector looks for neighbours in the cells around its own, nearest first, until the
+target recall is reached, and all candidates there are compared exactly.
 """
 
 from __future__ import annotations
@@ -46,10 +46,7 @@ def crossing(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _cells(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray], reach: float) -> Iterator[tuple[int, np.ndarray]]:
-    """Per vector its own cell and the cells to visit, nearest first.
-
-    A neighbour within ``reach`` (a squared distance) lies in one of them, so recall is whole.
-    """
+    """Per vector its own cell and the cells within ``reach``, a squared distance, nearest first."""
     half = vectors.shape[1] // 2
     (a, left), (b, right) = (crossing(v, c) for v, c in zip((vectors[:, :half], vectors[:, half:]), books))
     for i in range(len(vectors)):
@@ -58,6 +55,25 @@ def _cells(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray], reach: flo
         yield a[i] * len(books[1]) + b[i], inside[np.argsort(total[inside], kind="stable")]
 
 
+def reach_for(recall: float, points: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: float) -> float:
+    """How far to visit cells so that this share of neighbours, each just near enough, is found.
+
+    Measured on neighbours made in random directions. No neighbour lies beyond ``2 - 2 * cosine``.
+    """
+    if recall >= 1 or len(points) < 2:
+        return 2 - 2 * cosine
+    away = np.random.default_rng(0).normal(size=(4 + 4000 // len(points), *points.shape))
+    away -= (away * points).sum(axis=2, keepdims=True) * points
+    away /= np.linalg.norm(away, axis=2, keepdims=True)
+    half, total = points.shape[1] // 2, np.zeros(away.shape[:2])
+    for cut, book in zip((slice(None, half), slice(half, None)), books):
+        ways = crossing(points[:, cut], book)[1]
+        for i, step in enumerate(away):
+            moved = cosine * points + np.sqrt(1 - cosine**2) * step
+            total[i] += ways[np.arange(len(points)), crossing(moved[:, cut], book)[0]]
+    return float(np.quantile(total, recall))
+
+
 def near_vectors(
     table: DataFrame,
     id_col: str = "vec_id",
@@ -65,10 +81,13 @@ def near_vectors(
     cosine: float = 0.9,
     words: int = 16,
     sample: int = 5000,
+    recall: float = 0.95,
 ) -> DataFrame:
     """Link vectors whose cosine is ``cosine`` or more, in double precision.
 
     The codebooks are fitted on at most ``sample`` vectors; all are indexed and compared.
+    ``recall`` is the share of the neighbours just near enough that a vector finds by itself;
+    a link needs only one of the two to find the other. 1 finds all.
     Vectors that are null, empty, zero or hold a null or non-finite component link with
     nothing, nor do vectors of different sizes. Returns one row per input row: the id,
     ``n_links`` and ``component_id`` (the smallest id reachable). Other columns are left out.
@@ -91,7 +110,7 @@ def near_vectors(
     kind = rows.schema["id"].dataType.simpleString()
     classes = written(classes.mapInArrow(pack, f"print long, copies long, least {kind}, packed binary"), "vectors")
     sizes = [r[0] // 8 for r in classes.select(F.length("packed")).distinct().collect()]
-    links = [_links(classes.where(F.length("packed") == 8 * n), n, cosine, words, sample) for n in sizes]
+    links = [_links(classes.where(F.length("packed") == 8 * n), n, cosine, words, sample, recall) for n in sizes]
     if not links:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     found = links[0]
@@ -115,13 +134,13 @@ def near_vectors(
     )
 
 
-def _links(classes: DataFrame, size: int, cosine: float, words: int, sample: int) -> DataFrame:
+def _links(classes: DataFrame, size: int, cosine: float, words: int, sample: int, recall: float) -> DataFrame:
     """Rows with ``b`` null add ``links`` to class ``a``; the others connect what the links connect."""
     picked = classes.orderBy(F.xxhash64("print")).limit(sample).select("packed").collect()
     points = _matrix(pa.array([r.packed for r in picked], pa.binary()), size)
     half = size // 2
     books = (codebook(points[:, :half], words), codebook(points[:, half:], words))
-    reach = 2 - 2 * cosine
+    reach = reach_for(recall, points, books, cosine)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,12 +174,16 @@ def _links(classes: DataFrame, size: int, cosine: float, words: int, sample: int
             prints, copies = (group.column(c).to_numpy() for c in ("print", "copies"))
             similar = vectors[~home] @ vectors[home].T >= cosine
             similar &= prints[~home][:, None] != prints[home][None]
-            # Each visitor counts the residents it finds: a resident has one home, so no link counts twice.
+            # Each visitor counts the residents it finds. A resident that would not have visited
+            # the visitor's own cell has its link counted here too.
+            near = [crossing(v, c) for v, c in zip((vectors[:, :half], vectors[:, half:]), books)]
+            way = sum(ways[home][:, own[~home]] for own, ways in near).T
+            unseen = similar & (way > reach + 1e-9)
             joined = np.concatenate([np.zeros((0, 2), np.int64), *connecting(similar)])
-            a = np.concatenate([prints[~home], prints[~home][joined[:, 0]]])
-            b = pa.concat_arrays([pa.nulls(int((~home).sum()), pa.int64()), pa.array(prints[home][joined[:, 1]])])
-            links = np.concatenate([similar @ copies[home], np.zeros(len(joined), np.int64)])
-            yield pa.RecordBatch.from_arrays([pa.array(a), b, pa.array(links)], names=["a", "b", "links"])
+            a = np.concatenate([prints[~home], prints[home], prints[~home][joined[:, 0]]])
+            b = pa.concat_arrays([pa.nulls(len(prints), pa.int64()), pa.array(prints[home][joined[:, 1]])])
+            links = [similar @ copies[home], unseen.T @ copies[~home], np.zeros(len(joined), np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(a), b, pa.array(np.concatenate(links))], names=["a", "b", "links"])
 
     pairs = dealt.select(key.alias("pair"), "home", "print", "copies", "packed")
     return pairs.repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "a long, b long, links long")

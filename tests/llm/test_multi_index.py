@@ -28,8 +28,8 @@ def expected(rows, cosine=0.9):
     return out
 
 
-@pytest.mark.parametrize("block", [2000, 9])
-def test_links_equal_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize(("block", "recall"), [(2000, 1.0), (9, 1.0), (2000, 0.9999)])
+def test_links_equal_all_pairs(spark, monkeypatch, block, recall):
     monkeypatch.setattr(multi_index, "_BLOCK", block)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 8))
@@ -38,7 +38,7 @@ def test_links_equal_all_pairs(spark, monkeypatch, block):
     vectors += [[float("inf")] + [1.0] * 7, [1.0, 0.0, 0.0], [1.0, 0.1, 0.0]]
     rows = list(enumerate(vectors))
     table = spark.createDataFrame([(*r, 0) for r in rows], "vec_id long, embedding array<double>, print int")
-    assert Counter(tuple(r) for r in multi_index.near_vectors(table, words=5).collect()) == expected(rows)
+    assert Counter(tuple(r) for r in multi_index.near_vectors(table, words=5, recall=recall).collect()) == expected(rows)
 
 
 def test_no_usable_vectors(spark):
