@@ -85,13 +85,6 @@ def delivery_watermarks(
     )
 
 
-def attach_watermark(
-    df: DataFrame, watermarks: DataFrame, arrival: str = "arrived_at", max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Join each row to the watermark in force before its delivery."""
-    return df.join(bounded_broadcast(watermarks, max_rows), arrival, "left")
-
-
 def is_late(window_end: Column | str, watermark: Column | str = "watermark") -> Column:
     """A row is late when its window ends at or before the watermark (false when none)."""
     end = F.col(window_end) if isinstance(window_end, str) else window_end

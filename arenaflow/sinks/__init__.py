@@ -1,7 +1,6 @@
 """File writers for lines, fixed shard counts and per-window folders."""
 
 from arenaflow.sinks.files import (
-    read_partitioned_lines,
     read_windowed_lines,
     write_lines,
     write_lines_sharded,
@@ -10,7 +9,6 @@ from arenaflow.sinks.files import (
 )
 
 __all__ = [
-    "read_partitioned_lines",
     "read_windowed_lines",
     "write_lines",
     "write_lines_sharded",

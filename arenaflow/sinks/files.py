@@ -29,13 +29,21 @@ def write_lines(df: DataFrame, path: str, value: str | Column = "value") -> None
 
 
 def write_lines_sharded(df: DataFrame, path: str, shards: int, value: str | Column = "value") -> None:
-    """Exactly ``shards`` files (for at least ``shards`` rows), spread evenly.
+    """Exactly ``shards`` files, spread evenly; some are empty if there are fewer rows.
 
     Round-robin repartitioning balances the files whatever the values; Spark sorts
     before it so a retried task reproduces its partition exactly.
     """
     v = F.col(value) if isinstance(value, str) else value
-    df.select(v.alias("value")).repartition(shards).write.mode("errorifexists").text(path)
+    lines = df.select(v.alias("value"))
+    few = lines.take(100 * shards)
+    if len(few) == 100 * shards:
+        lines.repartition(shards).write.mode("errorifexists").text(path)
+        return
+    # Spark writes no file for an empty partition unless it is a job's only one.
+    for i in range(shards):
+        part = df.sparkSession.createDataFrame(few[i::shards], "value string").coalesce(1)
+        part.write.mode("append" if i else "errorifexists").text(path)
 
 
 def window_millis(start: str | Column = "window_start") -> Column:
@@ -135,11 +143,3 @@ def read_windowed_lines(spark: SparkSession, path: str) -> DataFrame:
         # Nothing was written: no window folders, so no partition column to discover.
         return spark.createDataFrame([], "window_start timestamp, value string")
     return df.select(F.timestamp_millis(F.col(WINDOW_DIR).cast("long")).alias("window_start"), "value")
-
-
-def read_partitioned_lines(spark: SparkSession, path: str, partition: str) -> DataFrame:
-    """Read ``<partition> int, value string`` back from a partitioned line folder."""
-    df = spark.read.option("lineSep", "\n").text(path)
-    if partition not in df.columns:
-        return spark.createDataFrame([], f"{partition} int, value string")
-    return df.select(F.col(partition).cast("int").alias(partition), "value")

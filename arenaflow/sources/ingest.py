@@ -77,7 +77,12 @@ def parse_fight_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     # line must be that one value alone. Wrapped in brackets, a single value counts
     # as one array element, while trailing text or a second value fails to parse or
     # counts more (the closing-brace test covers text after a stray bracket).
-    single = (F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == F.lit(1)) & trimmed.endswith("}")
+    # As the value of a field it must parse too, which no text after a closed bracket does.
+    single = (
+        (F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == F.lit(1))
+        & trimmed.endswith("}")
+        & F.try_parse_json(F.concat(F.lit('{"x":'), trimmed, F.lit("}"))).isNotNull()
+    )
     parsed = lines.filter(trimmed != F.lit("")).select(
         *[F.col(c) for c in others],
         F.col(value).alias("value"),

@@ -193,7 +193,7 @@ def control_stream(spark: SparkSession, control_dir: str, schema: T.StructType)
     End-of-input rows are landed in ``<control_dir>/end-<id>/`` folders, so the
     stream watches that pattern; an empty control folder yields no rows.
     """
-    return spark.readStream.schema(schema).parquet(f"{control_dir.rstrip('/')}/end-*")
+    return spark.readStream.option("maxFileAge", "36500d").schema(schema).parquet(f"{control_dir.rstrip('/')}/end-*")
 
 
 def land_end_of_input(spark: SparkSession, control_dir: str, schema: T.StructType, time_field: str) -> None:

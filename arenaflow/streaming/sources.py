@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 
 def _reader(spark: SparkSession, max_files_per_trigger: int | None):
-    reader = spark.readStream
+    # The default skips files a week older than the newest one seen; a late file must count.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader
@@ -47,11 +48,12 @@ def watch_landed_lines(
     ).select("source_file", (F.col("_pos") + 1).cast("int").alias("line_no"), "arrived_at", "value")
 
 
-def watch_parquet(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+def watch_table(
+    spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream rows of Parquet files landing in ``path`` with a fixed schema."""
-    return _reader(spark, max_files_per_trigger).schema(schema).parquet(path)
+    """Stream a Parquet table, be it one file or a folder that part files land in."""
+    # The source wants a folder or a pattern; this pattern matches the table's name alone.
+    return _reader(spark, max_files_per_trigger).schema(schema).parquet(f"{data_dir}/{name}.parque[t]")
 
 
 def watch_json_lines(

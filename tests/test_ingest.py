@@ -37,6 +37,8 @@ LINES = [
     ("extra brace", '{"fightUUID":"u19","endTimestamp":1}}', False),
     ("comma-joined objects", '{"fightUUID":"u20","endTimestamp":1},{"fightUUID":"u21","endTimestamp":1}', False),
     ("stray bracket", '{"fightUUID":"u22","endTimestamp":1}]', False),
+    ("second object after a bracket", '{"fightUUID":"u24","endTimestamp":1}]{}', False),
+    ("text and brace after a bracket", '{"fightUUID":"u25","endTimestamp":1}] text }', False),
     ("brackets inside strings", '{"fightUUID":"u23]}","endTimestamp":1,"note":"[{x}]"}', True),
 ]
 
