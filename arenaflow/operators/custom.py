@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,18 +34,19 @@ def flat_map_python(
 ) -> DataFrame:
     """Opaque Python per-row logic, for rules no column expression can state.
 
-    Runs in Arrow batches through ``mapInPandas``; ``fn`` maps one row (a dict) to
-    zero or more output dicts. Slower than ``flat_map``; use it only when needed.
+    Runs in Arrow batches through ``mapInArrow``; ``fn`` maps one row (a dict, with
+    ``None`` for nulls) to zero or more output dicts. Slower than ``flat_map``; use it
+    only when needed.
     """
     out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-    names = [f.name for f in out_schema.fields]
+    kinds = df.sparkSession.createDataFrame([], out_schema).toArrow().schema
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [out for rec in batch.to_dict("records") for out in fn(rec)]
-            yield pd.DataFrame.from_records(rows, columns=names)
+            rows = [out for record in batch.to_pylist() for out in fn(record)]
+            yield pa.RecordBatch.from_pylist(rows, schema=kinds)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def _fold(arr: Column, merge: Callable[[Column, Column], Column]) -> Column:

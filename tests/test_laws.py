@@ -140,3 +140,9 @@ def test_shard_sizing_gives_small_windows_one_file(spark, scratch):
     files = {d.name: len([f for f in d.iterdir() if f.name.startswith("part-")]) for d in Path(out).iterdir() if d.is_dir()}
     assert files["window_start_ms=0"] == 1
     assert 2 <= files["window_start_ms=10000"] <= 3
+
+
+def test_python_flat_map_gets_nulls_as_none(spark):
+    rows = spark.createDataFrame([(1,), (None,)], "n int")
+    found = flat_map_python(rows, lambda row: [row] * (2 if row["n"] is None else 1), "n int")
+    assert sorted((r.n for r in found.collect()), key=str) == [1, None, None]
