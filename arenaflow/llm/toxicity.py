@@ -116,7 +116,13 @@ class ToxicityModel:
 
 
 def _signs(counts: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(counts)), counts @ evidence, np.log1p(counts.sum(axis=1))])
+    """What speaks for toxicity in each text: windows that save anything, those that save much, and its length.
+
+    Windows without a saving don't speak against it, or a long text could hide what it holds.
+    """
+    saved, gain = np.arange(_LEAST, _MOST + 1), np.maximum(evidence, 0)
+    some, much = (np.log1p(counts @ np.where(saved >= least, gain, 0)) for least in (1, 4))
+    return np.column_stack([np.ones(len(counts)), some, much, np.log1p(counts.sum(axis=1))])
 
 
 def _curve(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -132,8 +138,14 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit(toxic: list[bytes], ordinary: list[bytes], window_bytes: int = 64, dictionary: int = 16_000) -> ToxicityModel:
-    """Train both dictionaries on all texts, and calibrate on halves that judge each other."""
+def fit(
+    toxic: list[bytes], ordinary: list[bytes], window_bytes: int = 64, dictionary: int = 16_000, odds: float | None = None
+) -> ToxicityModel:
+    """Train both dictionaries on all texts, and calibrate on halves that judge each other.
+
+    ``odds`` is how many toxic texts there are for each ordinary one where the model will be
+    used; without it, as many as in the sample.
+    """
 
     def train(bad: list[bytes], good: list[bytes]) -> tuple[bytes, bytes]:
         # The most common words show in any thousand texts.
@@ -153,7 +165,10 @@ def fit(toxic: list[bytes], ordinary: list[bytes], window_bytes: int = 64, dicti
     # One window in each bin keeps rare savings from counting as proof.
     shares = [counts[labels == y].sum(axis=0) + 1.0 for y in (1, 0)]
     evidence = np.log(shares[0] / shares[0].sum()) - np.log(shares[1] / shares[1].sum())
-    return ToxicityModel(*train(toxic, ordinary), evidence, _fit_curve(_signs(counts, evidence), labels), window_bytes)
+    curve = _fit_curve(_signs(counts, evidence), labels)
+    if odds and toxic and ordinary:
+        curve[0] += np.log(odds * len(ordinary) / len(toxic))
+    return ToxicityModel(*train(toxic, ordinary), evidence, curve, window_bytes)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int]) -> tuple[list[bytes], list[bytes]]:
@@ -181,7 +196,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     return texts.mapInArrow(score, f"id {kind}, score double").withColumnRenamed("id", id_col)
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", least: float = 0.3) -> DataFrame:
     """``docs`` without the rows whose text scores ``least`` or more. Needs no shuffle."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +212,10 @@ def held_out() -> Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (2000, 4000)) -> ToxicityModel:
-    """Fit on a bounded sample of labelled rows that are not held out."""
-    return fit(*labelled_sample(docs, labels.where(~held_out()), per_class))
+    """Fit on a bounded sample of labelled rows that are not held out, with the odds of all of them."""
+    known = labels.where(~held_out())
+    toxic, ordinary = known.agg(*[F.count_if(F.col("toxic") == label) for label in (1, 0)]).first()
+    return fit(*labelled_sample(docs, known, per_class), odds=toxic / ordinary if ordinary else None)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
