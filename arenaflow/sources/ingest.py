@@ -61,11 +61,12 @@ def _is_number(t: Column) -> Column:
     return t.isin(*INTEGRAL_TYPES, *FLOAT_TYPES) | t.startswith("DECIMAL")
 
 
-def parse_fight_lines(lines: DataFrame, value: str = "value") -> DataFrame:
+def parse_fight_lines(lines: DataFrame, value: str = "value", missing_as_zero: bool = True) -> DataFrame:
     """Parse raw lines; keep the line's other columns, add the fight fields and ``reason``.
 
     ``reason`` is null for a good line and a short cause otherwise. Blank lines are
     dropped. Works on batch and streaming frames (projections and a filter only).
+    Without ``missing_as_zero`` a missing id or rate stays null.
 
     Each line is parsed once into a variant and each known field's JSON type is
     computed once, in its own projection; the checks and the typed values then read
@@ -126,10 +127,11 @@ def parse_fight_lines(lines: DataFrame, value: str = "value") -> DataFrame:
         "fightUUID": _field(v, "fightUUID", "string"),
         "endTimestamp": _field(v, "endTimestamp", "bigint"),
     }
+    missing = F.lit(0 if missing_as_zero else None)
     for f in ID_FIELDS:
-        typed[f] = F.coalesce(_field(v, f, "int"), F.lit(0))
+        typed[f] = F.coalesce(_field(v, f, "int"), missing.cast("int"))
     for f in RATE_FIELDS:
-        typed[f] = F.coalesce(_field(v, f, "string").cast("double"), F.lit(0.0))
+        typed[f] = F.coalesce(_field(v, f, "string").cast("double"), missing.cast("double"))
     for f in NAME_FIELDS:
         typed[f] = _field(v, f, "string")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from arenaflow.plans import arrival, custom_jobs, end_time, fight_tables, ingest_jobs, reports, sql, text_exports, watermarks
+from arenaflow.plans import arrival, custom_jobs, end_time, fight_tables, history, ingest_jobs, reports, sql, text_exports, watermarks
 from compare import compare, duck_connection
 
 JOBS = {
@@ -56,6 +56,9 @@ JOBS = {
     "roster_duplicate_ids": fight_tables.roster_duplicate_ids,
     "late_fights_per_file": watermarks.late_fights_per_file,
     "character_plays_per_window": arrival.character_plays_per_window,
+    "player_sessions": history.player_sessions,
+    "restated_player_days": history.restated_player_days,
+    "redelivered_files": history.redelivered_files,
 }
 
 REFERENCE = sql.all_sql()
