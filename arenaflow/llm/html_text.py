@@ -7,6 +7,7 @@ not shown and keeps blocks, lists, preformatted text and table columns apart.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -22,7 +23,7 @@ _HIDDEN = set("head script style template noscript iframe object svg math select
 _SPACED = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 _BLOCKS = _SPACED | set(
     "html body div section article aside header footer nav main address form fieldset li dt dd tr caption figcaption "
-    "details summary thead tbody tfoot legend center".split()
+    "details summary thead tbody tfoot td th legend center".split()
 )
 # An opening tag ends these open elements, but none outside the scope given with them.
 _CLOSES = {
@@ -37,6 +38,8 @@ _CLOSES = {
 }
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
+# Tables nested deeper than this are shown as plain blocks, without columns.
+_NESTED = 40
 
 
 class _Node:
@@ -53,13 +56,19 @@ class _Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = _Node("html", {})
         self._open = [self.root]
+        # Open elements by tag, so that a tag that closes nothing doesn't search a deep page.
+        self._count: Counter = Counter()
+
+    def _end(self, i: int) -> None:
+        self._count.subtract(node.tag for node in self._open[i:])
+        del self._open[i:]
 
     def _close(self, tags: set[str], scope: set[str]) -> None:
         for i in range(len(self._open) - 1, 0, -1):
-            if self._open[i].tag in scope:
+            if self._open[i].tag in scope or not any(self._count[tag] for tag in tags):
                 return
             if self._open[i].tag in tags:
-                del self._open[i:]
+                self._end(i)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -70,6 +79,7 @@ class _Tree(HTMLParser):
         self._open[-1].children.append(node)
         if tag not in _VOID:
             self._open.append(node)
+            self._count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         scope = {"table"} if tag != "table" else set()
@@ -77,8 +87,10 @@ class _Tree(HTMLParser):
 
     def _close_one(self, tag: str, scope: set[str]) -> None:
         for i in range(len(self._open) - 1, 0, -1):
+            if not self._count[tag]:
+                return
             if self._open[i].tag == tag:
-                del self._open[i:]
+                self._end(i)
                 return
             if self._open[i].tag in scope:
                 return
@@ -124,7 +136,7 @@ def _shown(node: _Node) -> bool:
     )
 
 
-def _table(node: _Node) -> str:
+def _table(node: _Node, depth: int) -> str:
     """Rows of cells, with columns padded to one width."""
     rows: list[list[str]] = []
     others: list[str] = []
@@ -134,12 +146,12 @@ def _table(node: _Node) -> str:
         if isinstance(item, str) or not _shown(item):
             others += [item.strip()] if isinstance(item, str) and item.strip() else []
         elif item.tag == "tr":
-            cells = [_SPACE.sub(" ", _text(c.children)) for c in item.children if isinstance(c, _Node) and _shown(c)]
+            cells = [_SPACE.sub(" ", _text(c.children, depth)) for c in item.children if isinstance(c, _Node) and _shown(c)]
             rows.append(cells)
         elif item.tag in ("table", "thead", "tbody", "tfoot") and (item is node or item.tag != "table"):
             waiting += item.children[::-1]
         else:
-            others.append(_text([item]))
+            others.append(_text([item], depth))
     widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
     # Padding a wide column in every row could outgrow the page, so it stays ragged.
     widths = [w if w <= 40 else 0 for w in widths]
@@ -147,7 +159,7 @@ def _table(node: _Node) -> str:
     return "\n".join(x for x in [*others, *lines] if x)
 
 
-def _text(children: list) -> str:
+def _text(children: list, depth: int = 0) -> str:
     page = _Page()
     # An entry is a child to render, or a gap to leave once an element has ended.
     stack: list[tuple] = [(c, False, "") for c in reversed(children)]
@@ -168,8 +180,8 @@ def _text(children: list) -> str:
             if lines:
                 page.gap(lines)
                 stack.append((lines, False, ""))
-            if item.tag == "table":
-                if table := _table(item):
+            if item.tag == "table" and depth < _NESTED:
+                if table := _table(item, depth + 1):
                     page.write(table, True)
                 continue
             if item.tag == "li":

@@ -35,3 +35,9 @@ def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "old"), (1, "<p>a", None), (None, "b", "")], "page_id long, html string, text string")
     assert [tuple(r) for r in html_text.extract_text(pages).collect()] == [(1, ""), (1, "a"), (None, "b")]
     assert html_text.extract_text(pages.limit(0)).columns == ["page_id", "text"]
+
+
+def test_deep_pages():
+    assert html_text.visible_text("<table><tr><td>a<td>b" * 2000).count("a") == 2000
+    # Tags left open, each of which could end an earlier one.
+    assert html_text.visible_text("<p><b>" + "<i><div>x</p>" * 20_000).count("x") == 20_000
