@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from arenaflow.config import build_session
-from arenaflow.plans import arrival, custom_jobs, end_time, fight_tables, ingest_jobs, reports, text_exports, watermarks
+from arenaflow.plans import arrival, custom_jobs, end_time, fight_tables, history, ingest_jobs, reports, text_exports, watermarks
 from arenaflow.streaming import jobs, sources
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -75,6 +75,11 @@ JOBS: dict[str, Job] = {
     "band_counts_per_day": reports.band_counts_per_day,
     "character_matchup_scores": reports.character_matchup_scores,
     "character_plays_per_window": arrival.character_plays_per_window,
+    "fight_history": history.fight_history,
+    "player_profiles": history.player_profiles,
+    "player_sessions": history.player_sessions,
+    "restated_player_days": history.restated_player_days,
+    "redelivered_files": history.redelivered_files,
 }
 
 
