@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenaflow.llm import decontaminate, jaccard_join, packing, substring_dedup, toxicity
@@ -23,9 +23,17 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    dropped = jaccard_join.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates: that with the smallest id.
+
+    An id may stand on several rows. Rows are told apart by id and text, and of rows that
+    repeat both, one is kept.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("print"))
+    keyed = docs.withColumn("row_key", key)
+    dropped = jaccard_join.near_duplicates(keyed, "row_key").where("not kept").select("row_key")
+    copies = Window.partitionBy("row_key").orderBy(*[c for c in docs.columns if c != "text"])
+    kept = keyed.join(dropped, "row_key", "left_anti").withColumn("copy", F.row_number().over(copies))
+    return kept.where("copy = 1").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

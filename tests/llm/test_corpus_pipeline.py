@@ -41,3 +41,17 @@ def test_each_stage_takes_effect(spark, prose, tmp_path):
     assert set(kept[2]) - set(kept[3]) == {6}
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(kept[3])
+
+
+def test_rows_that_share_an_id(spark, prose, tmp_path):
+    copied = prose(23, 90)
+    rows = [(1, prose(21, 90)), (1, prose(21, 90)), (2, copied), (3, copied), (3, prose(24, 90)), (4, None), (5, "")]
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose(25, 30))], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # Without labels nothing can be told to be toxic, so the stages after that one are run.
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = corpus_pipeline.written(stage(spark, docs, str(tmp_path)), name)
+    got = sorted((r.doc_id, r.text or "") for r in docs.collect())
+    assert got == sorted([(1, prose(21, 90)), (2, copied), (3, prose(24, 90)), (4, ""), (5, "")])
