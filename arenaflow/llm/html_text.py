@@ -25,6 +25,8 @@ _BLOCKS = _SPACED | set(
     "html body div section article aside header footer nav main address form fieldset li dt dd tr caption figcaption "
     "details summary thead tbody tfoot td th legend center".split()
 )
+# What may stand in a head; any other tag ends it, as does text.
+_HEAD = set("base basefont bgsound link meta title style script template noscript noframes".split())
 # An opening tag ends these open elements, but none outside the scope given with them.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol"}),
@@ -70,7 +72,13 @@ class _Tree(HTMLParser):
             if self._open[i].tag in tags:
                 self._end(i)
 
+    def _end_head(self) -> None:
+        if self._open[-1].tag == "head":
+            self._end(len(self._open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _HEAD:
+            self._end_head()
         if tag in _BLOCKS:
             self._close({"p"}, {"table", "td", "th", "button"})
         if tag in _CLOSES:
@@ -96,6 +104,8 @@ class _Tree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if _SPACE.sub("", data):
+            self._end_head()
         self._open[-1].children.append(data)
 
 

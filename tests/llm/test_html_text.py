@@ -20,6 +20,9 @@ from arenaflow.llm import html_text
         ("<ul><li>a<li>b<ul><li>c</ul></ul>d", "- a\n- b\n\n- c\n\nd"),
         ("<ol><li>a</li><li>b</li></ol>", "1. a\n2. b"),
         ("<head><title>t</title></head><script>var t='</p>';</script><p style='display: none'>n</p><p hidden>h</p>v", "v"),
+        ("<head><title>t</title><body><p>text", "text"),
+        ("<html><head>\n<meta charset=utf-8><style>p {}</style>\n<p>one<p>two", "one\n\ntwo"),
+        ("<head><title>t</title> text <b>goes on</b>", "text goes on"),
         ("<pre> a\n  b</pre>", " a\n  b"),
         ("<table><tr><th>n<th>value<tr><td>long name<td>1</table>", "n         | value\nlong name | 1"),
         ("&amp;&eacute;&#33;<!-- no -->&lt;p&gt;", "&é!<p>"),
