@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 from arenaflow.llm.tokens import slices
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_HIDDEN = set("head script style template noscript iframe object svg math select datalist audio video canvas".split())
+_HIDDEN = set("head title script style template noscript iframe object datalist audio video canvas".split())
+# Parts of drawings and formulas that describe or define something, but are not drawn themselves.
+_UNDRAWN = {
+    "svg": set("desc metadata defs symbol clippath mask pattern marker".split()),
+    "math": {"annotation", "annotation-xml"},
+}
 # Blocks with an empty line around them, and blocks that only begin a new line.
 _SPACED = set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 _BLOCKS = _SPACED | set(
@@ -36,6 +41,7 @@ _CLOSES = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"})),
 }
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -81,9 +87,15 @@ class _Tree(HTMLParser):
             self._end_head()
         if tag in _BLOCKS:
             self._close({"p"}, {"table", "td", "th", "button"})
+        if tag == "select" and self._count["select"]:
+            # Selections don't nest: a second tag ends the first.
+            self._close_one("select", set())
+            return
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
         node = _Node(tag, dict(attrs))
+        if any(self._count[outer] and tag in tags for outer, tags in _UNDRAWN.items()):
+            node.attrs["hidden"] = None
         self._open[-1].children.append(node)
         if tag not in _VOID:
             self._open.append(node)
@@ -141,13 +153,34 @@ def _shown(node: _Node) -> bool:
     return not (
         node.tag in _HIDDEN
         or "hidden" in node.attrs
-        or node.attrs.get("aria-hidden") == "true"
         or _UNSEEN.search(node.attrs.get("style") or "")
     )
 
 
+def _options(node: _Node) -> list[_Node]:
+    """The options that a selection shows: all in a list box, the chosen one in a closed menu."""
+    found: list[tuple[_Node, bool, bool]] = []
+    waiting = [(c, False, True) for c in reversed(node.children)]
+    while waiting:
+        item, disabled, shown = waiting.pop()
+        if isinstance(item, str):
+            continue
+        disabled, shown = disabled or "disabled" in item.attrs, shown and _shown(item)
+        if item.tag == "option":
+            found.append((item, disabled, shown))
+        else:
+            if item.tag == "optgroup" and item.attrs.get("label"):
+                # The name of a group shows in a list box, but can't be chosen.
+                found.append((item, True, shown))
+            waiting += [(c, disabled, shown) for c in reversed(item.children)]
+    if "multiple" in node.attrs or (node.attrs.get("size") or "1").strip() not in ("0", "1"):
+        return [item for item, _, shown in found if shown]
+    chosen = [item for item, _, _ in found if item.tag == "option" and "selected" in item.attrs]
+    return chosen[-1:] or [item for item, disabled, _ in found if not disabled][:1]
+
+
 def _table(node: _Node, depth: int) -> str:
-    """Rows of cells, with columns padded to one width."""
+    """Rows of cells, with columns padded to one width. Text outside the cells comes first."""
     rows: list[list[str]] = []
     others: list[str] = []
     waiting = [node]
@@ -158,6 +191,7 @@ def _table(node: _Node, depth: int) -> str:
         elif item.tag == "tr":
             cells = [_SPACE.sub(" ", _text(c.children, depth)) for c in item.children if isinstance(c, _Node) and _shown(c)]
             rows.append(cells)
+            others += [_text([c]) for c in item.children if isinstance(c, str)]
         elif item.tag in ("table", "thead", "tbody", "tfoot") and (item is node or item.tag != "table"):
             waiting += item.children[::-1]
         else:
@@ -185,8 +219,16 @@ def _text(children: list, depth: int = 0) -> str:
             page.gap(page._gap + 1)
         elif item.tag == "img":
             page.write(item.attrs.get("alt") or "")
+        elif item.tag == "select":
+            options = _options(item)
+            for option in options:
+                if len(options) > 1:
+                    page.gap(1)
+                page.write(f" {option.attrs.get('label') or _text(option.children, depth)} ")
+            if len(options) > 1:
+                page.gap(1)
         else:
-            lines = 2 if item.tag in _SPACED else 1 if item.tag in _BLOCKS else 0
+            lines = 2 if item.tag in _SPACED else 1 if item.tag in _BLOCKS or item.tag == "text" else 0
             if lines:
                 page.gap(lines)
                 stack.append((lines, False, ""))

@@ -23,6 +23,13 @@ from arenaflow.llm import html_text
         ("<head><title>t</title><body><p>text", "text"),
         ("<html><head>\n<meta charset=utf-8><style>p {}</style>\n<p>one<p>two", "one\n\ntwo"),
         ("<head><title>t</title> text <b>goes on</b>", "text goes on"),
+        ("so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> holds", "so x=1 holds"),
+        ("<svg><title>t</title><defs><text>d</text></defs><text>left</text><text>right</text></svg>", "left\nright"),
+        ("<i aria-hidden='true'>seen</i>", "seen"),
+        ("<select><option>a<option selected>b<option>c</select>", "b"),
+        ("pick <select><option disabled>a<option>b</select>now", "pick b now"),
+        ("<select multiple><optgroup label=g><option>a<option hidden>b<option label=c></select>", "g\na\nc"),
+        ("<table><tr>stray <td>a<td>b</table>", "stray\na | b"),
         ("<pre> a\n  b</pre>", " a\n  b"),
         ("<table><tr><th>n<th>value<tr><td>long name<td>1</table>", "n         | value\nlong name | 1"),
         ("&amp;&eacute;&#33;<!-- no -->&lt;p&gt;", "&é!<p>"),
@@ -42,5 +49,6 @@ def test_pages_keep_their_other_columns(spark):
 
 def test_deep_pages():
     assert html_text.visible_text("<table><tr><td>a<td>b" * 2000).count("a") == 2000
+    assert html_text.visible_text("<select><option>a" * 5000).count("a") == 5000
     # Tags left open, each of which could end an earlier one.
     assert html_text.visible_text("<p><b>" + "<i><div>x</p>" * 20_000).count("x") == 20_000
