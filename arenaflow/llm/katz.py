@@ -1,9 +1,10 @@
 """A Katz backoff language model over words, with its counts in partitioned tables.
 
-Single words are counted and looked up through shuffles, however many there are. Word pairs
-are modelled among the most frequent words, whose table has a fixed largest size and is sent
-to every task. A pair that was not seen falls back to the single word, weighted so that
-the probabilities after each word add up to one.
+All words and all pairs of neighbours are counted and looked up through shuffles, however
+many there are. The most frequent ones are also sent to every task, in a table of a fixed
+largest size: it saves their lookups, and no key of the joins is common. A pair that was not
+seen falls back to the single word, weighted so that the probabilities after each word
+add up to one.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from arenaflow.llm.repeats import keyed_texts
 from arenaflow.llm.tables import written
-from arenaflow.llm.tokens import slices, word_tokens
+from arenaflow.llm.tokens import mix, slices, word_tokens
 
 # The token after each text's last word.
 _END = np.uint64(0)
 _RARE = 5
+# What is summed per text: its tokens, those seen in training, and both scores.
+_SUMS = ["tokens", "known", "plain", "sums"]
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,54 +59,84 @@ def _count(texts: DataFrame, code, schema: str) -> DataFrame:
     return texts.select("text").mapInArrow(count, schema).groupBy("key").agg(F.sum("n").alias("n"))
 
 
-class PairModel:
-    """Logarithms of probabilities for the frequent words and for pairs of them."""
+def _discounted(n: Column, factors: np.ndarray) -> Column:
+    """What is left of a count after its discount."""
+    kept = F.when(n > _RARE, n.cast("double"))
+    for r in range(1, _RARE + 1):
+        kept = kept.when(n == r, float(r * factors[r]))
+    return kept
+
+
+def _pair_hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(context.view(np.uint64)) + word.view(np.uint64))
+
+
+class Frequent:
+    """The most frequent words and pairs, with what they add to a score.
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, log_p: np.ndarray, paired: int):
+    A frequent word's code is its rank, from 1; any other word's code is its hash.
+    """
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, log_p: np.ndarray):
         order = np.argsort(words)
-        self.words, self.counts, self.log_p, self.rank = words[order], counts[order], log_p[order], order
-        self.total, self.paired = total, min(paired, len(words))
-        self._by_rank, self._count_by_rank = log_p, counts
-        self.pairs, self.gain = np.zeros(0, np.int64), np.zeros(0, np.float32)
-        self.log_alpha = np.zeros(self.paired + 1)
-
-    def place(self, tokens: np.ndarray) -> np.ndarray:
-        """Each token's place among the frequent words, or -1."""
-        at = np.minimum(np.searchsorted(self.words, tokens), max(len(self.words) - 1, 0))
-        return np.where(self.words[at] == tokens, at, -1) if len(self.words) else np.full(len(tokens), -1)
-
-    def pair_codes(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of neighbours that are both frequent, or -1, and the rank of each token's context."""
-        at = self.place(tokens)
-        rank = np.where(at >= 0, self.rank[at] if len(self.rank) else -1, self.paired)
-        rank = np.minimum(rank, self.paired)
-        before = np.concatenate([[self.paired], rank[:-1]]) if len(rank) else rank
-        before[bounds[:-1]] = self.paired
-        return np.where((before < self.paired) & (rank < self.paired), before * self.paired + rank, -1), before
-
-    def learn_pairs(self, codes: np.ndarray, counts: np.ndarray, factors: np.ndarray) -> None:
-        """Discount the pairs, and give each context what is left for all that it was not seen with."""
-        order = np.argsort(codes)
-        codes, counts = codes[order], counts[order]
-        context, word = codes // self.paired, codes % self.paired
-        share = counts * factors[np.minimum(counts, _RARE)] * 1.0
-        share = np.where(counts > _RARE, counts, share) / self._count_by_rank[context]
-        left = 1 - np.bincount(context, share, self.paired)
-        unseen = 1 - np.bincount(context, 10 ** self._by_rank[word], self.paired)
-        # A context whose seen pairs take up everything keeps a little for the rest.
-        scale = np.where(left < 1e-6, 1 - 1e-6, 1.0)
-        left = np.where(left < 1e-6, 1 - scale * (1 - left), left)
-        self.log_alpha = np.append(np.log10(np.maximum(left, 1e-9) / np.maximum(unseen, 1e-9)), 0.0)
-        self.pairs = codes
-        log_share = np.log10(share * scale[context])
-        self.gain = log_share - self.log_alpha[context] - self._by_rank[word]
-
-    def corrections(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """What each token's context adds to the logarithm of its own probability."""
-        codes, before = self.pair_codes(tokens, bounds)
-        at = np.minimum(np.searchsorted(self.pairs, codes), max(len(self.pairs) - 1, 0))
-        known = self.pairs[at] == codes if len(self.pairs) else np.zeros(len(codes), bool)
-        return self.log_alpha[before] + np.where(known, self.gain[at] if len(self.pairs) else 0.0, 0.0)
+        self.words, self.rank = words[order], order + 1
+        # By rank; the first place is for words that are looked up elsewhere.
+        self.plain, self.log_p = np.append(0.0, np.log10(counts + 1.0)), np.append(0.0, log_p)
+        self.log_alpha = np.zeros(len(words) + 1)
+        self.pairs, self.gain = np.zeros(0, np.uint64), np.zeros(0)
+
+    def ranks(self, tokens: np.ndarray) -> np.ndarray:
+        """Each token's rank, or 0."""
+        if not len(self.words):
+            return np.zeros(len(tokens), np.int64)
+        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+        return np.where(self.words[at] == tokens, self.rank[at], 0)
+
+    def codes(self, tokens: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        return np.where(ranks > 0, ranks, tokens.view(np.int64))
+
+    def add_pairs(self, context: np.ndarray, word: np.ndarray, gain: np.ndarray) -> None:
+        pairs = _pair_hash(context, word)
+        order = np.argsort(pairs)
+        self.pairs, self.gain = pairs[order], gain[order]
+
+    def gains(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each pair adds, and whether it is known here."""
+        if not len(self.pairs):
+            return np.zeros(len(pairs)), np.zeros(len(pairs), bool)
+        at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        known = self.pairs[at] == pairs
+        return np.where(known, self.gain[at], 0.0), known
+
+
+def _followed(bounds: np.ndarray) -> np.ndarray:
+    """The places of all tokens that another one of the same text follows."""
+    inner = np.ones(bounds[-1], bool)
+    inner[bounds[1:] - 1] = False
+    return np.flatnonzero(inner)
+
+
+def _count_pairs(texts: DataFrame, frequent) -> DataFrame:
+    """How often each word follows each other one: ``context, word, n``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = frequent.value
+        for part in slices(batches, "text", 4 << 20):
+            tokens, bounds = _tokens(part.column("text"))
+            codes, at = own.codes(tokens, own.ranks(tokens)), _followed(bounds)
+            _, first, n = np.unique(_pair_hash(codes[at], codes[at + 1]), return_index=True, return_counts=True)
+            columns = [pa.array(codes[at[first]]), pa.array(codes[at[first] + 1]), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, names=["context", "word", "n"])
+
+    found = texts.select("text").mapInArrow(count, "context long, word long, n long")
+    return found.groupBy("context", "word").agg(F.sum("n").alias("n"))
+
+
+def _look_up(rows: DataFrame, on: str, table: DataFrame, most: int) -> DataFrame:
+    """Join a table of codes; the part with frequent words is broadcast, so no key of the shuffle is common."""
+    common = F.col(on).between(1, most)
+    near = rows.where(common).join(F.broadcast(table.where(common)), on)
+    return near.unionByName(rows.where(~common).join(table.where(~common), on))
 
 
 def score_texts(
@@ -112,17 +145,18 @@ def score_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     frequent: int = 1 << 18,
-    paired: int = 4096,
+    frequent_pairs: int = 1 << 20,
 ) -> DataFrame:
     """Score all texts with a model of those for which ``learned`` is true.
 
     Words are runs without ASCII white space, with A-Z in lower case, and each text has one
     end; a null text is an end alone. All words not seen in training share one probability.
-    ``frequent`` words are looked up in the task, the others through a join; pairs are
-    modelled among the first ``paired`` of them, if seen twice. Returns per row the id,
+    At most ``frequent`` words and ``frequent_pairs`` pairs are looked up in the task, all
+    others through joins; the scores don't depend on either. Returns per row the id,
     ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (add-one single words) and
     ``score``, both log10. Other columns are left out.
     """
+    spark = docs.sparkSession
     train = keyed_texts(docs.where(learned), id_col, text_col)
     words = written(_count(train, lambda tokens, bounds: tokens, "key long, n long"), "katz")
     total, distinct = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())
@@ -133,24 +167,43 @@ def score_texts(
     # With nothing held back for unseen words, all others give up a little.
     scale = 1.0 if 0 < mass < total else 1 - 10**log_unseen
 
-    def log_p(n: np.ndarray) -> np.ndarray:
-        kept = np.where(n > _RARE, 1.0, factors[np.minimum(n, _RARE)])
-        return np.log10(n * kept * scale / max(total, 1))
-
     top = words.orderBy(F.desc("n"), "key").limit(frequent).toArrow()
-    counts = top["n"].to_numpy()
-    model = PairModel(top["key"].to_numpy().view(np.uint64), counts, total, log_p(counts), paired)
-
-    def frequent_pairs(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        codes = model.pair_codes(tokens, bounds)[0]
-        return codes[codes >= 0]
-
-    pairs = written(_count(train, frequent_pairs, "key long, n long").where("n > 1"), "katz")
-    often = {int(r.n): r["count"] for r in pairs.where(F.col("n") <= _RARE + 1).groupBy("n").count().collect()}
-    table = pairs.toArrow()
-    if len(table):
-        model.learn_pairs(table["key"].to_numpy(), table["n"].to_numpy(), discounts(often, 2))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    counts, most = top["n"].to_numpy(), len(top)
+    kept = np.where(counts > _RARE, 1.0, factors[np.minimum(counts, _RARE)])
+    model = Frequent(top["key"].to_numpy().view(np.uint64), counts, np.log10(counts * kept * scale / max(total, 1)))
+    ranked = spark.createDataFrame(top.append_column("code", pa.array(np.arange(1, most + 1)))) if most else words.withColumn("code", F.col("key"))
+    coded = words.join(F.broadcast(ranked.select("key", "code")), "key", "left")
+    coded = written(coded.select("key", F.coalesce("code", "key").alias("code"), "n"), "katz")
+
+    pairs = written(_count_pairs(train, spark.sparkContext.broadcast(model)), "katz")
+    often = {int(r.n): r["count"] for r in pairs.groupBy("n").count().collect()}
+    pair_factors = discounts(often)
+    p_word = _discounted(F.col("word_n"), factors) * scale / max(total, 1)
+    valued = _look_up(pairs, "word", coded.select(F.col("code").alias("word"), F.col("n").alias("word_n")), most)
+    valued = valued.select("context", "word", "n", _discounted(F.col("n"), pair_factors).alias("held"), p_word.alias("p"))
+    # Each context gives what its seen pairs leave to all words that it was not seen with.
+    sums = valued.groupBy("context").agg(F.sum("held").alias("held"), F.sum("p").alias("p"))
+    sums = _look_up(sums, "context", coded.select(F.col("code").alias("context"), F.col("n").alias("context_n")), most)
+    left = 1 - F.col("held") / F.col("context_n")
+    # A context whose seen pairs take up everything keeps a little for the rest.
+    full = left < 1e-6
+    log_alpha = F.log10(F.when(full, 1e-6).otherwise(left) / F.greatest(1 - F.col("p"), F.lit(1e-9)))
+    shift = F.when(full, (1 - 1e-6) / F.col("held")).otherwise(1 / F.col("context_n"))
+    contexts = written(sums.select("context", log_alpha.alias("log_alpha"), F.log10(shift).alias("shift")), "katz")
+    gain = F.log10("held") + F.col("shift") - F.col("log_alpha") - F.log10("p")
+    gains = _look_up(valued, "context", contexts, most).select("context", "word", "n", gain.alias("gain"))
+
+    least, room = max(often, default=0) + 1, frequent_pairs
+    for n in sorted(often, reverse=True):
+        room -= often[n]
+        if room < 0:
+            break
+        least = n
+    common = gains.where(F.col("n") >= least).toArrow()
+    model.add_pairs(*(common[c].to_numpy() for c in ("context", "word", "gain")))
+    alphas = contexts.where(F.col("context").between(1, most)).toArrow()
+    model.log_alpha[alphas["context"].to_numpy()] = alphas["log_alpha"].to_numpy()
+    shared = spark.sparkContext.broadcast(model)
     base = float(np.log10(total + distinct + 1))
 
     texts = keyed_texts(docs, id_col, text_col)
@@ -160,42 +213,58 @@ def score_texts(
         for part in slices(batches, "text"):
             tokens, bounds = _tokens(part.column("text"))
             owner = np.repeat(np.arange(len(part)), np.diff(bounds))
-            at = own.place(tokens)
-            known = at >= 0
-            sums = own.corrections(tokens, bounds) + np.where(known, own.log_p[at] if len(own.log_p) else 0.0, 0.0)
-            plain = np.where(known, np.log10((own.counts[at] if len(own.counts) else 0) + 1.0), 0.0)
-            first = [np.bincount(owner, x, len(part)) for x in (np.ones(len(owner)), known, plain, sums)]
-            rare = np.flatnonzero(~known)
-            text, word = owner[rare], tokens[rare]
-            # One row per text with what is known here, and one per word to look up.
-            row = np.concatenate([np.arange(len(part)), text])
-            zeros = np.zeros(len(rare))
+            ranks, at = own.ranks(tokens), _followed(bounds)
+            codes = own.codes(tokens, ranks)
+            pair = _pair_hash(codes[at], codes[at + 1])
+            gained, known = own.gains(pair)
+            sums = own.log_p[ranks] + own.log_alpha[ranks]
+            sums[at] += gained
+            first = [np.bincount(owner, x, len(part)) for x in (np.ones(len(owner)), ranks > 0, own.plain[ranks], sums)]
+            rare = np.flatnonzero(ranks == 0)
+            # Each text's other pairs, once with their number.
+            at, pair = at[~known], pair[~known]
+            _, one, times = np.unique(mix(pair ^ mix(owner[at].astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
+            order = np.argsort(one)
+            at, times = at[one[order]], times[order]
+            # One row per text with what is known here, and one per word or pair to look up.
+            row = pa.array(np.concatenate([np.arange(len(part)), owner[rare], owner[at]]))
+            none = pa.nulls(len(rare) + len(at), pa.float64())
             columns = [
-                part.column("id").take(pa.array(row)),
-                part.column("tag").take(pa.array(row)),
-                pa.concat_arrays([pa.nulls(len(part), pa.int64()), pa.array(word.view(np.int64))]),
-                *(pa.array(np.concatenate([x, zeros])) for x in first),
+                part.column("id").take(row),
+                part.column("tag").take(row),
+                pa.concat_arrays([pa.nulls(len(part) + len(rare), pa.int64()), pa.array(codes[at])]),
+                pa.concat_arrays([pa.nulls(len(part), pa.int64()), pa.array(np.concatenate([codes[rare], codes[at + 1]]))]),
+                pa.concat_arrays([pa.nulls(len(part) + len(rare), pa.int64()), pa.array(times)]),
+                *(pa.concat_arrays([pa.array(x.astype(float)), none]) for x in first),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "tag", "key", "tokens", "known", "plain", "sums"])
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "tag", "context", "word", "times", *_SUMS])
 
     kind = texts.schema["id"].dataType.simpleString()
-    rows = written(
-        texts.mapInArrow(score, f"id {kind}, tag int, key long, tokens double, known double, plain double, sums double"), "katz"
-    )
-    wholes = rows.where("key is null").drop("key")
-    looked_up = rows.where("key is not null").select("id", "tag", "key").join(words, "key", "left")
+    schema = f"id {kind}, tag int, context long, word long, times long, {', '.join(f'{c} double' for c in _SUMS)}"
+    rows = written(texts.mapInArrow(score, schema), "katz")
+    wholes = rows.where("word is null").select("id", "tag", F.lit(1).alias("copies"), *_SUMS)
+    others = coded.where(~F.col("code").between(1, most)).select(F.col("code").alias("word"), "n")
+    others = others.join(contexts.select(F.col("context").alias("word"), "log_alpha"), "word", "left")
+    single = rows.where("word is not null and context is null").select("id", "tag", "word").join(others, "word", "left")
     count = F.coalesce("n", F.lit(0))
-    kept = F.when(count > _RARE, 1.0)
-    for r in range(1, _RARE + 1):
-        kept = kept.when(count == r, float(factors[r]))
-    log = F.when(count == 0, log_unseen).otherwise(F.log10(count * kept * scale / max(total, 1)))
-    partial = looked_up.select(
-        "id", "tag", F.lit(0.0).alias("tokens"), (count > 0).cast("double").alias("known"), F.log10(count + 1.0).alias("plain"), log.alias("sums")
+    log = F.when(count == 0, log_unseen).otherwise(F.log10(_discounted(count, factors) * scale / max(total, 1)))
+    single = single.select(
+        "id",
+        "tag",
+        F.lit(0).alias("copies"),
+        F.lit(0.0).alias("tokens"),
+        (count > 0).cast("double").alias("known"),
+        F.log10(count + 1.0).alias("plain"),
+        (log + F.coalesce("log_alpha", F.lit(0.0))).alias("sums"),
     )
+    paired = rows.where("context is not null").select("id", "tag", "context", "word", "times")
+    paired = paired.join(gains.where(F.col("n") < least).select("context", "word", "gain"), ["context", "word"])
+    zeros = [F.lit(0.0).alias(c) for c in _SUMS[:-1]]
+    paired = paired.select("id", "tag", F.lit(0).alias("copies"), *zeros, (F.col("gain") * F.col("times")).alias("sums"))
     # Rows that repeat an id and a text have equal sums, so their mean is each one's score.
-    summed = wholes.withColumn("copies", F.lit(1)).unionByName(partial.withColumn("copies", F.lit(0))).groupBy("id", "tag")
-    summed = summed.agg(F.sum("copies").alias("copies"), *[F.sum(c).alias(c) for c in ("tokens", "known", "plain", "sums")])
-    each = summed.select("id", *[(F.col(c) / F.col("copies")).alias(c) for c in ("tokens", "known", "plain", "sums")], F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    summed = wholes.unionByName(single).unionByName(paired).groupBy("id", "tag")
+    summed = summed.agg(F.sum("copies").alias("copies"), *[F.sum(c).alias(c) for c in _SUMS])
+    each = summed.select("id", *[(F.col(c) / F.col("copies")).alias(c) for c in _SUMS], F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     return each.select(
         F.col("id").alias(id_col),
         F.round("tokens").cast("long").alias("n_tokens"),

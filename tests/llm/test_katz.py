@@ -30,19 +30,40 @@ def test_base_scores_and_better_scores(spark, data_root):
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
 
 
-def test_probabilities_after_each_word_add_up_to_one():
+def plain_model(texts: list[list[str]]):
+    """The probability of each word after each other one, from counts in dictionaries."""
+    words = Counter(w for t in texts for w in [*t, None])
+    pairs = Counter(p for t in texts for p in zip(t, [*t[1:], None]))
+    total = sum(words.values())
+    single, double = (katz.discounts(Counter(c.values())) for c in (words, pairs))
+
+    def kept(n, factors):
+        return n * (factors[n] if n <= 5 else 1)
+
+    p = {w: kept(n, single) / total for w, n in words.items()}
+    after = {w: {} for w in words}
+    for (context, word), n in pairs.items():
+        after[context][word] = kept(n, double) / words[context]
+    for context, seen in after.items():
+        if (left := 1 - sum(seen.values())) < 1e-6:
+            seen.update({w: x * (1 - 1e-6) / (1 - left) for w, x in seen.items()})
+    alpha = {c: (1 - sum(seen.values())) / (1 - sum(p[w] for w in seen)) for c, seen in after.items()}
+    unseen = 1 - sum(p.values())
+    return p, unseen, lambda context, word: after.get(context, {}).get(word) or alpha.get(context, 1) * p.get(word, unseen)
+
+
+@pytest.mark.parametrize("frequent", [(1 << 18, 1 << 20), (50, 40), (0, 0)])
+def test_all_pairs_count_and_add_up_to_one(spark, frequent):
     rng = np.random.default_rng(0)
-    words = np.sort(rng.integers(1, 1 << 60, 30, dtype=np.uint64))
-    stream = words[np.minimum(rng.geometric(0.15, 3000), 30) - 1]
-    counts = np.array([(stream == w).sum() for w in words]) + 1
-    log_p = np.log10(counts / counts.sum() * 0.98)
-    model = katz.PairModel(words, counts, int(counts.sum()), log_p, 30)
-    codes, seen = np.unique(model.pair_codes(stream, np.array([0, len(stream)]))[0][1:], return_counts=True)
-    model.learn_pairs(codes[seen > 1], seen[seen > 1], katz.discounts(Counter(seen.tolist()), 2))
-    for context in words:
-        after = [log_p[i] + model.corrections(np.array([context, w]), np.array([0, 2]))[1] for i, w in enumerate(words)]
-        unseen = 0.02 * 10 ** model.log_alpha[np.flatnonzero(words == context)[0]]
-        assert sum(10**x for x in after) + unseen == pytest.approx(1)
+    texts = [[f"w{x}" for x in np.minimum(rng.zipf(1.3, 60), 9000)] for _ in range(300)]
+    p, unseen, after = plain_model(texts[:250])
+    for context in list(p)[:50]:
+        assert sum(after(context, w) for w in p) + after(context, "new") == pytest.approx(1)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for r in katz.score_texts(docs, katz.F.col("doc_id") < 250, frequent=frequent[0], frequent_pairs=frequent[1]).collect():
+        t = texts[r.doc_id]
+        want = math.log10(p.get(t[0], unseen)) + sum(math.log10(after(*x)) for x in zip(t, [*t[1:], None]))
+        assert r.score == pytest.approx(want)
 
 
 def test_odd_rows(spark, prose):
