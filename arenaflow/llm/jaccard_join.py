@@ -105,14 +105,17 @@ def _classes(texts: DataFrame, size: int, runs: int) -> DataFrame:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """Follow each path until its bucket is small, and drop buckets that hold one class."""
+    """Follow each path until its bucket is small, and drop buckets that hold one class.
+
+    Returns ``print, bucket, n``, where ``n`` is the bucket's size.
+    """
     open_ = classes.select("print", F.inline("paths"))
     done = []
     for i in range(_DEPTH):
         sizes = open_.groupBy(f"p{i}").agg(F.count("*").alias("n")).where("n > 1")
         sized = open_.join(sizes, f"p{i}")
         last = i == _DEPTH - 1
-        done.append(sized.where(F.lit(last) | (F.col("n") <= _SMALL)).select("print", F.col(f"p{i}").alias("bucket")))
+        done.append(sized.where(F.lit(last) | (F.col("n") <= _SMALL)).select("print", F.col(f"p{i}").alias("bucket"), "n"))
         if not last:
             open_ = written(sized.where(F.col("n") > _SMALL).drop("n"), "jaccard")
     return done[0].unionByName(done[1]).unionByName(done[2])
@@ -127,36 +130,38 @@ def _candidate_links(members: DataFrame, similarity: float) -> DataFrame:
     """Brute force on sketches: link the classes of a bucket that look similar, one link per class.
 
     Each class that joins a group leaves the rest to compare, so a bucket of near copies
-    takes one pass. Of a bucket beyond one block, each group so far stays as one class.
+    takes one pass. A bucket beyond one block is compared in pairs of blocks, each in a
+    group of its own, so that every two classes meet.
     """
     least = int((similarity - _SLACK) * _SKETCH)
+    blocks = F.ceil(F.col("n") / _BLOCK).cast("long")
+    placed = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.hash("print"), "blocks"))
+    others = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pair = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("pair")
+    # Each block is compared within itself wherever it meets another one.
+    pairs = others.where("blocks = 1 or block <> other").select("print", "sketch", pair)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links: list[np.ndarray] = []
-        for bucket in consecutive(batches, "bucket"):
-            prints = bucket.column("print").to_numpy()
-            sketches = np.frombuffer(b"".join(bucket.column("sketch").to_pylist()), np.uint8).reshape(-1, _SKETCH)
-            heads = np.zeros(0, np.int64)
-            for start in range(0, len(prints), _BLOCK):
-                rest = np.concatenate([heads, np.arange(start, min(start + _BLOCK, len(prints)))])
-                found = []
-                while len(rest):
-                    head, rest = rest[0], rest[1:]
-                    found.append(head)
-                    near = [head]
-                    while near and len(rest):
-                        close = (sketches[rest] == sketches[near.pop()]).sum(axis=1) >= least
-                        near += rest[close].tolist()
-                        links.append(np.column_stack([np.full(close.sum(), prints[head]), prints[rest[close]]]))
-                        rest = rest[~close]
-                heads = np.array(found, np.int64)
+        for group in consecutive(batches, "pair"):
+            prints = group.column("print").to_numpy()
+            sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(-1, _SKETCH)
+            rest = np.arange(len(prints))
+            while len(rest):
+                head, rest = rest[0], rest[1:]
+                near = [head]
+                while near and len(rest):
+                    close = (sketches[rest] == sketches[near.pop()]).sum(axis=1) >= least
+                    near += rest[close].tolist()
+                    links.append(np.column_stack([np.full(close.sum(), prints[head]), prints[rest[close]]]))
+                    rest = rest[~close]
             if len(links) > 10_000:
                 yield _link_batch(links)
                 links = []
         if links:
             yield _link_batch(links)
 
-    return members.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(link, "a long, b long")
+    return pairs.repartition("pair").sortWithinPartitions("pair").mapInArrow(link, "a long, b long")
 
 
 def _group_sets(texts: DataFrame, places: DataFrame, size: int) -> DataFrame:

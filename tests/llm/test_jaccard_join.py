@@ -68,6 +68,21 @@ def test_repeated_rows_and_empty_table(spark, prose):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_large_buckets_link_texts_that_drift(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK", 3)
+    # Each sketch is close to the next one only.
+    sketches, sketch = [], bytearray(128)
+    for i in range(30):
+        for j in range(30):
+            sketch[(30 * i + j) % 128] = i + 1
+        sketches.append(bytearray(sketch))
+    members = spark.createDataFrame([(i, 7, 30, s) for i, s in enumerate(sketches)], "print long, bucket long, n long, sketch binary")
+    group = list(range(30))
+    for a, b in jaccard_join._candidate_links(members, 0.8).collect():
+        group = [group[a] if g == group[b] else g for g in group]
+    assert len(set(group)) == 1
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 9)] + [(203, 201), (201, 202), (202, 203), (7, 7), (300, 300)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
