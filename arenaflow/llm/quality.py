@@ -91,9 +91,13 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("label"), *packed], names=["label", "codes", "terms"])
 
 
-def fit(texts: DataFrame, rounds: int = 4) -> np.ndarray:
-    """The weights learned from ``text, label`` (true or false) in ``rounds`` passes."""
+def fit(texts: DataFrame, rounds: int = 4, tasks: int = 8) -> np.ndarray:
+    """The weights learned from ``text, label`` (true or false) in ``rounds`` passes.
+
+    At most ``tasks`` tasks learn at once: each sends a change for nearly every weight.
+    """
     rows = written(texts.select("text", "label").mapInArrow(_terms, "label boolean, codes binary, terms binary"), "quality")
+    rows = rows.coalesce(tasks)
     model = Leader()
     for _ in range(rounds):
         shared = rows.sparkSession.sparkContext.broadcast((model.z, model.n))
