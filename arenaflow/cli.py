@@ -4,6 +4,8 @@
     python -m arenaflow run enrich_fights --data-dir /data/tables --out /data/enriched
     python -m arenaflow stream ingest --landing /landing/fights --out /tables/fights \\
         --checkpoint /checkpoints/ingest --trigger "5 seconds"
+    python -m arenaflow stream fights --landing /landing/fights --roster /tables/characters.parquet \\
+        --out /live/fights
 
 ``run`` writes the job's result as Parquet to ``--out`` (or shows ``--show`` rows);
 jobs that write their own output folders put them under ``spark.checkpoint.dir``.
@@ -19,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arenaflow.config import build_session
 from arenaflow.plans import arrival, custom_jobs, end_time, fight_tables, history, ingest_jobs, reports, text_exports, watermarks
-from arenaflow.streaming import jobs, sources
+from arenaflow.streaming import fight_jobs, jobs, sources
+from arenaflow.streaming.arrival_windows import start_window_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -30,6 +33,7 @@ JOBS: dict[str, Job] = {
     "raw_fight_archive": arrival.raw_fight_archive,
     "ingest_fight_lines": ingest_jobs.ingest_fight_lines,
     "quarantine_fight_lines": ingest_jobs.quarantine_fight_lines,
+    "repair_quarantined_lines": ingest_jobs.repair_quarantined_lines,
     "quarantine_reasons": ingest_jobs.quarantine_reasons,
     "load_characters": fight_tables.load_characters_job,
     "roster_duplicate_ids": fight_tables.roster_duplicate_ids,
@@ -110,16 +114,20 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
 
     stream = sub.add_parser("stream", help="start a watched-folder stream")
-    stream.add_argument("kind", choices=["ingest", "archive"])
+    stream.add_argument("kind", choices=["ingest", "archive", "fights"])
     stream.add_argument("--landing", required=True, help="folder where fight files land")
     stream.add_argument("--out", required=True)
-    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--checkpoint", help="ingest: folder of its checkpoint; the others keep theirs in --out")
+    stream.add_argument("--roster", help="fights: the characters table, as Parquet")
     stream.add_argument("--max-files-per-trigger", type=int, default=None)
     stream.add_argument("--trigger", default="5 seconds", help="processing-time trigger interval")
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
     stream.add_argument("--strict", action="store_true", help="ingest: fail on the first bad line")
 
     args = parser.parse_args(argv)
+    needed = {"ingest": "checkpoint", "fights": "roster"}.get(getattr(args, "kind", None))
+    if needed and not getattr(args, needed):
+        parser.error(f"stream {args.kind} needs --{needed}")
     if args.command == "jobs":
         print("\n".join(sorted(JOBS)))
         return
@@ -136,8 +144,10 @@ def main(argv: list[str] | None = None) -> None:
     lines = sources.watch_landed_lines(spark, args.landing, args.max_files_per_trigger)
     if args.kind == "ingest":
         query = jobs.start_ingest(lines, args.out, args.checkpoint, _trigger(args), strict=args.strict)
+    elif args.kind == "archive":
+        query = start_window_jobs(lines, [fight_jobs.raw_archive()], args.out, _trigger(args))
     else:
-        query = jobs.start_raw_archive(lines, args.out, args.checkpoint, trigger=_trigger(args))
+        query = fight_jobs.start_live_outputs(lines, spark.read.parquet(args.roster), args.out, _trigger(args))
     query.awaitTermination()
 
 

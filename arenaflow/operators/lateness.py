@@ -27,6 +27,9 @@ for the lateness check.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +43,19 @@ DEFAULT_SPANS = 64
 QUANTILE_ERROR = 0.001
 
 
+@dataclass(frozen=True)
+class Seen:
+    """What a stream remembers of earlier deliveries.
+
+    The last one may go on, so its arrival and latest event time are kept apart from ``closed``,
+    the latest event time before it.
+    """
+
+    arrival: dt.datetime
+    latest: dt.datetime
+    closed: dt.datetime | None
+
+
 def delivery_watermarks(
     deliveries: DataFrame,
     arrival: str = "arrived_at",
@@ -98,9 +114,12 @@ def late_candidates(
     time: str = "max_time",
     window_end: Column | str = "window.end",
     spans: int = DEFAULT_SPANS,
+    seen: Seen | None = None,
 ) -> DataFrame:
     """``arrival, watermark`` of the deliveries that hold at least one late row.
 
+    ``seen`` tells of deliveries before those in ``rows``.
+
     Only a delivery whose earliest window end is at or before its watermark can hold
     late rows, and such deliveries are usually few. They are found at delivery level
     from one map-side combined aggregate (latest time, earliest window end).
@@ -108,7 +127,13 @@ def late_candidates(
     checkpoint_root(rows.sparkSession)
     end = F.col(window_end) if isinstance(window_end, str) else window_end
     per_delivery = rows.groupBy(arrival).agg(F.max(time).alias("_max"), F.min(end).alias("_min_end")).checkpoint()
-    wm = delivery_watermarks(per_delivery.select(arrival, "_max"), arrival, "_max", spans, combined=True)
+    maxima = per_delivery.select(arrival, "_max")
+    if seen is None:
+        wm = delivery_watermarks(maxima, arrival, "_max", spans, combined=True)
+    else:
+        last = rows.sparkSession.createDataFrame([(seen.arrival, seen.latest)], maxima.schema)
+        wm = delivery_watermarks(maxima.unionByName(last), arrival, "_max", spans)
+        wm = wm.withColumn("watermark", F.greatest("watermark", F.lit(seen.closed).cast("timestamp")))
     return (
         per_delivery.join(wm, arrival)
         .filter(F.col("_min_end") <= F.col("watermark"))
@@ -123,6 +148,7 @@ def split_late(
     max_time: str = "max_time",
     spans: int = DEFAULT_SPANS,
     max_rows: int = MAX_BROADCAST_ROWS,
+    seen: Seen | None = None,
 ) -> DataFrame:
     """Attach ``watermark`` and ``late`` to per-delivery partial rows.
 
@@ -131,7 +157,7 @@ def split_late(
     late row get a null watermark and are kept; the candidate deliveries are
     broadcast when bounded, so the partial rows are not shuffled for the check.
     """
-    candidates = late_candidates(partial, arrival, max_time, window_end, spans)
+    candidates = late_candidates(partial, arrival, max_time, window_end, spans, seen)
     joined = partial.join(bounded_broadcast(candidates, max_rows), arrival, "left")
     return joined.withColumn("late", is_late(window_end))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.functions.fights import fight_score, zero_if_null
-from arenaflow.operators.custom import accumulate, tree_reduce
+from arenaflow.operators.custom import PythonAccumulator, accumulate, tree_reduce
 from arenaflow.plans.common import arrival_windows, fights
 
 
@@ -52,3 +52,17 @@ def custom_mean_accumulator(spark: SparkSession, data_dir: str, seconds: int = 5
     return accumulate(
         w, ["window_start", "player1Id"], mean_zero(), mean_add, mean_merge, mean_finish, out="mean_skill"
     )
+
+
+def mean_skill_logic() -> PythonAccumulator:
+    """Player 1's mean skill as plain Python: a sum and a count, nulls as 0."""
+
+    def add(acc: tuple[float, int], row: dict) -> tuple[float, int]:
+        return acc[0] + (row["player1SkillRate"] or 0.0), acc[1] + 1
+
+    return PythonAccumulator(
+        create=lambda: (0.0, 0),
+        add=add,
+        merge=lambda a, b: (a[0] + b[0], a[1] + b[1]),
+        finish=lambda acc: {"n_fights": acc[1], "mean_skill": acc[0] / acc[1]},
+    )

@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from arenaflow.config import job_dir
-from arenaflow.functions.render import bare_number, keyed_line
-from arenaflow.plans.arrival import odd_opponent_windows, top_band_windows, union_twice_windows
-from arenaflow.plans.common import read_fight_json_windows
+from arenaflow.functions.fights import zero_if_null
+from arenaflow.plans import watermarks
+from arenaflow.plans.custom_jobs import mean_skill_logic
 from arenaflow.plans.ingest_jobs import INGESTED_COLUMNS, read_ingested
-from arenaflow.schemas import CHARACTER_SCHEMA, FIGHT_FIELDS, FIGHT_LINE_SCHEMA, LANDED_FIGHT_SCHEMA
-from arenaflow.sinks.files import read_windowed_lines
+from arenaflow.schemas import CHARACTER_SCHEMA, FIGHT_LINE_SCHEMA, LANDED_FIGHT_SCHEMA, TABLE_SCHEMAS, WORD_EVENT_SCHEMA
+from arenaflow.sinks.files import read_windowed_lines, replace_windowed_lines
 from arenaflow.sources.tables import read_table
-from arenaflow.streaming import jobs
+from arenaflow.streaming import fight_jobs, jobs
+from arenaflow.streaming.accumulators import current_figures, start_accumulator
+from arenaflow.streaming.arrival_windows import WindowJob, start_window_jobs, window_lines
+from arenaflow.streaming.event_time import closed_windows, open_windows, start_event_time_job
 from arenaflow.streaming.sources import watch_table
 
 
@@ -30,12 +33,21 @@ def stream_ingest_fight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ingested(spark, f"{run}/out").select(*INGESTED_COLUMNS)
 
 
+def _lines(rows: DataFrame, job: WindowJob) -> DataFrame:
+    """Drain a stream through one job and read its windows back."""
+    spark = rows.sparkSession
+    run = job_dir(spark, f"{job.name}_stream")
+    start_window_jobs(rows, [job], run).awaitTermination()
+    return window_lines(spark, run, job.name)
+
+
+def _fights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return watch_table(spark, data_dir, "fights", LANDED_FIGHT_SCHEMA)
+
+
 def raw_fight_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the landed lines with the streaming job and read the windows back."""
-    run = job_dir(spark, "raw_fight_archive_stream")
-    lines = watch_table(spark, data_dir, "fight_lines", FIGHT_LINE_SCHEMA)
-    jobs.start_raw_archive(lines, f"{run}/out", f"{run}/checkpoint").awaitTermination()
-    return read_windowed_lines(spark, f"{run}/out")
+    return _lines(watch_table(spark, data_dir, "fight_lines", FIGHT_LINE_SCHEMA), fight_jobs.raw_archive())
 
 
 def windowed_stream_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,109 +58,112 @@ def windowed_stream_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     run = job_dir(spark, "windowed_stream_cogroup")
     first = read_table(spark, data_dir, "fights").agg(F.min("arrived_at")).first()[0]
     roster = read_table(spark, data_dir, "characters").withColumn("arrived_at", F.lit(first).cast("timestamp"))
-    roster.write.parquet(f"{run}/roster/characters.parquet")
+    roster.write.parquet(f"{run}/characters.parquet")
     landed = StructType([*CHARACTER_SCHEMA.fields, StructField("arrived_at", TimestampType())])
-    roster = watch_table(spark, f"{run}/roster", "characters", landed)
-    control = jobs.control_stream(spark, f"{run}/control", landed)
-    fights = watch_table(spark, data_dir, "fights", LANDED_FIGHT_SCHEMA)
-    result = jobs.character_cogroup_stream(fights, roster.unionByName(control))
-    out, checkpoint = f"{run}/out", f"{run}/checkpoint"
-    jobs.start_aggregate(result, out, checkpoint).awaitTermination()
-    jobs.close_open_windows(
-        lambda: jobs.start_aggregate(result, out, checkpoint), spark, f"{run}/control", landed, "arrived_at"
-    )
-    return spark.read.parquet(out).select("window_start", "characterId", "sides", "characters")
-
-
-def _json_window_stream(spark: SparkSession, data_dir: str, job: str, transform) -> DataFrame:
-    run = job_dir(spark, job)
-    rows = transform(watch_table(spark, data_dir, "fights", LANDED_FIGHT_SCHEMA))
-    jobs.start_fight_json_windows(rows, f"{run}/out", f"{run}/checkpoint").awaitTermination()
-    return read_fight_json_windows(spark, f"{run}/out")
+    rows = fight_jobs.cogroup_rows(_fights(spark, data_dir), watch_table(spark, run, "characters", landed))
+    return fight_jobs.cogroup_result(_lines(rows, fight_jobs.character_cogroup()))
 
 
 def odd_opponent_fights_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odd-opponent fights streamed from the fights table, JSON per 10 s arrival window."""
-    return _json_window_stream(spark, data_dir, "odd_opponent_fights_stream", odd_opponent_windows)
+    return fight_jobs.fight_result(_lines(_fights(spark, data_dir), fight_jobs.odd_opponent_fights()))
 
 
 def union_fights_twice_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two branches of one stream, unioned, JSON per 5 s arrival window."""
-    return _json_window_stream(spark, data_dir, "union_fights_twice_stream", union_twice_windows)
+    return fight_jobs.fight_result(_lines(_fights(spark, data_dir), fight_jobs.union_fights_twice()))
 
 
 def top_skill_band_fights_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-band fights streamed from the fights table, JSON per 5 s arrival window."""
-    return _json_window_stream(spark, data_dir, "top_skill_band_fights_stream", top_band_windows)
-
-
-def _aggregate_stream(spark: SparkSession, data_dir: str, job: str, make, value, shards: int, identity):
-    """Run a windowed stream aggregate into per-window text, close the last windows, read back."""
-    run = job_dir(spark, job)
-    control_dir = f"{run}/control"
-    source = jobs.with_control(
-        watch_table(spark, data_dir, "fights", LANDED_FIGHT_SCHEMA), jobs.control_stream(spark, control_dir, LANDED_FIGHT_SCHEMA)
-    )
-    result = make(source)
-    out, ck = f"{run}/out", f"{run}/checkpoint"
-
-    def start():
-        return jobs.start_windowed_text(result, value, out, ck, shards, identity)
-
-    start().awaitTermination()
-    jobs.close_open_windows(start, spark, control_dir, LANDED_FIGHT_SCHEMA, "arrived_at")
-    return read_windowed_lines(spark, out)
+    return fight_jobs.fight_result(_lines(_fights(spark, data_dir), fight_jobs.top_skill_band_fights()))
 
 
 def window_score_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score totals per 10 s arrival window from the streamed fights table, one bare number per window."""
-    back = _aggregate_stream(
-        spark, data_dir, "window_score_totals_stream", jobs.arrival_score_totals_stream, bare_number("total"), 1, None
-    )
-    return back.select("window_start", F.col("value").cast("double").alias("total"))
+    lines = _lines(_fights(spark, data_dir), fight_jobs.window_score_totals())
+    return lines.select("window_start", F.col("value").cast("double").alias("total"))
 
 
 def player_mean_skill_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id | mean`` lines per 5 s arrival window from the streamed fights table."""
-    back = _aggregate_stream(
-        spark, data_dir, "player_mean_skill_stream", jobs.arrival_mean_skill_stream,
-        keyed_line("player1Id", "mean_skill"), 3, ["player1Id"],
-    )
-    parts = F.split(F.col("value"), r" \| ", 2)
-    return back.select(
-        "window_start",
-        parts.getItem(0).cast("int").alias("player1Id"),
-        parts.getItem(1).cast("double").alias("mean_skill"),
-    )
+    lines = _lines(_fights(spark, data_dir), fight_jobs.player_mean_skill())
+    return fight_jobs.keyed_result(lines, "mean_skill", "double")
 
 
 def opponent_lists_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``id | opponents`` lines per 10 s window (from 5 s arrival groups) from the streamed fights table."""
-    back = _aggregate_stream(
-        spark, data_dir, "opponent_lists_stream", jobs.arrival_opponent_lines_stream, "line", 3, ["line", "player1Id"]
-    )
-    parts = F.split(F.col("value"), r" \| ", 2)
-    return back.select(
-        "window_start",
-        parts.getItem(0).cast("int").alias("player1Id"),
-        parts.getItem(1).alias("opponents"),
-        F.col("value").alias("line"),
-    )
+    lines = _lines(_fights(spark, data_dir), fight_jobs.opponent_lists())
+    parts = fight_jobs.keyed_result(lines, "opponents", "string")
+    return parts.withColumn("line", F.concat_ws(" | ", "player1Id", "opponents"))
 
 
 def enrich_fights_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched fights per 5 s arrival window from the streamed fights table, JSON lines per window."""
-    run = job_dir(spark, "enrich_fights_stream")
-    control_dir = f"{run}/control"
-    source = jobs.with_control(
-        watch_table(spark, data_dir, "fights", LANDED_FIGHT_SCHEMA), jobs.control_stream(spark, control_dir, LANDED_FIGHT_SCHEMA)
-    )
-    enriched = jobs.enrich_stream(source, read_table(spark, data_dir, "characters"))
-    out, ck = f"{run}/out", f"{run}/checkpoint"
-
-    def start():
-        return jobs.start_fight_json_windows(enriched, out, ck, identity=FIGHT_FIELDS)
-
-    start().awaitTermination()
-    jobs.close_open_windows(start, spark, control_dir, LANDED_FIGHT_SCHEMA, "arrived_at")
-    return read_fight_json_windows(spark, out)
+    job = fight_jobs.enrich_fights(read_table(spark, data_dir, "characters"))
+    return fight_jobs.fight_result(_lines(_fights(spark, data_dir), job))
+
+
+def live_fight_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the seven windowed fight jobs live from the landed text lines; every line they wrote."""
+    run = job_dir(spark, "live_fight_outputs")
+    lines = watch_table(spark, data_dir, "fight_lines", FIGHT_LINE_SCHEMA)
+    fight_jobs.start_live_outputs(lines, read_table(spark, data_dir, "characters"), run).awaitTermination()
+    return fight_jobs.live_result(spark, run)
+
+
+def _event_time(spark: SparkSession, data_dir: str, table: str, job: watermarks.EventTimeJob) -> DataFrame:
+    """Drain a table through an event-time job; all its windows, as input has ended."""
+    run = job_dir(spark, f"{job.name}_stream")
+    start_event_time_job(watch_table(spark, data_dir, table, TABLE_SCHEMAS[table]), job, run).awaitTermination()
+    like = spark.createDataFrame([], TABLE_SCHEMAS[table])
+    return closed_windows(like, job, run).unionByName(open_windows(like, job, run))
+
+
+def watermarked_score_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed score totals per 10 s end-time window; fights whose window had closed are dropped."""
+    return _event_time(spark, data_dir, "fights", watermarks.score_totals_job())
+
+
+def watermarked_player_mean_skill_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed mean player-1 skill per 5 s end-time window and player 1, late fights dropped."""
+    return _event_time(spark, data_dir, "fights", watermarks.mean_skill_job())
+
+
+def watermarked_opponent_lists_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed opponent lists per 5 s end-time window and player 1, late fights dropped."""
+    return _event_time(spark, data_dir, "fights", watermarks.opponent_lists_job())
+
+
+def dedupe_fights_by_end_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed first row per 5 s end-time window and fight id, late fights dropped."""
+    return _event_time(spark, data_dir, "fights", watermarks.dedupe_job())
+
+
+def word_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed count of each exact word per 30 s event-time window, late words dropped."""
+    counts = _event_time(spark, data_dir, "word_events", watermarks.word_counts_job())
+    return counts.select("window_start", "value", "n")
+
+
+def word_windows_stream(spark: SparkSession, data_dir: str, seconds: int = watermarks.WORD_SECONDS) -> DataFrame:
+    """Streamed words per 30 s event-time window; each window's words are one file in its own folder."""
+    run, job = job_dir(spark, "word_windows_stream"), watermarks.word_rows_job(seconds)
+
+    def emit(rows: DataFrame) -> None:
+        replace_windowed_lines(rows, f"{run}/files", "value", 1)
+
+    words = watch_table(spark, data_dir, "word_events", WORD_EVENT_SCHEMA)
+    start_event_time_job(words, job, run, emit=emit).awaitTermination()
+    emit(open_windows(spark.createDataFrame([], WORD_EVENT_SCHEMA), job, run))
+    end = F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")
+    return read_windowed_lines(spark, f"{run}/files").select("window_start", end.alias("window_end"), "value")
+
+
+def live_player_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player 1's fights and mean skill over all time, kept current by a Python accumulator."""
+    run = job_dir(spark, "live_player_skill")
+    fights = _fights(spark, data_dir).select(zero_if_null("player1Id").cast("int").alias("player1Id"), "player1SkillRate")
+    kind = "n_fights bigint, mean_skill double"
+    start_accumulator(fights, ["player1Id"], mean_skill_logic(), kind, run).awaitTermination()
+    return current_figures(spark, ["player1Id"], run)

@@ -3,9 +3,9 @@
 Each job gives the final output of a stream that takes rows in deliveries (equal
 arrival instants, in arrival order), sets its watermark before each delivery to
 the largest event time seen in earlier deliveries, drops rows whose window had
-closed, and emits every window at the end of input. ``arenaflow.streaming`` runs
-the same transforms as live Structured Streaming queries; these batch forms are
-the replayable reference for them and the source of the late-row reports.
+closed, and emits every window at the end of input. ``arenaflow.streaming.event_time``
+runs the same jobs on streams; the batch forms here are for replays and for the
+late-row reports.
 
 Aggregating jobs first combine rows per (delivery, window, key) so a hot delivery
 or key shrinks map-side; lateness depends only on the delivery and the window, so
@@ -14,13 +14,16 @@ the filter on the combined rows is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.config import job_dir
 from arenaflow.functions.fights import fight_score, millis_to_timestamp, zero_if_null
 from arenaflow.operators.aggregates import expand_counts, opponent_text
-from arenaflow.operators.lateness import late_rows, split_late
+from arenaflow.operators.lateness import Seen, late_rows, split_late
 from arenaflow.operators.windows import flatten_window, with_window
 from arenaflow.plans.common import WINDOWED_FIGHT_COLUMNS, fights
 from arenaflow.schemas import FIGHT_FIELDS
@@ -37,61 +40,108 @@ def _timed_fights(df: DataFrame, seconds: int) -> DataFrame:
     return with_window(timed, "event_time", seconds)
 
 
-def _kept(partial: DataFrame) -> DataFrame:
-    return split_late(partial, window_end="window.end").filter(~F.col("late"))
+def _word_windows(words: DataFrame, seconds: int) -> DataFrame:
+    return with_window(words, "event_time", seconds)
+
+
+@dataclass(frozen=True)
+class EventTimeJob:
+    """A windowed aggregate over event time that can be fed piece by piece.
+
+    ``windows`` gives rows their window. They are grouped by window and ``keys``; each of
+    ``values`` is a first aggregate of rows and the function that merges its results.
+    ``finish`` turns merged rows into the job's output.
+    """
+
+    name: str
+    windows: Callable[[DataFrame], DataFrame]
+    keys: dict[str, Column]
+    values: dict[str, tuple[Column, Callable[[str], Column]]]
+    finish: Callable[[DataFrame], DataFrame]
+
+    def partial(self, rows: DataFrame) -> DataFrame:
+        """One row per delivery, window and key, with the latest event time."""
+        keys = [c.alias(name) for name, c in self.keys.items()]
+        values = [first.alias(name) for name, (first, _) in self.values.items()]
+        return self.windows(rows).groupBy("arrived_at", "window", *keys).agg(*values, F.max("event_time").alias("max_time"))
+
+    def merged(self, partial: DataFrame) -> DataFrame:
+        """One row per window and key."""
+        return partial.groupBy("window", *self.keys).agg(*[merge(name).alias(name) for name, (_, merge) in self.values.items()])
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """The job's whole output for a table that holds all deliveries."""
+        return self.finish(self.merged(kept_rows(self.partial(rows))))
+
+
+def kept_rows(partial: DataFrame, seen: Seen | None = None) -> DataFrame:
+    return split_late(partial, window_end="window.end", seen=seen).filter(~F.col("late"))
 
 
 # ---------------------------------------------------------------- fights
 
-def watermarked_score_total_rows(df: DataFrame, seconds: int = SCORE_SECONDS) -> DataFrame:
-    partial = _timed_fights(df, seconds).groupBy("arrived_at", "window").agg(
-        F.sum(fight_score()).alias("s"), F.max("event_time").alias("max_time")
+
+def _player() -> Column:
+    return zero_if_null("player1Id").cast("int")
+
+
+def score_totals_job(seconds: int = SCORE_SECONDS) -> EventTimeJob:
+    """Score totals per end-time window."""
+    return EventTimeJob(
+        "watermarked_score_totals", lambda df: _timed_fights(df, seconds), {}, {"total": (F.sum(fight_score()), F.sum)}, flatten_window
+    )
+
+
+def mean_skill_job(seconds: int = PLAYER_SECONDS) -> EventTimeJob:
+    """Mean player-1 skill per end-time window and player 1."""
+
+    def finish(sums: DataFrame) -> DataFrame:
+        return flatten_window(sums.select("window", "player1Id", (F.col("s") / F.col("n")).alias("mean_skill")))
+
+    values = {"s": (F.sum(zero_if_null("player1SkillRate")), F.sum), "n": (F.count(F.lit(1)), F.sum)}
+    return EventTimeJob("watermarked_player_mean_skill", lambda df: _timed_fights(df, seconds), {"player1Id": _player()}, values, finish)
+
+
+def opponent_lists_job(seconds: int = PLAYER_SECONDS) -> EventTimeJob:
+    """Sorted opponents per end-time window and player 1, counted per opponent until the end."""
+    keys = {"player1Id": _player(), "opponent": zero_if_null("player2Id").cast("int")}
+    return EventTimeJob(
+        "watermarked_opponent_lists", lambda df: _timed_fights(df, seconds), keys, {"n": (F.count(F.lit(1)), F.sum)},
+        lambda pairs: flatten_window(opponent_text(pairs, ["window"])),
+    )
+
+
+def dedupe_job(seconds: int = PLAYER_SECONDS) -> EventTimeJob:
+    """First kept row per end-time window and fight id, in delivery order."""
+
+    def finish(firsts: DataFrame) -> DataFrame:
+        rows = firsts.select("window", *[F.col(f"first.row.{f}").alias(f) for f in FIGHT_FIELDS])
+        return flatten_window(rows).select(*WINDOWED_FIGHT_COLUMNS)
+
+    first = F.min(F.struct("arrived_at", F.struct(*FIGHT_FIELDS).alias("row")))
+    return EventTimeJob(
+        "stream_dedupe_fights_by_end_time", lambda df: _timed_fights(df, seconds), {"fightUUID": F.col("fightUUID")}, {"first": (first, F.min)}, finish
     )
-    totals = _kept(partial).groupBy("window").agg(F.sum("s").alias("total"))
-    return flatten_window(totals)
 
 
 def watermarked_score_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score totals per 10 s end-time window, dropping fights that came after their window closed."""
-    return watermarked_score_total_rows(fights(spark, data_dir))
+    return score_totals_job().result(fights(spark, data_dir))
 
 
-def watermarked_player_mean_skill(spark: SparkSession, data_dir: str, seconds: int = PLAYER_SECONDS) -> DataFrame:
+def watermarked_player_mean_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean player-1 skill per 5 s end-time window and player 1, late fights dropped."""
-    partial = _timed_fights(fights(spark, data_dir), seconds).groupBy(
-        "arrived_at", "window", zero_if_null("player1Id").cast("int").alias("player1Id")
-    ).agg(
-        F.sum(zero_if_null("player1SkillRate")).alias("s"),
-        F.count(F.lit(1)).alias("n"),
-        F.max("event_time").alias("max_time"),
-    )
-    means = _kept(partial).groupBy("window", "player1Id").agg((F.sum("s") / F.sum("n")).alias("mean_skill"))
-    return flatten_window(means)
+    return mean_skill_job().result(fights(spark, data_dir))
 
 
-def watermarked_opponent_lists(spark: SparkSession, data_dir: str, seconds: int = PLAYER_SECONDS) -> DataFrame:
+def watermarked_opponent_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted opponents per 5 s end-time window and player 1, late fights dropped."""
-    partial = _timed_fights(fights(spark, data_dir), seconds).groupBy(
-        "arrived_at",
-        "window",
-        zero_if_null("player1Id").cast("int").alias("player1Id"),
-        zero_if_null("player2Id").cast("int").alias("opponent"),
-    ).agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("max_time"))
-    pairs = _kept(partial).groupBy("window", "player1Id", "opponent").agg(F.sum("n").alias("n"))
-    return flatten_window(opponent_text(pairs, ["window"]))
+    return opponent_lists_job().result(fights(spark, data_dir))
 
 
-def stream_dedupe_fights_by_end_time(spark: SparkSession, data_dir: str, seconds: int = PLAYER_SECONDS) -> DataFrame:
+def stream_dedupe_fights_by_end_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """First kept row per 5 s end-time window and fight id, in delivery order."""
-    row = F.struct(*[F.col(f) for f in FIGHT_FIELDS])
-    partial = _timed_fights(fights(spark, data_dir), seconds).groupBy("arrived_at", "window", "fightUUID").agg(
-        F.min(row).alias("row"), F.max("event_time").alias("max_time")
-    )
-    first = _kept(partial).groupBy("window", "fightUUID").agg(
-        F.min(F.struct(F.col("arrived_at"), F.col("row"))).alias("_first")
-    )
-    out = first.select("window", *[F.col(f"_first.row.{f}").alias(f) for f in FIGHT_FIELDS])
-    return flatten_window(out).select(*WINDOWED_FIGHT_COLUMNS)
+    return dedupe_job().result(fights(spark, data_dir))
 
 
 def late_fight_rows(spark: SparkSession, data_dir: str, seconds: int = SCORE_SECONDS) -> DataFrame:
@@ -105,34 +155,31 @@ def late_fight_rows(spark: SparkSession, data_dir: str, seconds: int = SCORE_SEC
 
 # ---------------------------------------------------------------- words
 
-def _word_windows(words: DataFrame, seconds: int) -> DataFrame:
-    return with_window(words, "event_time", seconds)
+def word_counts_job(seconds: int = WORD_SECONDS) -> EventTimeJob:
+    """Count of each exact word per event-time window."""
+    return EventTimeJob(
+        "word_window_counts", lambda df: _word_windows(df, seconds), {"value": F.col("value")}, {"n": (F.count(F.lit(1)), F.sum)}, flatten_window
+    )
 
 
-def _kept_word_counts(words: DataFrame, seconds: int) -> DataFrame:
-    partial = _word_windows(words, seconds).groupBy("arrived_at", "window", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.max("event_time").alias("max_time")
-    )
-    return _kept(partial)
+def word_rows_job(seconds: int = WORD_SECONDS) -> EventTimeJob:
+    """Every word with its window, repeats included; only counts are kept until the window closes."""
 
+    def finish(counts: DataFrame) -> DataFrame:
+        return flatten_window(expand_counts(counts), keep_end=True).select("window_start", "window_end", "value")
 
-def word_window_counts(spark: SparkSession, data_dir: str, seconds: int = WORD_SECONDS) -> DataFrame:
-    """Count of each exact word per 30 s event-time window, late words dropped."""
-    kept = _kept_word_counts(read_table(spark, data_dir, "word_events"), seconds)
-    counts = kept.groupBy("window", "value").agg(F.sum("n").alias("n"))
-    return flatten_window(counts).select("window_start", "value", "n")
+    return replace(word_counts_job(seconds), name="word_windows", finish=finish)
 
 
-def kept_word_rows(words: DataFrame, seconds: int = WORD_SECONDS) -> DataFrame:
-    """Every word the stream keeps, repeats included, with its window."""
-    kept = _kept_word_counts(words, seconds).select("window", "value", "n")
-    return flatten_window(expand_counts(kept), keep_end=True).select("window_start", "window_end", "value")
+def word_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of each exact word per 30 s event-time window, late words dropped."""
+    return word_counts_job().result(read_table(spark, data_dir, "word_events"))
 
 
 def word_windows(spark: SparkSession, data_dir: str, seconds: int = WORD_SECONDS) -> DataFrame:
     """Kept words per 30 s event-time window, each window written as one file."""
     out = job_dir(spark, "word_windows")
-    rows = kept_word_rows(read_table(spark, data_dir, "word_events"), seconds)
+    rows = word_rows_job(seconds).result(read_table(spark, data_dir, "word_events"))
     write_windowed_lines(rows, out, "value", 1)
     back = read_windowed_lines(spark, out)
     return back.select(

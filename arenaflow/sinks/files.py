@@ -86,21 +86,15 @@ def windowed_lines(
 
     ``per_window`` (from ``shard_counts``) lowers the shard count of small windows;
     it has one row per window and is broadcast when its size is bounded.
-
-    Shared by the batch writer and the streaming sink. A stream is shuffled the same
-    way in every micro-batch, so each micro-batch writes at most ``shards`` files per
-    window; a window whose rows span micro-batches gets files from each of them.
     """
     v = F.col(value) if isinstance(value, str) else value
     ident = list(identity) if identity is not None else [v]
-    # Partition by the text of the epoch milliseconds: the streaming text sink only
-    # accepts string columns, and the folder names are the same either way.
     out = df.select(
         window_millis(start).cast("string").alias(WINDOW_DIR),
         v.alias("value"),
         F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in ident]).alias("_hash"),
     )
-    if per_window is not None and not df.isStreaming:
+    if per_window is not None:
         out = out.join(bounded_broadcast(per_window), WINDOW_DIR, "left")
         n = F.coalesce(F.col("_shards"), F.lit(shards))
     else:
@@ -126,6 +120,20 @@ def write_windowed_lines(
     laid.write.mode("errorifexists").partitionBy(WINDOW_DIR).text(path)
 
 
+def replace_windowed_lines(
+    df: DataFrame,
+    path: str,
+    value: str | Column,
+    shards: int,
+    identity: Sequence[str | Column] | None = None,
+    per_window: DataFrame | None = None,
+) -> None:
+    """Write the folders of the windows in ``df`` anew, whole; those of other windows stay as they are."""
+    laid = windowed_lines(df, value, shards, identity, per_window=per_window)
+    writer = laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(WINDOW_DIR).text(path)
+
+
 def write_partitioned_lines(df: DataFrame, path: str, partition: str, value: str | Column) -> None:
     """Write lines to one folder per value of ``partition`` (``<path>/<partition>=<v>/``)."""
     v = F.col(value) if isinstance(value, str) else value

@@ -30,6 +30,9 @@ from arenaflow.schemas import FIGHT_FIELDS, ID_FIELDS, NAME_FIELDS, RATE_FIELDS
 # White space trimmed around a line before parsing: space, tab, CR, LF, FF, VT.
 LINE_WHITESPACE = " \t\r\n\f\u000b"
 
+# A JSON number: its sign, whole part, fraction and exponent.
+JSON_NUMBER = r"^(-?)(0|[1-9][0-9]*)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
+
 # Variant type names of JSON integers and of all JSON numbers.
 INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 FLOAT_TYPES = ["FLOAT", "DOUBLE"]
@@ -61,12 +64,38 @@ def _is_number(t: Column) -> Column:
     return t.isin(*INTEGRAL_TYPES, *FLOAT_TYPES) | t.startswith("DECIMAL")
 
 
-def parse_fight_lines(lines: DataFrame, value: str = "value", missing_as_zero: bool = True) -> DataFrame:
+def _number_text(v: Column, name: str) -> Column:
+    """A field's number as text, be it quoted or not; null for anything else."""
+    text, kind = _field(v, name, "string"), _json_type(v, name)
+    return F.when(_is_number(kind) | ((kind == "STRING") & text.rlike(JSON_NUMBER)), text)
+
+
+def _whole_number(text: Column) -> Column:
+    """The value of a JSON number as a bigint if it is whole, whatever way it is written; else null.
+
+    Works on the digits, so no rounding makes a number whole.
+    """
+    sign, whole, fraction, power = (F.regexp_extract(text, JSON_NUMBER, i) for i in range(1, 5))
+    digits = F.concat(whole, fraction)
+    # An exponent of more than four digits leaves only zero within 64 bits.
+    far = F.when(power.startswith("-"), -9999).otherwise(9999)
+    shift = F.when(F.length(power) > 5, far).otherwise(F.coalesce(power.try_cast("int"), F.lit(0)))
+    point = F.least(F.greatest(F.length(whole) + shift, F.lit(0)), F.lit(400))
+    value = F.concat(sign, F.lit("0"), F.substring(F.rpad(digits, F.greatest(point, F.length(digits)), "0"), F.lit(1), point))
+    rest = F.substring(digits, point + 1, F.length(digits))
+    return F.when(F.ltrim(rest, F.lit("0")) == "", value.try_cast("bigint"))
+
+
+def parse_fight_lines(
+    lines: DataFrame, value: str = "value", missing_as_zero: bool = True, any_spelling: bool = False
+) -> DataFrame:
     """Parse raw lines; keep the line's other columns, add the fight fields and ``reason``.
 
     ``reason`` is null for a good line and a short cause otherwise. Blank lines are
     dropped. Works on batch and streaming frames (projections and a filter only).
-    Without ``missing_as_zero`` a missing id or rate stays null.
+    Without ``missing_as_zero`` a missing id or rate stays null. With ``any_spelling`` a
+    number counts by its value: it may be quoted, and an integer may have a zero fraction
+    or an exponent.
 
     Each line is parsed once into a variant and each known field's JSON type is
     computed once, in its own projection; the checks and the typed values then read
@@ -98,12 +127,19 @@ def parse_fight_lines(lines: DataFrame, value: str = "value", missing_as_zero: b
         "_single",
         F.schema_of_variant(v).alias("_t_root"),
         *[_json_type(v, f).alias(f"_t_{f}") for f in FIGHT_FIELDS],
-        *[_field(v, f, "bigint").alias(f"_n_{f}") for f in ID_FIELDS],
+        *[
+            (_whole_number(_number_text(v, f)) if any_spelling else _field(v, f, "bigint")).alias(f"_n_{f}")
+            for f in [*ID_FIELDS, "endTimestamp"]
+        ],
+        *[(_number_text(v, f) if any_spelling else _field(v, f, "string")).alias(f"_r_{f}") for f in RATE_FIELDS],
     )
 
     def t(f: str) -> Column:
         return F.col(f"_t_{f}")
 
+    def whole(f: str) -> Column:
+        return F.col(f"_n_{f}").isNotNull() if any_spelling else _is_integral(t(f))
+
     checks: list[tuple[Column, str]] = [
         (v.isNull(), "not valid JSON"),
         (~F.col("_t_root").startswith("OBJECT"), "not a JSON object"),
@@ -111,13 +147,14 @@ def parse_fight_lines(lines: DataFrame, value: str = "value", missing_as_zero: b
         (_absent_or_null(t("fightUUID")), "fightUUID missing or null"),
         (t("fightUUID") != "STRING", "fightUUID is not a string"),
         (_absent_or_null(t("endTimestamp")), "endTimestamp missing or null"),
-        (~_is_integral(t("endTimestamp")), "endTimestamp is not an integer"),
+        (~whole("endTimestamp"), "endTimestamp is not an integer"),
     ]
     for f in ID_FIELDS:
-        ok = _absent_or_null(t(f)) | (_is_integral(t(f)) & F.col(f"_n_{f}").between(INT32_MIN, INT32_MAX))
+        ok = _absent_or_null(t(f)) | (whole(f) & F.col(f"_n_{f}").between(INT32_MIN, INT32_MAX))
         checks.append((~ok, f"{f} is not a 32-bit integer"))
     for f in RATE_FIELDS:
-        checks.append((~(_absent_or_null(t(f)) | _is_number(t(f))), f"{f} is not a number"))
+        number = F.col(f"_r_{f}").isNotNull() if any_spelling else _is_number(t(f))
+        checks.append((~(_absent_or_null(t(f)) | number), f"{f} is not a number"))
     for f in NAME_FIELDS:
         checks.append((~(_absent_or_null(t(f)) | (t(f) == "STRING")), f"{f} is not a string"))
     # The first failing check names the reason; a good line has none.
@@ -125,13 +162,13 @@ def parse_fight_lines(lines: DataFrame, value: str = "value", missing_as_zero: b
 
     typed = {
         "fightUUID": _field(v, "fightUUID", "string"),
-        "endTimestamp": _field(v, "endTimestamp", "bigint"),
+        "endTimestamp": F.col("_n_endTimestamp"),
     }
     missing = F.lit(0 if missing_as_zero else None)
     for f in ID_FIELDS:
-        typed[f] = F.coalesce(_field(v, f, "int"), missing.cast("int"))
+        typed[f] = F.coalesce(F.col(f"_n_{f}").try_cast("int"), missing.cast("int"))
     for f in RATE_FIELDS:
-        typed[f] = F.coalesce(_field(v, f, "string").cast("double"), missing.cast("double"))
+        typed[f] = F.coalesce(F.col(f"_r_{f}").try_cast("double"), missing.cast("double"))
     for f in NAME_FIELDS:
         typed[f] = _field(v, f, "string")
 

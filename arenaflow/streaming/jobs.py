@@ -1,75 +1,16 @@
-"""Checkpointed Structured Streaming jobs over landing folders.
+"""Continuous ingest of landed fight lines.
 
-Every job writes through Spark's file sink, whose metadata log plus the query's
-checkpoint make output exactly-once: a job stopped at any point and restarted
-from the same checkpoint neither loses nor repeats rows. Event-time jobs set a
-watermark on the record's own time (allowed delay 0 by default) and emit each
-window once, in append mode.
-
-A stream that stops receiving data keeps its last windows open, because Spark
-derives the watermark from the data. ``close_open_windows`` ends input
-explicitly: it lands one end-of-input row, far in the future, in a control
-folder the job watches beside its data, and runs the query to completion. That
-row's own window never closes, so it never reaches the output.
+The file sink's log and the query's checkpoint write each line once: a job stopped at any
+point and started again from its checkpoint neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from arenaflow.functions.fights import fight_score, millis_to_timestamp, zero_if_null
-from arenaflow.functions.render import fight_json, keyed_line
-from arenaflow.operators.aggregates import expand_counts
-from arenaflow.operators.dedupe import one_row_per_key
-from arenaflow.operators.joins import enrich_names, name_lookup
-from arenaflow.operators.sides import fight_sides
-from arenaflow.operators.windows import flatten_window, rewindow, window_of
-from arenaflow.plans.arrival import raw_archive_lines
-from arenaflow.plans.common import LANDED_IDENTITY, WINDOWED_FIGHT_COLUMNS
-from arenaflow.sinks.files import WINDOW_DIR, windowed_lines
 from arenaflow.sources.ingest import fail_on_bad_lines, ingest_status, parse_fight_lines
 
-# Event time of the end-of-input row: far beyond any real record.
-END_OF_INPUT = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
-
-
-# Spark's switch between one global watermark and per-operator propagation.
-SINGLE_WATERMARK_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
-
-
-@contextmanager
-def single_watermark(spark: SparkSession) -> Iterator[None]:
-    """Start queries with one global watermark for late rows and for eviction.
-
-    With per-operator propagation (Spark's default) a micro-batch judges late rows
-    against the previous batch's watermark, one batch behind. A query with a single
-    stateful operator started under this setting drops a row exactly when its
-    window ended at or before the largest event time of all earlier micro-batches.
-    The setting is captured when the query starts (and kept in its checkpoint).
-    """
-    before = spark.conf.get(SINGLE_WATERMARK_CONF, None)
-    spark.conf.set(SINGLE_WATERMARK_CONF, "false")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(SINGLE_WATERMARK_CONF)
-        else:
-            spark.conf.set(SINGLE_WATERMARK_CONF, before)
-
-
-def _start(writer, trigger: dict | None, out: str) -> StreamingQuery:
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start(out)
-
 
 def start_ingest(
     lines: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, strict: bool = False
@@ -89,236 +30,4 @@ def start_ingest(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _start(writer, trigger, out)
-
-
-def start_windowed_text(
-    rows: DataFrame,
-    value,
-    out: str,
-    checkpoint: str,
-    shards: int,
-    identity=None,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Write each window's lines to ``<out>/window_start_ms=<ms>/`` (``rows`` has ``window_start``).
-
-    ``rows`` may be a windowed aggregate; it is started under a single global
-    watermark like ``start_aggregate``.
-    """
-    laid = windowed_lines(rows, value, shards, identity)
-    writer = (
-        laid.writeStream.format("text")
-        .partitionBy(WINDOW_DIR)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    with single_watermark(rows.sparkSession):
-        return _start(writer, trigger, out)
-
-
-def start_raw_archive(
-    lines: DataFrame, out: str, checkpoint: str, seconds: int = 10, shards: int = 3, trigger: dict | None = None
-) -> StreamingQuery:
-    """Archive landed lines unparsed per arrival window, at most ``shards`` files per window and batch."""
-    rows = raw_archive_lines(lines, seconds)
-    return start_windowed_text(rows, "value", out, checkpoint, shards, ["source_file", "line_no"], trigger)
-
-
-# ---------------------------------------------------------------- event-time aggregates
-
-def timed_fights(fights: DataFrame) -> DataFrame:
-    """Fights with an ``event_time`` (from ``endTimestamp``); untimed rows are dropped."""
-    return fights.filter(F.col("endTimestamp").isNotNull()).withColumn("event_time", millis_to_timestamp())
-
-
-def score_totals_stream(timed: DataFrame, seconds: int = 10, delay: str = "0 seconds") -> DataFrame:
-    """Per event-time window, the sum of fight scores; emitted once the watermark passes."""
-    agg = (
-        timed.withWatermark("event_time", delay)
-        .groupBy(window_of("event_time", seconds).alias("window"))
-        .agg(F.sum(fight_score()).alias("total"))
-    )
-    return flatten_window(agg)
-
-
-def player_mean_skill_stream(timed: DataFrame, seconds: int = 5, delay: str = "0 seconds") -> DataFrame:
-    """Per event-time window and player 1, the mean skill rate of player 1."""
-    agg = (
-        timed.withWatermark("event_time", delay)
-        .groupBy(window_of("event_time", seconds).alias("window"), zero_if_null("player1Id").cast("int").alias("player1Id"))
-        .agg(F.avg(zero_if_null("player1SkillRate")).alias("mean_skill"))
-    )
-    return flatten_window(agg)
-
-
-def word_counts_stream(words: DataFrame, seconds: int = 30, delay: str = "0 seconds") -> DataFrame:
-    """Per event-time window and exact word, the number of kept words."""
-    agg = (
-        words.withWatermark("event_time", delay)
-        .groupBy(window_of("event_time", seconds).alias("window"), "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return flatten_window(agg, keep_end=True)
-
-
-def word_rows_stream(words: DataFrame, seconds: int = 30, delay: str = "0 seconds") -> DataFrame:
-    """Every kept word (repeats included), emitted when its window closes."""
-    return expand_counts(word_counts_stream(words, seconds, delay)).select("window_start", "window_end", "value")
-
-
-def start_aggregate(
-    result: DataFrame, out: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None
-) -> StreamingQuery:
-    """Write an append-mode windowed result; each window is written once, never revised.
-
-    Started with a single global watermark, so a row is late exactly when its
-    window closed before its micro-batch (see ``single_watermark``).
-    """
-    writer = result.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
-    with single_watermark(result.sparkSession):
-        return _start(writer, trigger, out)
-
-
-# ---------------------------------------------------------------- end of input
-
-def with_control(data: DataFrame, control: DataFrame) -> DataFrame:
-    """Union a data stream with its control stream (same columns) before the watermark."""
-    return data.unionByName(control)
-
-
-def control_stream(spark: SparkSession, control_dir: str, schema: T.StructType) -> DataFrame:
-    """The job's control folder as a stream with the data's schema.
-
-    End-of-input rows are landed in ``<control_dir>/end-<id>/`` folders, so the
-    stream watches that pattern; an empty control folder yields no rows.
-    """
-    return spark.readStream.option("maxFileAge", "36500d").schema(schema).parquet(f"{control_dir.rstrip('/')}/end-*")
-
-
-def land_end_of_input(spark: SparkSession, control_dir: str, schema: T.StructType, time_field: str) -> None:
-    """Land one end-of-input row whose time is ``END_OF_INPUT`` (other fields null)."""
-    row = {f.name: None for f in schema.fields}
-    if isinstance(schema[time_field].dataType, T.LongType):
-        row[time_field] = int(END_OF_INPUT.timestamp() * 1000)
-    else:
-        row[time_field] = END_OF_INPUT
-    df = spark.createDataFrame([row], schema)
-    df.coalesce(1).write.mode("errorifexists").parquet(f"{control_dir.rstrip('/')}/end-{uuid.uuid4().hex}")
-
-
-def close_open_windows(
-    query_factory: Callable[[], StreamingQuery],
-    spark: SparkSession,
-    control_dir: str,
-    schema: T.StructType,
-    time_field: str,
-) -> None:
-    """End input: land the end-of-input row, then run the query until all input is processed.
-
-    ``query_factory`` starts the job's query from its checkpoint with an
-    ``availableNow`` trigger; the end-of-input row moves the watermark past every
-    real window, so append mode emits them all.
-    """
-    land_end_of_input(spark, control_dir, schema, time_field)
-    query_factory().awaitTermination()
-
-
-# ---------------------------------------------------------------- two watched streams
-
-ROSTER_ROW = T.StructType(
-    [T.StructField("id", T.IntegerType()), T.StructField("power", T.IntegerType()), T.StructField("name", T.StringType())]
-)
-SIDE_ROW = T.StructType([T.StructField("side", T.IntegerType()), T.StructField("fightUUID", T.StringType())])
-
-
-def character_cogroup_stream(fights: DataFrame, roster: DataFrame, seconds: int = 5, delay: str = "0 seconds") -> DataFrame:
-    """Co-group two watched streams per arrival window and character id.
-
-    ``fights`` carries the fight fields and ``arrived_at``; ``roster`` carries
-    ``id, power, name, arrived_at``. Both are windowed by when their file arrived,
-    so roster rows fall only in the window of the roster file's arrival and fights
-    in other windows meet an empty roster list. Each input keeps its own list
-    (sorted); a key present in either input gets a row once its window closes.
-    """
-    sides = fight_sides(fights, keep=["arrived_at", "fightUUID"]).select(
-        "arrived_at",
-        "characterId",
-        F.struct(F.col("side").cast("int").alias("side"), "fightUUID").alias("_side"),
-        F.lit(None).cast(ROSTER_ROW).alias("_roster"),
-    )
-    chars = roster.select(
-        "arrived_at",
-        F.col("id").alias("characterId"),
-        F.lit(None).cast(SIDE_ROW).alias("_side"),
-        F.struct("id", "power", "name").alias("_roster"),
-    )
-    agg = (
-        sides.unionByName(chars)
-        .withWatermark("arrived_at", delay)
-        .groupBy(window_of("arrived_at", seconds).alias("window"), "characterId")
-        .agg(
-            F.array_sort(F.collect_list("_side")).alias("sides"),
-            F.array_sort(F.collect_list("_roster")).alias("characters"),
-        )
-    )
-    return flatten_window(agg)
-
-
-# ---------------------------------------------------------------- arrival-window jobs on streams
-
-def start_fight_json_windows(
-    rows: DataFrame, out: str, checkpoint: str, shards: int = 3, identity=None, trigger: dict | None = None
-) -> StreamingQuery:
-    """Write each arrival window's fights as JSON lines (``rows`` has ``window_start`` and the fight fields)."""
-    ident = identity or [c for c in LANDED_IDENTITY if c in rows.columns]
-    return start_windowed_text(rows, fight_json(), out, checkpoint, shards, ident, trigger)
-
-
-def arrival_score_totals_stream(fights: DataFrame, seconds: int = 10) -> DataFrame:
-    """Score totals per arrival window. Files arrive in order, so nothing is late;
-    each window is emitted once a later file has arrived (or at end of input)."""
-    agg = (
-        fights.withWatermark("arrived_at", "0 seconds")
-        .groupBy(window_of("arrived_at", seconds).alias("window"))
-        .agg(F.sum(fight_score()).alias("total"))
-    )
-    return flatten_window(agg)
-
-
-def enrich_stream(fights: DataFrame, roster: DataFrame, seconds: int = 5) -> DataFrame:
-    """Name both sides of each fight, one row per arrival window and fight id.
-
-    The kept row of a (window, fight) group is the smallest by field order, the same
-    pick as the batch job, from a mergeable aggregate whose state is freed when the
-    watermark on arrival time passes the window. ``roster`` is a static frame joined
-    by broadcast after the aggregate.
-    """
-    windowed = fights.withWatermark("arrived_at", "0 seconds").withColumn("window", window_of("arrived_at", seconds))
-    deduped = one_row_per_key(windowed, ["window", "fightUUID"])
-    return flatten_window(enrich_names(deduped, name_lookup(roster))).select(*WINDOWED_FIGHT_COLUMNS)
-
-
-def arrival_mean_skill_stream(fights: DataFrame, seconds: int = 5) -> DataFrame:
-    """Mean player-1 skill per arrival window and player 1, emitted once per window."""
-    agg = (
-        fights.withWatermark("arrived_at", "0 seconds")
-        .groupBy(window_of("arrived_at", seconds).alias("window"), zero_if_null("player1Id").cast("int").alias("player1Id"))
-        .agg(F.avg(zero_if_null("player1SkillRate")).alias("mean_skill"))
-    )
-    return flatten_window(agg)
-
-
-def arrival_opponent_lines_stream(fights: DataFrame, seconds: int = 5, regroup_seconds: int = 10) -> DataFrame:
-    """``id | opponents`` per arrival window and player 1, moved into larger windows unmerged.
-
-    One stateful aggregate (a query under a single global watermark allows one):
-    the group's opponent ids are kept until the window closes, then sorted.
-    """
-    agg = (
-        fights.withWatermark("arrived_at", "0 seconds")
-        .groupBy(window_of("arrived_at", seconds).alias("window"), zero_if_null("player1Id").cast("int").alias("player1Id"))
-        .agg(F.array_join(F.sort_array(F.collect_list(zero_if_null("player2Id").cast("int"))).cast("array<string>"), ",").alias("opponents"))
-    )
-    moved = rewindow(flatten_window(agg), regroup_seconds)
-    return moved.withColumn("line", keyed_line("player1Id", "opponents"))
+    return writer.trigger(**(trigger or {"availableNow": True})).start(out)

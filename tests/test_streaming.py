@@ -6,18 +6,34 @@ Words and fight lines below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from arenaflow.operators.windows import flatten_window
-from arenaflow.schemas import FIGHT_FIELDS
+from arenaflow.operators.custom import PythonAccumulator, accumulate_python
+from arenaflow.plans import arrival
 from arenaflow.plans.ingest_jobs import read_ingested, read_quarantine
-from arenaflow.plans.watermarks import _kept_word_counts
-from arenaflow.schemas import WORD_EVENT_SCHEMA
-from arenaflow.sinks.files import read_windowed_lines
+from arenaflow.plans.watermarks import dedupe_job, mean_skill_job, opponent_lists_job, score_totals_job, word_rows_job
+from arenaflow.schemas import CHARACTER_SCHEMA, FIGHT_FIELDS, FIGHT_LINE_SCHEMA, LANDED_FIGHT_SCHEMA, WORD_EVENT_SCHEMA
+from arenaflow.sources.ingest import good_fights, parse_fight_lines
 from arenaflow.streaming import jobs
-from arenaflow.streaming.sources import watch_landed_lines
+from arenaflow.streaming.accumulators import current_figures, start_accumulator
+from arenaflow.streaming.arrival_windows import start_window_jobs, update_windows, window_lines
+from arenaflow.streaming.event_time import closed_windows, open_windows, start_event_time_job
+from arenaflow.streaming.fight_jobs import (
+    character_cogroup,
+    cogroup_result,
+    cogroup_rows,
+    fight_result,
+    live_jobs,
+    live_result,
+    raw_archive,
+    start_live_outputs,
+)
+from arenaflow.streaming.sources import watch_json_lines, watch_landed_lines
+from edge_rows import EDGE_CHARACTERS, edge_characters, edge_fights
 from landing import land_parquet, land_text
 
 UTC = dt.timezone.utc
@@ -39,29 +55,35 @@ DELIVERIES = [
 ]
 
 
-def _land_words(folder):
-    for arrival, words in DELIVERIES:
+def _land_words(folder, deliveries):
+    for arrival, words in deliveries:
         rows = [{"value": w, "event_time": at(t), "arrived_at": at(arrival)} for w, t in words]
         land_parquet(folder, rows, WORDS_ARROW, at(arrival))
 
 
-def test_word_counts_stream_equals_delivery_watermark_batch(spark, scratch):
-    land, ctl = f"{scratch}/land", f"{scratch}/control"
-    _land_words(land)
-    data = spark.readStream.schema(WORD_EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(land)
-    control = jobs.control_stream(spark, ctl, WORD_EVENT_SCHEMA)
-    result = jobs.word_counts_stream(jobs.with_control(data, control))
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
-    jobs.start_aggregate(result, out, ck).awaitTermination()
-    jobs.close_open_windows(lambda: jobs.start_aggregate(result, out, ck), spark, ctl, WORD_EVENT_SCHEMA, "event_time")
+@pytest.mark.parametrize("files", [1, 3, 100])
+def test_word_windows_equal_their_batch_form_after_restarts(spark, scratch, files):
+    land, out = f"{scratch}/land", f"{scratch}/out"
+    job = word_rows_job(30)
+    emitted = []
+
+    def drain():
+        data = spark.readStream.schema(WORD_EVENT_SCHEMA).option("maxFilesPerTrigger", files).parquet(land)
+        start_event_time_job(data, job, out, emit=lambda rows: emitted.extend(rows.collect())).awaitTermination()
 
-    streamed = sorted((r.window_start.timestamp(), r.value, r.n) for r in spark.read.parquet(out).collect())
-    words = spark.read.schema(WORD_EVENT_SCHEMA).parquet(land)
-    batch = flatten_window(_kept_word_counts(words, 30).groupBy("window", "value").agg(F.sum("n").alias("n")))
-    expected = sorted((r.window_start.timestamp(), r.value, r.n) for r in batch.collect())
-    assert streamed == expected
-    assert {v for _, v, _ in streamed} == {"a", "b", "c", "d", "e", "", "E", "é"}
-    assert ("b" in [v for _, v, n in streamed if n == 2])
+    _land_words(land, DELIVERIES[:2])
+    drain()
+    # The last delivery goes on after the restart: its own first word must not close its window.
+    _land_words(land, [(102, [("late1", 25), ("d", 95)])])
+    drain()
+    _land_words(land, [(102, [("still in time", 59)]), *DELIVERIES[3:]])
+    drain()
+    stored = spark.read.schema(WORD_EVENT_SCHEMA).parquet(land)
+    closed = closed_windows(stored, job, out).collect()
+    assert sorted(closed) == sorted(emitted)
+    got = sorted(closed + open_windows(stored, job, out).collect())
+    assert got == sorted(job.result(stored).collect())
+    assert sorted(r.value for r in got) == sorted(["a", "b", "b", "c", "d", "still in time", "é"])
 
 
 def _fight_line(i: int) -> str:
@@ -106,23 +128,6 @@ def test_landed_lines_keep_numbers_and_text(spark, scratch):
     assert got == [(1, "  a "), (2, ""), (3, "b\r"), (4, "\tc")]
 
 
-def test_raw_archive_stream_writes_windows(spark, scratch):
-    from pathlib import Path
-
-    land = f"{scratch}/landing"
-    land_text(land, "fight-1", ["x1", "x2"], at(1))
-    land_text(land, "fight-2", ["y1"], at(12))
-    for k in range(6):
-        land_text(land, f"fight-3{k}", [f"z{k}-{j}" for j in range(40)], at(22 + k))
-    out, ck = f"{scratch}/archive", f"{scratch}/ck"
-    jobs.start_raw_archive(watch_landed_lines(spark, land), out, ck).awaitTermination()
-    got = sorted((r.window_start, r.value) for r in read_windowed_lines(spark, out).collect())
-    assert [v for _, v in got][:3] == ["x1", "x2", "y1"] and len(got) == 3 + 240
-    windows = [d for d in Path(out).iterdir() if d.is_dir() and not d.name.startswith("_")]
-    assert max(len([f for f in d.iterdir() if f.name.startswith("part-")]) for d in windows) <= 3
-    assert got[0][0] == at(0).replace(tzinfo=None) or got[0][0].timestamp() == at(0).timestamp()
-
-
 FIGHT_ARROW = pa.schema(
     [
         ("fightUUID", pa.string()), ("player1Id", pa.int32()), ("player2Id", pa.int32()),
@@ -134,164 +139,104 @@ FIGHT_ARROW = pa.schema(
 )
 
 
-def _land_edge_fights(spark, folder):
-    from edge_rows import edge_fights
-
-    rows = [r.asDict() for r in edge_fights(spark).collect()]
+def _edge_deliveries(spark):
+    """The rows of each landed file by arrival, newest first."""
     by_arrival = {}
-    for r in rows:
-        r["arrived_at"] = r["arrived_at"].replace(tzinfo=UTC) if r["arrived_at"].tzinfo is None else r["arrived_at"]
-        by_arrival.setdefault(r["arrived_at"], []).append(r)
-    for arrived, group in sorted(by_arrival.items()):
-        land_parquet(folder, group, FIGHT_ARROW, arrived)
-
-
-def test_arrival_jobs_as_streams_equal_their_batch_forms(spark, scratch):
-    from arenaflow.plans.arrival import enrich_windows, odd_opponent_windows, window_score_total_rows
-    from arenaflow.plans.common import read_fight_json_windows
-    from arenaflow.schemas import LANDED_FIGHT_SCHEMA
-    from edge_rows import edge_characters
-
-    land = f"{scratch}/fights"
-    _land_edge_fights(spark, land)
-    batch_fights = spark.read.schema(LANDED_FIGHT_SCHEMA).parquet(land)
-
-    def stream():
-        return spark.readStream.schema(LANDED_FIGHT_SCHEMA).option("maxFilesPerTrigger", 2).parquet(land)
-
-    def bag(df):
-        return sorted((tuple((v is None, str(v)) for v in r) for r in df.collect()))
-
-    jobs.start_fight_json_windows(odd_opponent_windows(stream()), f"{scratch}/odd", f"{scratch}/ck-odd").awaitTermination()
-    assert bag(read_fight_json_windows(spark, f"{scratch}/odd")) == bag(
-        odd_opponent_windows(batch_fights).select("window_start", *FIGHT_FIELDS)
-    )
-
-    ctl_e = f"{scratch}/ctl-enr"
-    enriched = jobs.enrich_stream(
-        jobs.with_control(stream(), jobs.control_stream(spark, ctl_e, LANDED_FIGHT_SCHEMA)), edge_characters(spark)
-    )
-
-    def start_enrich():
-        return jobs.start_fight_json_windows(enriched, f"{scratch}/enr", f"{scratch}/ck-enr", identity=FIGHT_FIELDS)
-
-    start_enrich().awaitTermination()
-    jobs.close_open_windows(start_enrich, spark, ctl_e, LANDED_FIGHT_SCHEMA, "arrived_at")
-    assert bag(read_fight_json_windows(spark, f"{scratch}/enr")) == bag(enrich_windows(batch_fights, edge_characters(spark)))
-
-    ctl = f"{scratch}/ctl"
-    src = jobs.with_control(stream(), jobs.control_stream(spark, ctl, LANDED_FIGHT_SCHEMA))
-    totals = jobs.arrival_score_totals_stream(src)
-    jobs.start_aggregate(totals, f"{scratch}/tot", f"{scratch}/ck-tot").awaitTermination()
-    jobs.close_open_windows(lambda: jobs.start_aggregate(totals, f"{scratch}/tot", f"{scratch}/ck-tot"),
-                            spark, ctl, LANDED_FIGHT_SCHEMA, "arrived_at")
-    assert bag(spark.read.parquet(f"{scratch}/tot")) == bag(window_score_total_rows(batch_fights))
-
-    from arenaflow.plans.arrival import opponent_list_lines, player_mean_skill_rows, top_band_windows, union_twice_windows
-
-    for name, make, batch in [
-        ("mean", jobs.arrival_mean_skill_stream, player_mean_skill_rows(batch_fights)),
-        ("opp", jobs.arrival_opponent_lines_stream, opponent_list_lines(batch_fights)),
-    ]:
-        ctl_n = f"{scratch}/ctl-{name}"
-        src_n = jobs.with_control(stream(), jobs.control_stream(spark, ctl_n, LANDED_FIGHT_SCHEMA))
-        res = make(src_n)
-        out_n, ck_n = f"{scratch}/{name}", f"{scratch}/ck-{name}"
-        jobs.start_aggregate(res, out_n, ck_n).awaitTermination()
-        jobs.close_open_windows(lambda: jobs.start_aggregate(res, out_n, ck_n), spark, ctl_n, LANDED_FIGHT_SCHEMA, "arrived_at")
-        assert bag(spark.read.parquet(out_n).select(*batch.columns)) == bag(batch), name
-
-    for name, make in [("top", top_band_windows), ("union", union_twice_windows)]:
-        jobs.start_fight_json_windows(make(stream()), f"{scratch}/{name}", f"{scratch}/ck-{name}").awaitTermination()
-        expected = make(batch_fights).select("window_start", *FIGHT_FIELDS)
-        assert bag(read_fight_json_windows(spark, f"{scratch}/{name}")) == bag(expected), name
-
-
-def test_scripted_word_stream_emits_each_window_once(spark, scratch):
-    # Two deliveries of made-up words; "By" sits exactly on the 30 s boundary.
-    land, ctl = f"{scratch}/words", f"{scratch}/ctl"
-    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
-    first = [("Hello", 10), ("World", 20)]
-    second = [("By", 30), ("World", 59)]
-    for i, batch in enumerate([first, second]):
-        rows = [{"value": w, "event_time": epoch + dt.timedelta(seconds=s), "arrived_at": at(i)} for w, s in batch]
-        land_parquet(land, rows, WORDS_ARROW, at(i))
-    data = spark.readStream.schema(WORD_EVENT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(land)
-    result = jobs.word_rows_stream(jobs.with_control(data, jobs.control_stream(spark, ctl, WORD_EVENT_SCHEMA)))
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
-    jobs.start_aggregate(result, out, ck).awaitTermination()
-    jobs.close_open_windows(lambda: jobs.start_aggregate(result, out, ck), spark, ctl, WORD_EVENT_SCHEMA, "event_time")
-    got = sorted((int(r.window_start.timestamp()), r.value) for r in spark.read.parquet(out).collect())
-    assert got == [(0, "Hello"), (0, "World"), (30, "By"), (30, "World")]
-
-
-def test_end_time_score_totals_stream_equals_batch(spark, scratch):
-    from arenaflow.plans.watermarks import watermarked_score_total_rows
-    from arenaflow.schemas import LANDED_FIGHT_SCHEMA
-
-    land, ctl = f"{scratch}/fights", f"{scratch}/ctl"
-    _land_edge_fights(spark, land)
-    fights = spark.readStream.schema(LANDED_FIGHT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(land)
-    control = jobs.control_stream(spark, ctl, LANDED_FIGHT_SCHEMA)
-    totals = jobs.score_totals_stream(jobs.timed_fights(jobs.with_control(fights, control)))
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
-    jobs.start_aggregate(totals, out, ck).awaitTermination()
-    jobs.close_open_windows(lambda: jobs.start_aggregate(totals, out, ck), spark, ctl, LANDED_FIGHT_SCHEMA, "endTimestamp")
-    streamed = sorted((r.window_start.timestamp(), r.total) for r in spark.read.parquet(out).collect())
-    batch = watermarked_score_total_rows(spark.read.schema(LANDED_FIGHT_SCHEMA).parquet(land))
-    assert streamed == sorted((r.window_start.timestamp(), r.total) for r in batch.collect())
-    assert streamed
-
-
-def test_end_time_mean_skill_stream_equals_batch(spark, scratch, monkeypatch):
-    from arenaflow.plans import watermarks
-    from arenaflow.schemas import LANDED_FIGHT_SCHEMA
-
-    land, ctl = f"{scratch}/fights", f"{scratch}/ctl"
-    _land_edge_fights(spark, land)
-    fights = spark.readStream.schema(LANDED_FIGHT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(land)
-    control = jobs.control_stream(spark, ctl, LANDED_FIGHT_SCHEMA)
-    means = jobs.player_mean_skill_stream(jobs.timed_fights(jobs.with_control(fights, control)))
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
-    jobs.start_aggregate(means, out, ck).awaitTermination()
-    jobs.close_open_windows(lambda: jobs.start_aggregate(means, out, ck), spark, ctl, LANDED_FIGHT_SCHEMA, "endTimestamp")
-
-    batch_fights = spark.read.schema(LANDED_FIGHT_SCHEMA).parquet(land)
-    monkeypatch.setattr(watermarks, "fights", lambda _spark, _dir: batch_fights)
-    batch = watermarks.watermarked_player_mean_skill(spark, "unused")
-    def key(r):
-        return (r.window_start.timestamp(), r.player1Id, r.mean_skill)
-
-    assert sorted(map(key, spark.read.parquet(out).collect())) == sorted(map(key, batch.collect()))
-
-
-def test_two_stream_cogroup_keeps_roster_rows_in_their_arrival_window(spark, scratch):
-    from arenaflow.schemas import CHARACTER_SCHEMA
-    from arenaflow.sources.ingest import good_fights, parse_fight_lines
-    from arenaflow.streaming.sources import watch_json_lines
-    from edge_rows import EDGE_CHARACTERS
-
+    for r in edge_fights(spark).collect():
+        row = r.asDict()
+        row["arrived_at"] = row["arrived_at"].replace(tzinfo=UTC)
+        by_arrival.setdefault(row["arrived_at"], []).append(row)
+    return sorted(by_arrival.items(), reverse=True)
+
+
+def _bag(df):
+    return sorted(tuple((v is None, str(v)) for v in r) for r in df.collect())
+
+
+def test_late_files_count_in_arrival_windows(spark, scratch):
+    land, out = f"{scratch}/fights", f"{scratch}/out"
+    roster = edge_characters(spark)
+    jobs = live_jobs(roster)
+
+    def drain():
+        rows = spark.readStream.schema(LANDED_FIGHT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(land)
+        start_window_jobs(rows, jobs, out).awaitTermination()
+
+    # Newest files first, with a restart in the middle: the files after it are older than all before.
+    files = _edge_deliveries(spark)
+    half = len(files) // 2
+    for part in (files[:half], files[half:]):
+        for i, (arrived, rows) in enumerate(part):
+            land_parquet(land, rows, FIGHT_ARROW, at(i))
+        drain()
+    landed = spark.read.schema(LANDED_FIGHT_SCHEMA).parquet(land)
+    fights = ["window_start", *FIGHT_FIELDS]
+    for name, want in {
+        "odd_opponent_fights": arrival.odd_opponent_windows(landed).select(fights),
+        "union_fights_twice": arrival.union_twice_windows(landed).select(fights),
+        "top_skill_band_fights": arrival.top_band_windows(landed).select(fights),
+        "enrich_fights": arrival.enrich_windows(landed, roster),
+    }.items():
+        assert _bag(fight_result(window_lines(spark, out, name))) == _bag(want), name
+    for name, want in {
+        "window_score_totals": arrival.window_score_total_rows(landed).select("window_start", F.col("total").cast("string")),
+        "player_mean_skill": arrival.player_mean_skill_rows(landed).select("window_start", F.concat_ws(" | ", "player1Id", "mean_skill")),
+        "opponent_lists": arrival.opponent_list_lines(landed).select("window_start", "line"),
+    }.items():
+        assert _bag(window_lines(spark, out, name)) == _bag(want), name
+
+
+def test_a_window_fed_many_times_has_three_files(spark, scratch):
+    land, out = f"{scratch}/landing", f"{scratch}/out"
+    for k in range(5):
+        land_text(land, f"fight-{k}", [f"z{k}-{j}" for j in range(40)], at(22 + k))
+    lines = watch_landed_lines(spark, land, max_files_per_trigger=1)
+    start_window_jobs(lines, [raw_archive()], out).awaitTermination()
+    folders = list(Path(out).glob("raw_fight_archive/windows/window_start_ms=*"))
+    assert len(folders) == 1 and 1 <= len(list(folders[0].glob("part-*"))) <= 3
+    # A micro-batch that is repeated after a stop replaces what it had written.
+    again = spark.createDataFrame([("f", 1, at(25), "new")], FIGHT_LINE_SCHEMA)
+    for _ in range(2):
+        update_windows(again, 5, raw_archive(), out)
+    found = [r.value for r in window_lines(spark, out, "raw_fight_archive").collect()]
+    assert sorted(found) == sorted(["new", *(f"z{k}-{j}" for k in range(5) for j in range(40))])
+
+
+def test_live_outputs_do_not_depend_on_the_order_of_files(spark, scratch, data_root):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/fight_lines.parquet")
+    roster = spark.read.parquet(f"{data_root}/sf0.001/characters.parquet")
+    found = []
+    for name, cut in (("a", 1), ("b", 3)):
+        land = f"{scratch}/{name}/land"
+        parts = [lines.where(F.crc32("source_file") % cut == i) for i in range(cut)]
+        for part in reversed(parts):
+            part.coalesce(1).write.mode("append").parquet(land)
+            stream = spark.readStream.schema(FIGHT_LINE_SCHEMA).parquet(land)
+            start_live_outputs(stream, roster, f"{scratch}/{name}/out").awaitTermination()
+        rows = live_result(spark, f"{scratch}/{name}/out").withColumn("value", F.round("value", 9))
+        found.append(_bag(rows))
+        stored = spark.read.parquet(f"{scratch}/{name}/out/lines")
+        assert stored.count() == lines.where("trim(value) <> '' and value <> '\\r'").count()
+    assert found[0] == found[1]
+    assert len({row[0][1] for row in found[0]}) == 7
+
+
+def test_roster_rows_stay_in_the_window_of_their_arrival(spark, scratch):
     # Made-up fight lines landing at 0 s and 12 s; the roster file lands at 1 s.
-    fights_dir, roster_dir, ctl = f"{scratch}/fights", f"{scratch}/roster", f"{scratch}/ctl"
+    fights_dir, roster_dir = f"{scratch}/fights", f"{scratch}/roster"
     line = '{{"fightUUID":"{u}","player1CharacterId":{a},"player2CharacterId":{b},"endTimestamp":1}}'
     land_text(fights_dir, "fight-a", [line.format(u="a", a=1, b=2), line.format(u="b", a=2, b=2)], at(0))
     land_text(fights_dir, "fight-b", [line.format(u="c", a=1, b=9)], at(12))
     land_text(roster_dir, "roster", [f'{{"id":{i},"power":{p},"name":"{n}"}}' for i, p, n in EDGE_CHARACTERS], at(1))
-
     fights = good_fights(parse_fight_lines(watch_landed_lines(spark, fights_dir)))
-    roster = watch_json_lines(spark, roster_dir, CHARACTER_SCHEMA).drop("source_file")
-    roster = roster.unionByName(jobs.control_stream(spark, ctl, roster.schema))
-    result = jobs.character_cogroup_stream(fights, roster)
-    out, ck = f"{scratch}/out", f"{scratch}/ck"
-    jobs.start_aggregate(result, out, ck).awaitTermination()
-    jobs.close_open_windows(lambda: jobs.start_aggregate(result, out, ck), spark, ctl, roster.schema, "arrived_at")
-
+    roster = watch_json_lines(spark, roster_dir, CHARACTER_SCHEMA)
+    start_window_jobs(cogroup_rows(fights, roster), [character_cogroup()], f"{scratch}/out").awaitTermination()
     got = {
         (int(r.window_start.timestamp() - at(0).timestamp()), r.characterId): (
             sorted((s.side, s.fightUUID) for s in r.sides),
             sorted(c.name for c in r.characters),
         )
-        for r in spark.read.parquet(out).collect()
+        for r in cogroup_result(window_lines(spark, f"{scratch}/out", "character_cogroup")).collect()
     }
     assert got == {
         (0, 1): ([(1, "a")], ["Ash"]),
@@ -301,3 +246,30 @@ def test_two_stream_cogroup_keeps_roster_rows_in_their_arrival_window(spark, scr
         (10, 1): ([(1, "c")], []),
         (10, 9): ([(2, "c")], []),
     }
+
+
+@pytest.mark.parametrize("make", [score_totals_job, mean_skill_job, opponent_lists_job, dedupe_job])
+def test_end_time_jobs_equal_their_batch_forms(spark, scratch, make):
+    land, out, job = f"{scratch}/fights", f"{scratch}/out", make()
+    for arrived, rows in reversed(_edge_deliveries(spark)):
+        land_parquet(land, rows, FIGHT_ARROW, arrived)
+    stored = spark.read.schema(LANDED_FIGHT_SCHEMA).parquet(land)
+    stream = spark.readStream.schema(LANDED_FIGHT_SCHEMA).option("maxFilesPerTrigger", 2).parquet(land)
+    start_event_time_job(stream, job, out).awaitTermination()
+    got = closed_windows(stored, job, out).unionByName(open_windows(stored, job, out))
+    assert _bag(got) == _bag(job.result(stored)) != []
+
+
+def test_python_accumulators_survive_restarts(spark, scratch):
+    # The accumulator is a set, which no column could merge.
+    land, out = f"{scratch}/land", f"{scratch}/out"
+    logic = PythonAccumulator(set, lambda a, r: a | {r["v"]}, lambda a, b: a | b, lambda a: {"seen": len(a), "nulls": int(None in a)})
+    rows = [(i % 3 or None, i % 7 or None) for i in range(100)]
+    for start in (0, 50):
+        spark.createDataFrame(rows[start : start + 50], "k int, v int").repartition(3).write.mode("append").parquet(land)
+        stream = spark.readStream.schema("k int, v int").option("maxFilesPerTrigger", 1).parquet(land)
+        start_accumulator(stream, ["k"], logic, "seen int, nulls int", out).awaitTermination()
+    want = sorted(((k or 0), 7, 1) for k in (None, 1, 2))
+    assert sorted(((r.k or 0), r.seen, r.nulls) for r in current_figures(spark, ["k"], out).collect()) == want
+    batch = accumulate_python(spark.read.parquet(land), ["k"], logic, "seen int, nulls int")
+    assert sorted(((r.k or 0), r.seen, r.nulls) for r in batch.collect()) == want
