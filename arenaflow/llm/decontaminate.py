@@ -110,7 +110,7 @@ def find_benchmark_words(
     named = named.agg(F.array_sort(F.collect_set("item")).alias("items"))
 
     # The separators hold A-Z, which are lower case by the time texts are split.
-    ends = [(F.lower(F.substring("text", at, 1)).rlike(f"^({_SEPARATORS})?$")).cast("int") for at in (1, -1)]
+    ends = [(F.lower(F.substring("text", at, 1)).rlike(f"^({_SEPARATORS})?\\z")).cast("int") for at in (1, -1)]
     count = F.when(F.col("text") == "", 0).otherwise(F.size(_parts(F.col("text"))) - ends[0] - ends[1])
     sizes = texts.select("id", "tag", count.cast("long").alias("n_words"))
     for side in (hit, named):

@@ -1,6 +1,7 @@
 """Visible text of HTML pages, laid out as a browser would show it.
 
-The tree builder closes tags that HTML lets authors leave open; the renderer drops what is
+The tags of a page are read in one pass, and whatever is malformed counts as a comment or as
+text. The tree builder closes tags that HTML lets authors leave open; the renderer drops what is
 not shown and keeps blocks, lists, preformatted text and table columns apart.
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,8 +47,14 @@ _CLOSES = {
 }
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-# Tables nested deeper than this are shown as plain blocks, without columns.
-_NESTED = 40
+_NAME = re.compile(r"[^\s/>]*")
+_BETWEEN = re.compile(r"[\s/]*")
+# A name with or without a value; a quote that is left open takes the rest of the page.
+_ATTRIBUTE = re.compile(r"""(.[^\s/>=]*)(?:\s*+=\s*+(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s>]*)))?""", re.S)
+# Elements that hold text alone, whatever tags it seems to have.
+_RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in "script style textarea title iframe xmp noembed noframes".split()}
+# Character numbers with more digits than any character has.
+_NO_CHARACTER = re.compile(r"&#[0-9]{9,};?")
 
 
 class _Node:
@@ -57,16 +64,66 @@ class _Node:
         self.tag, self.attrs, self.children = tag, attrs, []
 
 
-class _Tree(HTMLParser):
+def _characters(text: str) -> str:
+    """``text`` with its character references replaced."""
+    return unescape(_NO_CHARACTER.sub("\ufffd", text)) if "&" in text else text
+
+
+class _Tree:
     """Builds nodes; end tags that match nothing are ignored, and open elements end with the page."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.root = _Node("html", {})
         self._open = [self.root]
         # Open elements by tag, so that a tag that closes nothing doesn't search a deep page.
         self._count: Counter = Counter()
 
+    def read(self, html: str) -> None:
+        """Read a page, each character once. A tag or comment without an end takes all that follows."""
+        at, size = 0, len(html)
+        while at < size:
+            tag = html.find("<", at)
+            while 0 <= tag and not (html[tag + 1 : tag + 2].isalpha() or html[tag + 1 : tag + 2] in ("/", "!", "?")):
+                tag = html.find("<", tag + 1)
+            end = size if tag < 0 else tag
+            if end > at:
+                self.handle_data(_characters(html[at:end]))
+            if tag < 0:
+                return
+            if html[tag + 1].isalpha():
+                at = self._start(html, tag + 1)
+            else:
+                close = "-->" if html.startswith("<!--", tag) else ">"
+                end = html.find(close, tag + 2)
+                if end < 0:
+                    return
+                if html[tag + 1] == "/":
+                    self.handle_endtag(_NAME.match(html, tag + 2)[0].lower())
+                at = end + len(close)
+
+    def _start(self, html: str, at: int) -> int:
+        """Read a start tag from its name on, with the text of elements that hold no tags; return where it ends."""
+        name = _NAME.match(html, at)
+        tag, at, attrs = name[0].lower(), name.end(), {}
+        while True:
+            at = _BETWEEN.match(html, at).end()
+            if at == len(html):
+                return at
+            if html[at] == ">":
+                break
+            found = _ATTRIBUTE.match(html, at)
+            value = next((v for v in found.groups()[1:] if v is not None), None)
+            attrs.setdefault(found[1].lower(), value and _characters(value))
+            at = found.end()
+        self.handle_starttag(tag, attrs)
+        if tag not in _RAW:
+            return at + 1
+        end = _RAW[tag].search(html, at + 1)
+        text = html[at + 1 : end.start() if end else len(html)]
+        if text:
+            self.handle_data(_characters(text) if tag in ("textarea", "title") else text)
+        return end.start() if end else len(html)
+
     def _end(self, i: int) -> None:
         self._count.subtract(node.tag for node in self._open[i:])
         del self._open[i:]
@@ -82,7 +139,7 @@ class _Tree(HTMLParser):
         if self._open[-1].tag == "head":
             self._end(len(self._open) - 1)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def handle_starttag(self, tag: str, attrs: dict[str, str | None]) -> None:
         if tag not in _HEAD:
             self._end_head()
         if tag in _BLOCKS:
@@ -93,7 +150,7 @@ class _Tree(HTMLParser):
             return
         if tag in _CLOSES:
             self._close(*_CLOSES[tag])
-        node = _Node(tag, dict(attrs))
+        node = _Node(tag, attrs)
         if any(self._count[outer] and tag in tags for outer, tags in _UNDRAWN.items()):
             node.attrs["hidden"] = None
         self._open[-1].children.append(node)
@@ -179,9 +236,12 @@ def _options(node: _Node) -> list[_Node]:
     return chosen[-1:] or [item for item, disabled, _ in found if not disabled][:1]
 
 
-def _table(node: _Node, depth: int) -> str:
-    """Rows of cells, with columns padded to one width. Text outside the cells comes first."""
-    rows: list[list[str]] = []
+def _table(node: _Node, depth: int, limits: tuple[int, int]) -> str:
+    """Rows of cells, with columns padded to one width. Text outside the cells comes first.
+
+    A cell keeps its lines, so blocks, lists and tables within it stay apart.
+    """
+    rows: list[list[list[str]]] = []
     others: list[str] = []
     waiting = [node]
     while waiting:
@@ -189,21 +249,31 @@ def _table(node: _Node, depth: int) -> str:
         if isinstance(item, str) or not _shown(item):
             others += [item.strip()] if isinstance(item, str) and item.strip() else []
         elif item.tag == "tr":
-            cells = [_SPACE.sub(" ", _text(c.children, depth)) for c in item.children if isinstance(c, _Node) and _shown(c)]
-            rows.append(cells)
-            others += [_text([c]) for c in item.children if isinstance(c, str)]
+            rows.append([_text(c.children, limits, depth).split("\n") for c in item.children if isinstance(c, _Node) and _shown(c)])
+            others += [_text([c], limits) for c in item.children if isinstance(c, str)]
         elif item.tag in ("table", "thead", "tbody", "tfoot") and (item is node or item.tag != "table"):
             waiting += item.children[::-1]
         else:
-            others.append(_text([item], depth))
-    widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
+            others.append(_text([item], limits, depth))
+    count = max(map(len, rows), default=0)
+    widths = [0] * count
+    for row in rows:
+        for i, cell in enumerate(row):
+            widths[i] = max(widths[i], *map(len, cell))
     # Padding a wide column in every row could outgrow the page, so it stays ragged.
-    widths = [w if w <= 40 else 0 for w in widths]
-    lines = [" | ".join(c.ljust(w) for c, w in zip(r, widths)).rstrip() for r in rows]
-    return "\n".join(x for x in [*others, *lines] if x)
-
-
-def _text(children: list, depth: int = 0) -> str:
+    widths = [w if w <= limits[0] else 0 for w in widths]
+    lines = []
+    for row in rows:
+        for k in range(max(map(len, row), default=0)):
+            parts = [cell[k] if k < len(cell) else "" for cell in row]
+            # Below a row's first line, nothing marks the cells that have ended.
+            while k and parts and not parts[-1]:
+                parts.pop()
+            lines.append(" | ".join(c.ljust(w) for c, w in zip(parts, widths)).rstrip())
+    return "\n".join([*(x for x in others if x), *lines]).strip("\n")
+
+
+def _text(children: list, limits: tuple[int, int], depth: int = 0) -> str:
     page = _Page()
     # An entry is a child to render, or a gap to leave once an element has ended.
     stack: list[tuple] = [(c, False, "") for c in reversed(children)]
@@ -224,7 +294,7 @@ def _text(children: list, depth: int = 0) -> str:
             for option in options:
                 if len(options) > 1:
                     page.gap(1)
-                page.write(f" {option.attrs.get('label') or _text(option.children, depth)} ")
+                page.write(f" {option.attrs.get('label') or _text(option.children, limits, depth)} ")
             if len(options) > 1:
                 page.gap(1)
         else:
@@ -232,8 +302,8 @@ def _text(children: list, depth: int = 0) -> str:
             if lines:
                 page.gap(lines)
                 stack.append((lines, False, ""))
-            if item.tag == "table" and depth < _NESTED:
-                if table := _table(item, depth + 1):
+            if item.tag == "table" and depth < limits[1]:
+                if table := _table(item, depth + 1, limits):
                     page.write(table, True)
                 continue
             if item.tag == "li":
@@ -247,22 +317,30 @@ def _text(children: list, depth: int = 0) -> str:
     return "".join(page.parts)
 
 
-def visible_text(html: str | None) -> str:
-    """The text a reader of the page would see; empty for a null or empty page."""
+def visible_text(html: str | None, widest: int = 40, deepest: int = 40) -> str:
+    """The text a reader of the page would see; empty for a null or empty page.
+
+    Table columns wider than ``widest`` characters aren't padded, and tables nested deeper than
+    ``deepest`` are shown as plain blocks.
+    """
     tree = _Tree()
-    tree.feed(html or "")
-    tree.close()
-    return _text(tree.root.children)
+    tree.read(html or "")
+    return _text(tree.root.children, (widest, deepest))
+
 
+def extract_text(
+    pages: DataFrame, html_col: str = "html", text_col: str = "text", widest: int = 40, deepest: int = 40
+) -> DataFrame:
+    """``pages`` with the visible text in place of the HTML. An older column of that name gives way.
 
-def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
-    """``pages`` with the visible text in place of the HTML. An older column of that name gives way."""
+    Any text is a page: malformed tags never fail. For the other two see :func:`visible_text`.
+    """
     kept = [c for c in pages.columns if c not in (html_col, text_col)]
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in kept] or [F.lit(0)]).alias("row"), F.col(f"`{html_col}`").alias("html"))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "html"):
-            texts = [visible_text(page) for page in part.column("html").to_pylist()]
+            texts = [visible_text(page, widest, deepest) for page in part.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
     schema = rows.withColumnRenamed("html", "text").schema

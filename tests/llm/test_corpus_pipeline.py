@@ -55,3 +55,25 @@ def test_rows_that_share_an_id(spark, prose, tmp_path):
         docs = corpus_pipeline.written(stage(spark, docs, str(tmp_path)), name)
     got = sorted((r.doc_id, r.text or "") for r in docs.collect())
     assert got == sorted([(1, prose(21, 90)), (2, copied), (3, prose(24, 90)), (4, ""), (5, "")])
+
+
+def test_leaks_are_dropped_by_row(spark, prose, tmp_path):
+    # A leaked and a clean text under one id, a leaked one without an id, and a column of the caller's own.
+    item = prose(31, 30)
+    texts = [(1, prose(32, 60)), (1, f"{prose(33, 20)} {item}"), (None, item), (None, prose(34, 60)), (2, None)]
+    docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(texts)], "doc_id long, text string, row_key long")
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_benchmark_documents):
+        docs = corpus_pipeline.written(stage(spark, docs, str(tmp_path)), "stage")
+        assert docs.columns == ["doc_id", "text", "row_key"]
+    assert sorted(r.row_key for r in docs.collect()) == [0, 3, 4]
+
+
+def test_an_empty_table_goes_through_all_stages(spark, tmp_path):
+    for name, kind in {
+        "documents": "doc_id long, text string, lang string, source string, n_chars long",
+        "labels": "doc_id long, quality int, toxic int",
+        "benchmark": "item_id int, text string",
+    }.items():
+        spark.createDataFrame([], kind).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -90,3 +90,11 @@ def test_no_python_runs_in_the_plan(spark, prose):
     docs = spark.createDataFrame([(1, prose(1, 20))], "doc_id long, text string")
     found = decontaminate.find_benchmark_words(docs, docs.withColumnRenamed("doc_id", "item_id"))
     assert "Python" not in found._jdf.queryExecution().toString()
+
+
+def test_line_ends_outside_ascii_are_words(spark):
+    texts = ["foo\u2028", "\u2028", "\u0085 a", "a \u0085", "a\n", "\na\r\n", "\n", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "other words")], "item_id int, text string")
+    found = {r.doc_id: r.n_words for r in decontaminate.find_benchmark_words(docs, items).collect()}
+    assert found == dict(enumerate([1, 1, 2, 2, 1, 1, 0, 0, 0]))

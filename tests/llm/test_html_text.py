@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 import pytest
 
 from arenaflow.llm import html_text
+from arenaflow.llm.html_text import visible_text
 
 
 @pytest.mark.parametrize(
@@ -52,3 +56,31 @@ def test_deep_pages():
     assert html_text.visible_text("<select><option>a" * 5000).count("a") == 5000
     # Tags left open, each of which could end an earlier one.
     assert html_text.visible_text("<p><b>" + "<i><div>x</p>" * 20_000).count("x") == 20_000
+
+
+def test_cells_keep_their_lines():
+    page = "<table><tr><td><h1>Title</h1><p>one<p>two<ul><li>a<li>b</ul><td>x<br>y<tr><td>last<td>z</table>"
+    assert visible_text(page).split("\n") == ["Title | x", "      | y", "one", "", "two", "", "- a", "- b", "last  | z"]
+    assert visible_text("<table><tr><td>a<td><table><tr><td>b<td>cc<tr><td>dd<td>e</table></table>") == "a | b  | cc\n  | dd | e"
+
+
+def test_malformed_pages_never_fail():
+    assert visible_text("a<![foo[x]]>b") == "ab"
+    assert visible_text("1 < 2 <3<b>bold</b x>&#" + "9" * 5000 + ";&#xD800;") == "1 < 2 <3bold��"
+    assert visible_text("a<!-- <b>no</b>") == "a" and visible_text("a<p title='b>c") == "a"
+    assert visible_text("<TITLE>t</title><script>if (a</b) '<p>'</script >x<textarea><b></textarea>y") == "x<b>y"
+    rng = random.Random(8)
+    pieces = ["<", ">", "</", "<!", "<!--", "-->", "<?", "<![", "]]>", "&", "&#", "&#x;", "=", "'", '"', "\x00", " ", "table", "td", "tr", "select",
+              "<table>", "<tr>", "<td>", "</table>", "<select>", "<option>", "<svg>", "<p>", "<head>", "<script>", "</script>", "text", "é", "/"]
+    for _ in range(3000):
+        visible_text("".join(rng.choices(pieces, k=rng.randrange(1, 40))))
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a", "<", "<!", "<a b='", "</a ", "<p>", "<td>", "&#1", "<a b  ", "<title>", "<table><tr><td>"])
+def test_time_grows_with_the_page(piece):
+    times = []
+    for size in (50_000, 400_000):
+        start = time.process_time()
+        visible_text(piece * (size // len(piece)))
+        times.append(time.process_time() - start)
+    assert times[1] < 30 * times[0] + 0.5
