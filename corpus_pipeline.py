@@ -22,18 +22,26 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return toxicity.drop_toxic(docs, toxicity.fit_on_labels(docs, labels))
 
 
+def _with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a column, named unlike all others, that tells rows apart by id and text."""
+    name = "row_key"
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return docs.withColumn(name, F.struct("doc_id", F.xxhash64("text").alias("print"))), name
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the smallest id.
 
     An id may stand on several rows. Rows are told apart by id and text, and of rows that
     repeat both, one is kept.
     """
-    key = F.struct("doc_id", F.xxhash64("text").alias("print"))
-    keyed = docs.withColumn("row_key", key)
-    dropped = jaccard_join.near_duplicates(keyed, "row_key").where("not kept").select("row_key")
-    copies = Window.partitionBy("row_key").orderBy(*[c for c in docs.columns if c != "text"])
-    kept = keyed.join(dropped, "row_key", "left_anti").withColumn("copy", F.row_number().over(copies))
-    return kept.where("copy = 1").select(docs.columns)
+    keyed, key = _with_key(docs)
+    dropped = jaccard_join.near_duplicates(keyed, key).where("not kept").select(key)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    first = F.row_number().over(Window.partitionBy(key).orderBy(*[F.col(f"`{c}`") for c in others], "doc_id")) == 1
+    kept = keyed.join(dropped, key, "left_anti")
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns], first.alias(key)).where(key).drop(key)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +52,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaked = decontaminate.find_benchmark_words(docs, items).where("n_hit > 0").select("doc_id")
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    keyed, key = _with_key(docs)
+    leaked = decontaminate.find_benchmark_words(keyed, items, key).where("n_hit > 0").select(key)
+    return keyed.join(leaked, key, "left_anti").drop(key)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
