@@ -4,7 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from arenaflow.plans.ingest_jobs import read_ingested, read_quarantine, write_ingest
+from arenaflow.plans.ingest_jobs import (
+    ingest_fight_lines,
+    read_ingested,
+    read_quarantine,
+    remaining_quarantine,
+    repair_quarantine,
+    repaired_fights,
+    write_ingest,
+)
 from arenaflow.schemas import FIGHT_LINE_SCHEMA
 from arenaflow.sources.ingest import fail_on_bad_lines, good_fights, parse_fight_lines, rejected_lines
 
@@ -89,3 +97,33 @@ def test_single_pass_write_splits_good_and_rejected(spark, lines, scratch):
     out = write_ingest(lines, f"{scratch}/ingest")
     assert read_ingested(spark, out).count() == sum(1 for *_, e in LINES if e)
     assert read_quarantine(spark, out).count() == sum(1 for *_, e in LINES if e is False)
+
+
+# How a player's id may be written, and what it then counts as (None: it stays rejected).
+SPELLINGS = {
+    '"57"': 57, "57.0": 57, '"57.000"': 57, "5.7e1": 57, '"570E-1"': 57, '"-0.0"': 0, '"0e99999999999"': 0, '"2147483647.0"': 2147483647,
+    "57.5": None, '"57.00000000000000000000000000001"': None, '""': None, '" 57"': None, '"57 "': None, '"57\\n"': None, '"+57"': None,
+    '"057"': None, '"0x39"': None, '"NaN"': None, '"null"': None, '"2147483648"': None, '"1e400"': None, '"1e-5"': None, "[57]": None, "true": None,
+}
+
+
+def test_numbers_written_otherwise_are_repaired(spark, scratch):
+    lines = [f'{{"fightUUID":"{i}","player1Id":{text},"endTimestamp":"17.0"}}' for i, text in enumerate(SPELLINGS)]
+    lines += ['{"fightUUID":"good","endTimestamp":1}', " ", "cut off {", '{"fightUUID":"r","player1SkillRate":"0.5e0","endTimestamp":1}']
+    lines += ['{"fightUUID":"no time","player1Id":"1"}', '{"fightUUID":5,"endTimestamp":"1"}', '{"fightUUID":"x","player1SkillRate":"","endTimestamp":1}']
+    landed = spark.createDataFrame([("f", i, None, v) for i, v in enumerate(lines)], FIGHT_LINE_SCHEMA)
+    ingested = write_ingest(landed, f"{scratch}/ingested")
+    repaired = repair_quarantine(spark, ingested, f"{scratch}/repaired")
+    found = {r.fightUUID: (r.player1Id, r.player1SkillRate, r.endTimestamp) for r in read_ingested(spark, repaired).collect()}
+    want = {str(i): (n, 0.0, 17) for i, n in enumerate(SPELLINGS.values()) if n is not None}
+    assert found == {**want, "r": (0, 0.5, 1)}
+    fights, rest = repaired_fights(spark, ingested, repaired), remaining_quarantine(spark, repaired)
+    numbers = [r.line_no for r in fights.select("line_no").unionByName(rest.select("line_no")).collect()]
+    assert sorted(numbers) == [i for i, v in enumerate(lines) if v.strip()]
+
+
+def test_an_empty_landing_table_gives_empty_tables(spark, scratch):
+    spark.createDataFrame([], FIGHT_LINE_SCHEMA).write.parquet(f"{scratch}/fight_lines.parquet")
+    assert ingest_fight_lines(spark, scratch).isEmpty()
+    ingested = write_ingest(spark.createDataFrame([], FIGHT_LINE_SCHEMA), f"{scratch}/ingested")
+    assert read_quarantine(spark, ingested).isEmpty()

@@ -13,9 +13,9 @@ from arenaflow.sources.tables import drop_keys, keyed_lines_table, lines_table,
 from arenaflow.streaming.sources import watch_json_lines
 from landing import land_text
 
-# Made-up verse lines with the awkward cases: trailing and leading spaces, tabs, a
+# Lines made up for the tests, with the awkward cases: trailing and leading spaces, tabs, a
 # carriage return, an empty line, a one-space line and non-ASCII text.
-LINES = ["To be, or not to be ", "  twice indented", "tab\there ", "ends in CR\r", "", " ", "café naïve ", "x" * 5000]
+LINES = ["The kettle hums at dawn ", "  twice indented", "tab\there ", "ends in CR\r", "", " ", "café naïve ", "x" * 5000]
 
 
 def test_lines_round_trip_exactly(spark, scratch):
