@@ -117,15 +117,15 @@ def test_key_by_and_group_records(spark):
 
 
 def test_lateness_on_empty_and_single_delivery_input(spark):
-    from arenaflow.plans.watermarks import watermarked_score_total_rows
+    from arenaflow.plans.watermarks import score_totals_job
     from arenaflow.operators.lateness import late_rows
     from arenaflow.operators.windows import with_window
 
     fights = edge_fights(spark)
     untimed = fights.withColumn("endTimestamp", F.lit(None).cast("long"))
-    assert watermarked_score_total_rows(untimed).count() == 0
+    assert score_totals_job().result(untimed).count() == 0
     one_delivery = fights.withColumn("arrived_at", F.timestamp_millis(F.lit(100_000)))
-    totals = {r.total for r in watermarked_score_total_rows(one_delivery).collect()}
+    totals = {r.total for r in score_totals_job().result(one_delivery).collect()}
     assert totals == {4.5, 2.0}  # nothing before the only delivery, so nothing is late
     rows = with_window(one_delivery.withColumn("event_time", F.timestamp_millis("endTimestamp")), "event_time", 10)
     assert late_rows(rows).count() == 0

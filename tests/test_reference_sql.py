@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from arenaflow.plans import arrival, custom_jobs, end_time, fight_tables, history, ingest_jobs, reports, sql, text_exports, watermarks
+from arenaflow.plans import arrival, custom_jobs, end_time, fight_tables, history, ingest_jobs, reports, sql, table_streams, text_exports, watermarks
 from compare import compare, duck_connection
 
 JOBS = {
@@ -59,6 +59,7 @@ JOBS = {
     "player_sessions": history.player_sessions,
     "restated_player_days": history.restated_player_days,
     "redelivered_files": history.redelivered_files,
+    "live_player_skill": table_streams.live_player_skill,
 }
 
 REFERENCE = sql.all_sql()
