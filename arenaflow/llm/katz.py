@@ -1,9 +1,9 @@
 """A Katz backoff language model over words, with its counts in partitioned tables.
 
 All words and all pairs of neighbours are counted and looked up through shuffles, however
-many there are. The most frequent ones are also sent to every task, in a table of a fixed
-largest size: it saves their lookups, and no key of the joins is common. A pair that was not
-seen falls back to the single word, weighted so that the probabilities after each word
+many there are. They travel as compressed blocks, each with the pairs of one range of hashes.
+The most frequent ones are also sent to every task, in a table of a fixed largest size: it
+saves their lookups, and no key of the shuffles is common. A pair that was not seen falls back to the single word, weighted so that the probabilities after each word
 add up to one.
 """
 
@@ -13,16 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow.llm.repeats import keyed_texts
-from arenaflow.llm.tables import written
+from arenaflow.llm.tables import consecutive, written
 from arenaflow.llm.tokens import mix, slices, word_tokens
 
 # The token after each text's last word.
 _END = np.uint64(0)
 _RARE = 5
+# Stands for the context where a word is looked up by itself.
+_ALONE = -1
 # What is summed per text: its tokens, those seen in training, and both scores.
 _SUMS = ["tokens", "known", "plain", "sums"]
 
@@ -71,6 +74,24 @@ def _pair_hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(mix(context.view(np.uint64)) + word.view(np.uint64))
 
 
+def _blocks(bits: int, context: np.ndarray, word: np.ndarray, *more: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    """Compressed rows of 64-bit columns, one block for each of 2**bits ranges of the pairs' hashes."""
+    bucket = (_pair_hash(context, word) >> np.uint64(64 - bits)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    columns, bucket = [c[order] for c in (context, word, *more)], bucket[order]
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else bucket
+    for a, b in zip(cuts, cuts[1:]):
+        # Equal bytes of neighbouring rows side by side compress best.
+        raw = b"".join(c[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns)
+        yield int(bucket[a]), zstandard.compress(raw, 1)
+
+
+def _rows(blocks: pa.ChunkedArray | pa.Array, width: int) -> list[np.ndarray]:
+    """The columns of all blocks, as integers."""
+    parts = [np.frombuffer(zstandard.decompress(b.as_buffer()), np.uint8).reshape(width, 8, -1) for b in blocks]
+    return [np.concatenate([p[i].T.copy().view(np.int64).ravel() for p in parts]) for i in range(width)]
+
+
 class Frequent:
     """The most frequent words and pairs, with what they add to a score.
 
@@ -82,7 +103,8 @@ class Frequent:
         self.words, self.rank = words[order], order + 1
         # By rank; the first place is for words that are looked up elsewhere.
         self.plain, self.log_p = np.append(0.0, np.log10(counts + 1.0)), np.append(0.0, log_p)
-        self.log_alpha = np.zeros(len(words) + 1)
+        self.log_alpha, self.shift = np.zeros((2, len(words) + 1))
+        self.factors = np.ones(_RARE + 1)
         self.pairs, self.gain = np.zeros(0, np.uint64), np.zeros(0)
 
     def ranks(self, tokens: np.ndarray) -> np.ndarray:
@@ -95,10 +117,15 @@ class Frequent:
     def codes(self, tokens: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         return np.where(ranks > 0, ranks, tokens.view(np.int64))
 
-    def add_pairs(self, context: np.ndarray, word: np.ndarray, gain: np.ndarray) -> None:
+    def gain_of(self, context: np.ndarray, word: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """What a pair of frequent words adds to their single scores if it was seen ``n`` times."""
+        held = n * np.where(n > _RARE, 1.0, self.factors[np.minimum(n, _RARE)])
+        return np.log10(held) + self.shift[context] - self.log_alpha[context] - self.log_p[word]
+
+    def add_pairs(self, context: np.ndarray, word: np.ndarray, n: np.ndarray) -> None:
         pairs = _pair_hash(context, word)
         order = np.argsort(pairs)
-        self.pairs, self.gain = pairs[order], gain[order]
+        self.pairs, self.gain = pairs[order], self.gain_of(context, word, n)[order]
 
     def gains(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """What each pair adds, and whether it is known here."""
@@ -116,7 +143,7 @@ def _followed(bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(inner)
 
 
-def _count_pairs(texts: DataFrame, frequent) -> DataFrame:
+def _count_pairs(texts: DataFrame, frequent, bits: int) -> DataFrame:
     """How often each word follows each other one: ``context, word, n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,11 +152,45 @@ def _count_pairs(texts: DataFrame, frequent) -> DataFrame:
             tokens, bounds = _tokens(part.column("text"))
             codes, at = own.codes(tokens, own.ranks(tokens)), _followed(bounds)
             _, first, n = np.unique(_pair_hash(codes[at], codes[at + 1]), return_index=True, return_counts=True)
-            columns = [pa.array(codes[at[first]]), pa.array(codes[at[first] + 1]), pa.array(n)]
+            yield _block_batch(_blocks(bits, codes[at[first]], codes[at[first] + 1], n))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket in consecutive(batches, "bucket"):
+            context, word, n = _rows(bucket.column("data"), 3)
+            _, first, place = np.unique(_pair_hash(context, word), return_index=True, return_inverse=True)
+            n = np.bincount(place, n).astype(np.int64)
+            order = np.lexsort((word[first], context[first]))
+            columns = [pa.array(x) for x in (context[first][order], word[first][order], n[order])]
             yield pa.RecordBatch.from_arrays(columns, names=["context", "word", "n"])
 
-    found = texts.select("text").mapInArrow(count, "context long, word long, n long")
-    return found.groupBy("context", "word").agg(F.sum("n").alias("n"))
+    found = texts.select("text").mapInArrow(count, "bucket int, data binary")
+    return found.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, "context long, word long, n long")
+
+
+def _block_batch(blocks: Iterator[tuple[int, bytes]]) -> pa.RecordBatch:
+    found = list(blocks)
+    columns = [pa.array([b for b, _ in found], pa.int32()), pa.array([d for _, d in found], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["bucket", "data"])
+
+
+def _packed(rows: DataFrame, bits: int) -> DataFrame:
+    """Rows of ``context, word, n, gain`` as blocks."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= 1 << 20:
+                yield _block_batch(_blocks(bits, *columns(held)))
+                held = []
+        if held:
+            yield _block_batch(_blocks(bits, *columns(held)))
+
+    def columns(held: list[pa.RecordBatch]) -> list[np.ndarray]:
+        table = pa.Table.from_batches(held)
+        return [table[c].to_numpy().view(np.int64) for c in ("context", "word", "n", "gain")]
+
+    return rows.select("context", "word", "n", "gain").mapInArrow(pack, "bucket int, data binary")
 
 
 def _look_up(rows: DataFrame, on: str, table: DataFrame, most: int) -> DataFrame:
@@ -154,11 +215,12 @@ def score_texts(
     At most ``frequent`` words and ``frequent_pairs`` pairs are looked up in the task, all
     others through joins; the scores don't depend on either. Returns per row the id,
     ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (add-one single words) and
-    ``score``, both log10. Other columns are left out.
+    ``score``, both log10. Other columns are left out. Texts are told apart by their place in
+    ``docs``, which must not change when a task is repeated: pass a table, not a shuffled result.
     """
     spark = docs.sparkSession
     train = keyed_texts(docs.where(learned), id_col, text_col)
-    words = written(_count(train, lambda tokens, bounds: tokens, "key long, n long"), "katz")
+    words = written(_count(train, lambda tokens, bounds: tokens, "key long, n long"), "katz", lean=True)
     total, distinct = (int(x or 0) for x in words.agg(F.sum("n"), F.count("*")).first())
     seen = {int(r.n): r["count"] for r in words.where(F.col("n") <= _RARE + 1).groupBy("n").count().collect()}
     factors = discounts(seen)
@@ -173,25 +235,33 @@ def score_texts(
     model = Frequent(top["key"].to_numpy().view(np.uint64), counts, np.log10(counts * kept * scale / max(total, 1)))
     ranked = spark.createDataFrame(top.append_column("code", pa.array(np.arange(1, most + 1)))) if most else words.withColumn("code", F.col("key"))
     coded = words.join(F.broadcast(ranked.select("key", "code")), "key", "left")
-    coded = written(coded.select("key", F.coalesce("code", "key").alias("code"), "n"), "katz")
+    coded = written(coded.select("key", F.coalesce("code", "key").alias("code"), "n"), "katz", lean=True)
 
-    pairs = written(_count_pairs(train, spark.sparkContext.broadcast(model)), "katz")
+    # A range of hashes holds about a million pairs at most.
+    bits = max(5, (total >> 20).bit_length())
+    pairs = written(_count_pairs(train, spark.sparkContext.broadcast(model), bits), "katz", lean=True)
     often = {int(r.n): r["count"] for r in pairs.groupBy("n").count().collect()}
     pair_factors = discounts(often)
+    model.factors = pair_factors
+    counted = coded.select(F.col("code").alias("word"), F.col("n").alias("word_n"))
     p_word = _discounted(F.col("word_n"), factors) * scale / max(total, 1)
-    valued = _look_up(pairs, "word", coded.select(F.col("code").alias("word"), F.col("n").alias("word_n")), most)
-    valued = valued.select("context", "word", "n", _discounted(F.col("n"), pair_factors).alias("held"), p_word.alias("p"))
+
+    def valued(rows: DataFrame) -> DataFrame:
+        found = _look_up(rows, "word", counted, most)
+        return found.select("context", "word", "n", _discounted(F.col("n"), pair_factors).alias("held"), p_word.alias("p"))
+
     # Each context gives what its seen pairs leave to all words that it was not seen with.
-    sums = valued.groupBy("context").agg(F.sum("held").alias("held"), F.sum("p").alias("p"))
+    sums = valued(pairs).groupBy("context").agg(F.sum("held").alias("held"), F.sum("p").alias("p"))
     sums = _look_up(sums, "context", coded.select(F.col("code").alias("context"), F.col("n").alias("context_n")), most)
     left = 1 - F.col("held") / F.col("context_n")
     # A context whose seen pairs take up everything keeps a little for the rest.
     full = left < 1e-6
     log_alpha = F.log10(F.when(full, 1e-6).otherwise(left) / F.greatest(1 - F.col("p"), F.lit(1e-9)))
     shift = F.when(full, (1 - 1e-6) / F.col("held")).otherwise(1 / F.col("context_n"))
-    contexts = written(sums.select("context", log_alpha.alias("log_alpha"), F.log10(shift).alias("shift")), "katz")
-    gain = F.log10("held") + F.col("shift") - F.col("log_alpha") - F.log10("p")
-    gains = _look_up(valued, "context", contexts, most).select("context", "word", "n", gain.alias("gain"))
+    contexts = written(sums.select("context", log_alpha.alias("log_alpha"), F.log10(shift).alias("shift")), "katz", lean=True)
+    alphas = contexts.where(F.col("context").between(1, most)).toArrow()
+    for values, name in ((model.log_alpha, "log_alpha"), (model.shift, "shift")):
+        values[alphas["context"].to_numpy()] = alphas[name].to_numpy()
 
     least, room = max(often, default=0) + 1, frequent_pairs
     for n in sorted(often, reverse=True):
@@ -199,73 +269,37 @@ def score_texts(
         if room < 0:
             break
         least = n
-    common = gains.where(F.col("n") >= least).toArrow()
-    model.add_pairs(*(common[c].to_numpy() for c in ("context", "word", "gain")))
-    alphas = contexts.where(F.col("context").between(1, most)).toArrow()
-    model.log_alpha[alphas["context"].to_numpy()] = alphas["log_alpha"].to_numpy()
-    shared = spark.sparkContext.broadcast(model)
-    base = float(np.log10(total + distinct + 1))
+    near = F.col("context").between(1, most) & F.col("word").between(1, most)
+    common = pairs.where(near & (F.col("n") >= least)).toArrow()
+    model.add_pairs(*(common[c].to_numpy() for c in ("context", "word", "n")))
 
-    texts = keyed_texts(docs, id_col, text_col)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        for part in slices(batches, "text"):
-            tokens, bounds = _tokens(part.column("text"))
-            owner = np.repeat(np.arange(len(part)), np.diff(bounds))
-            ranks, at = own.ranks(tokens), _followed(bounds)
-            codes = own.codes(tokens, ranks)
-            pair = _pair_hash(codes[at], codes[at + 1])
-            gained, known = own.gains(pair)
-            sums = own.log_p[ranks] + own.log_alpha[ranks]
-            sums[at] += gained
-            first = [np.bincount(owner, x, len(part)) for x in (np.ones(len(owner)), ranks > 0, own.plain[ranks], sums)]
-            rare = np.flatnonzero(ranks == 0)
-            # Each text's other pairs, once with their number.
-            at, pair = at[~known], pair[~known]
-            _, one, times = np.unique(mix(pair ^ mix(owner[at].astype(np.uint64) + np.uint64(1))), return_index=True, return_counts=True)
-            order = np.argsort(one)
-            at, times = at[one[order]], times[order]
-            # One row per text with what is known here, and one per word or pair to look up.
-            row = pa.array(np.concatenate([np.arange(len(part)), owner[rare], owner[at]]))
-            none = pa.nulls(len(rare) + len(at), pa.float64())
-            columns = [
-                part.column("id").take(row),
-                part.column("tag").take(row),
-                pa.concat_arrays([pa.nulls(len(part) + len(rare), pa.int64()), pa.array(codes[at])]),
-                pa.concat_arrays([pa.nulls(len(part), pa.int64()), pa.array(np.concatenate([codes[rare], codes[at + 1]]))]),
-                pa.concat_arrays([pa.nulls(len(part) + len(rare), pa.int64()), pa.array(times)]),
-                *(pa.concat_arrays([pa.array(x.astype(float)), none]) for x in first),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "tag", "context", "word", "times", *_SUMS])
+    # What the other pairs and words add. Pairs of frequent words need no join: tasks know both.
+    gain = F.log10("held") + F.col("shift") - F.col("log_alpha") - F.log10("p")
+    far = _look_up(valued(pairs.where(~near)), "context", contexts, most).select("context", "word", "n", gain.alias("gain"))
+    far = written(far, "katz", lean=True)
+    alone = coded.where(~F.col("code").between(1, most)).select(F.col("code").alias("word"), "n")
+    alone = alone.join(contexts.select(F.col("context").alias("word"), "log_alpha"), "word", "left")
+    log_p = F.log10(_discounted(F.col("n"), factors) * scale / max(total, 1))
+    alone = alone.select(
+        F.lit(_ALONE).cast("long").alias("context"),
+        "word",
+        "n",
+        (log_p + F.coalesce("log_alpha", F.lit(0.0)) - log_unseen).alias("gain"),
+    )
+    others = pairs.where(near & (F.col("n") < least)).withColumn("gain", F.lit(0.0))
+    table = _packed(others, bits).unionByName(_packed(far.unionByName(alone), bits))
 
+    texts = keyed_texts(docs, id_col, text_col).select("id", F.monotonically_increasing_id().alias("key"), "text")
     kind = texts.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, tag int, context long, word long, times long, {', '.join(f'{c} double' for c in _SUMS)}"
-    rows = written(texts.mapInArrow(score, schema), "katz")
-    wholes = rows.where("word is null").select("id", "tag", F.lit(1).alias("copies"), *_SUMS)
-    others = coded.where(~F.col("code").between(1, most)).select(F.col("code").alias("word"), "n")
-    others = others.join(contexts.select(F.col("context").alias("word"), "log_alpha"), "word", "left")
-    single = rows.where("word is not null and context is null").select("id", "tag", "word").join(others, "word", "left")
-    count = F.coalesce("n", F.lit(0))
-    log = F.when(count == 0, log_unseen).otherwise(F.log10(_discounted(count, factors) * scale / max(total, 1)))
-    single = single.select(
-        "id",
-        "tag",
-        F.lit(0).alias("copies"),
-        F.lit(0.0).alias("tokens"),
-        (count > 0).cast("double").alias("known"),
-        F.log10(count + 1.0).alias("plain"),
-        (log + F.coalesce("log_alpha", F.lit(0.0))).alias("sums"),
-    )
-    paired = rows.where("context is not null").select("id", "tag", "context", "word", "times")
-    paired = paired.join(gains.where(F.col("n") < least).select("context", "word", "gain"), ["context", "word"])
-    zeros = [F.lit(0.0).alias(c) for c in _SUMS[:-1]]
-    paired = paired.select("id", "tag", F.lit(0).alias("copies"), *zeros, (F.col("gain") * F.col("times")).alias("sums"))
-    # Rows that repeat an id and a text have equal sums, so their mean is each one's score.
-    summed = wholes.unionByName(single).unionByName(paired).groupBy("id", "tag")
-    summed = summed.agg(F.sum("copies").alias("copies"), *[F.sum(c).alias(c) for c in _SUMS])
-    each = summed.select("id", *[(F.col(c) / F.col("copies")).alias(c) for c in _SUMS], F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-    return each.select(
+    fields = f"id {kind}, key long, {', '.join(f'{c} double' for c in _SUMS)}"
+    shared = spark.sparkContext.broadcast(model)
+    rows = texts.mapInArrow(_ask(shared, bits, log_unseen), f"bucket int, data binary, {fields}")
+    rows = table.withColumn("asked", F.lit(False)).unionByName(rows.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    rows = rows.repartition("bucket").sortWithinPartitions("bucket", "asked")
+    found = rows.mapInArrow(_answer(shared), fields)
+    summed = found.groupBy("key").agg(F.first("id", True).alias("id"), *[F.sum(c).alias(c) for c in _SUMS])
+    base = float(np.log10(total + distinct + 1))
+    return summed.select(
         F.col("id").alias(id_col),
         F.round("tokens").cast("long").alias("n_tokens"),
         F.round("known").cast("long").alias("n_known"),
@@ -275,6 +309,93 @@ def score_texts(
     )
 
 
+def _ask(frequent, bits: int, log_unseen: float):
+    """Sum per text what the task knows, and ask for all other words and pairs in blocks."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = frequent.value
+        for part in slices(batches, "text", 4 << 20):
+            tokens, bounds = _tokens(part.column("text"))
+            owner = np.repeat(np.arange(len(part)), np.diff(bounds))
+            ranks, at = own.ranks(tokens), _followed(bounds)
+            codes = own.codes(tokens, ranks)
+            gained, known = own.gains(_pair_hash(codes[at], codes[at + 1]))
+            # A word that is looked up counts as unseen until it is found.
+            sums = np.where(ranks > 0, own.log_p[ranks] + own.log_alpha[ranks], log_unseen)
+            sums[at] += gained
+            sums = [np.bincount(owner, x, len(part)) for x in (np.ones(len(owner)), ranks > 0, own.plain[ranks], sums)]
+            at, rare = at[~known], np.flatnonzero(ranks == 0)
+            context = np.concatenate([codes[at], np.full(len(rare), _ALONE)])
+            word, owner = np.concatenate([codes[at + 1], codes[rare]]), np.concatenate([owner[at], owner[rare]])
+            # Each text asks once, with the number of times.
+            same = mix(_pair_hash(context, word) ^ mix(owner.astype(np.uint64) + np.uint64(1)))
+            _, one, times = np.unique(same, return_index=True, return_counts=True)
+            order = np.argsort(owner[one], kind="stable")
+            one, times = one[order], times[order]
+            key = part.column("key").to_numpy()
+            asked = _block_batch(_blocks(bits, context[one], word[one], times, key[owner[one]]))
+            wholes = {
+                "bucket": pa.array((mix(key.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)),
+                "data": pa.nulls(len(part), pa.binary()),
+                "id": part.column("id"),
+                "key": part.column("key"),
+                **dict(zip(_SUMS, map(pa.array, sums))),
+            }
+            whole = pa.RecordBatch.from_pydict(wholes)
+            yield whole
+            empty = [pa.nulls(len(asked), f.type) for f in list(whole.schema)[2:]]
+            yield pa.RecordBatch.from_arrays([*asked.columns, *empty], names=whole.schema.names)
+
+    return ask
+
+
+def _answer(frequent):
+    """Look up what each block asks for in the table blocks before it, and pass the texts' own sums on."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = frequent.value
+        bucket, pairs, counts, gains = None, *np.zeros((3, 0))
+        for batch in batches:
+            names = ["id", "key", *_SUMS]
+            yield batch.filter(batch.column("key").is_valid()).select(names)
+            blocks = batch.filter(batch.column("data").is_valid())
+            number, asked = (blocks.column(c).to_numpy(zero_copy_only=False) for c in ("bucket", "asked"))
+            cuts = np.flatnonzero(np.diff(number * 2 + asked, prepend=-1, append=-1)) if len(blocks) else number
+            for a, b in zip(cuts, cuts[1:]):
+                if number[a] != bucket:
+                    bucket, pairs, counts, gains = number[a], np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0)
+                data = blocks.column("data").slice(a, b - a)
+                if not asked[a]:
+                    context, word, n, gain = _rows(data, 4)
+                    gain, near = gain.view(np.float64), np.ones(len(n), bool)
+                    for code in (context, word):
+                        near &= (code > 0) & (code <= len(own.words))
+                    gain[near] = own.gain_of(context[near], word[near], n[near])
+                    pairs = np.concatenate([pairs, _pair_hash(context, word)])
+                    order = np.argsort(pairs)
+                    # Pairs add nothing to the counts of single words.
+                    counts = np.concatenate([counts, np.where(context == _ALONE, n, 0)])[order]
+                    pairs, gains = pairs[order], np.concatenate([gains, gain])[order]
+                elif len(pairs):
+                    context, word, times, key = _rows(data, 4)
+                    pair = _pair_hash(context, word)
+                    at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+                    hit = np.flatnonzero(pairs[at] == pair)
+                    if not len(hit):
+                        continue
+                    at, times, key = at[hit], times[hit], key[hit]
+                    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+                    sums = [np.add.reduceat(x * times, first) for x in (counts[at] > 0, np.log10(counts[at] + 1.0), gains[at])]
+                    columns = [
+                        pa.nulls(len(first), batch.column("id").type),
+                        pa.array(key[first]),
+                        *(pa.array(x.astype(float)) for x in (np.zeros(len(first)), *sums)),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    return answer
+
+
 def held_out() -> Column:
     """Documents that are never learned from: a seventh, by a check sum of the id."""
     return F.crc32(F.col("doc_id").cast("string")) % 7 == 2

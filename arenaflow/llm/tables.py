@@ -11,11 +11,26 @@ from pyspark.sql import DataFrame
 from arenaflow.config import job_dir
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back: later steps don't recompute it if executors are lost."""
+# Spark removes the shuffle files of a query when it ends, not when its plan is forgotten.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame, name: str, lean: bool = False) -> DataFrame:
+    """Write ``df`` once and read it back: later steps don't recompute it if executors are lost.
+
+    With ``lean``, the table is compressed harder, and the shuffle files behind it are removed
+    as soon as it is written.
+    """
     spark = df.sparkSession
     path = f"{job_dir(spark, name)}/table"
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEAN_UP, None)
+    if lean:
+        spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path, compression="zstd" if lean else None)
+    finally:
+        if lean:
+            spark.conf.unset(_CLEAN_UP) if before is None else spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -74,3 +74,14 @@ def test_odd_rows(spark, prose):
         assert sorted(r.n_tokens for r in found) == [1, 1, 3, 4, 4, 5001]
         assert all(math.isfinite(r.score) and r.score <= 0 for r in found)
     assert katz.score_texts(docs.limit(0), katz.F.lit(True)).count() == 0
+
+
+def test_blocks_hold_every_row_once():
+    rng = np.random.default_rng(1)
+    columns = [rng.integers(-(1 << 63), 1 << 63, 5000), rng.integers(0, 9, 5000), np.arange(5000)]
+    blocks = list(katz._blocks(6, *columns))
+    assert len({bucket for bucket, _ in blocks}) == len(blocks) <= 64
+    found = katz._rows(katz.pa.array([data for _, data in blocks]), 3)
+    order = np.argsort(found[2])
+    assert all((a[order] == b).all() for a, b in zip(found, columns))
+    assert not list(katz._blocks(6, *np.zeros((2, 0), np.int64)))
