@@ -1,9 +1,12 @@
 """Toxicity by compression: does a text get shorter with a dictionary of toxic language?
 
-Two zstandard dictionaries share a background of ordinary text. One adds strings that recur
-in toxic texts and no ordinary one. A window that
-the first compresses better is a sign of toxic language. How strong a sign each saving is,
-and which total marks a toxic text, is measured on texts the dictionaries have not seen.
+Two zstandard dictionaries share a background of ordinary text. One adds the beginnings of
+words that are far denser in toxic texts than in others. A window that it compresses better is
+a sign of toxic language. How strong a sign each saving is, and how much of a text must hold
+them, is measured on texts the dictionaries have not seen.
+
+Ordinary words may hold the same letters further in, so the first letters of each word are
+written in an alphabet of their own before anything is compressed.
 """
 
 from __future__ import annotations
@@ -20,52 +23,83 @@ from pyspark.sql import functions as F
 
 from arenaflow.llm.tokens import slices, word_tokens
 
-_GRAM = 6
+# Bytes that tell words apart, with the space before them, and the most that a dictionary takes of one.
+_HEAD, _LONGEST = 6, 32
+# A long text counts a word up to this many times, so that no single text decides.
+_REPEATS = 4
 # Savings in bytes are told apart from the least to the most of these.
 _LEAST, _MOST = -2, 8
+# The alphabet of word beginnings: a to z, moved out of ASCII.
+_MARKED = bytes(b + 128 if 97 <= b <= 122 else b for b in range(256))
 
 
-def _grams(text: bytes) -> np.ndarray:
-    """Each run of six bytes as a number, or 0 if it holds more than one word's bytes.
-
-    White space counts as one space.
-    """
-    data = np.frombuffer(b" " + b" ".join(text.lower().split()) + b" ", np.uint8).astype(np.uint64)
-    size = max(len(data) - _GRAM + 1, 0)
-    grams = sum((data[i : i + size] << np.uint64(8 * i) for i in range(_GRAM)), np.zeros(size, np.uint64))
-    space = np.append(0, np.cumsum(data == 0x20))
-    return grams * (space[_GRAM - 1 :][:size] == space[1:][:size])
-
-
-def _spread(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each gram with the number of texts that have it."""
-    grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for i in range(0, len(texts), 200):
-        # Merged a few texts at a time: this runs beside Spark's driver.
-        new, more = np.unique(np.concatenate([np.unique(_grams(t)) for t in texts[i : i + 200]]), return_counts=True)
-        grams, place = np.unique(np.concatenate([grams, new]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([counts, more]), len(grams)).astype(np.int64)
-    return grams, counts
+def _words(text: bytes) -> list[bytes]:
+    """The text's words in lower case, each with a marked beginning."""
+    return [w[:_HEAD].translate(_MARKED) + w[_HEAD:] for w in text.lower().split()]
 
 
-def _telling_strings(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """Strings in toxic texts made of grams that no ordinary text has, the most common last.
+def _heads(texts: list[bytes], least_new: float = 0) -> Counter:
+    """How often words begin in each way, counting places where the two words before differ.
 
-    A gram counts if so many toxic texts and no ordinary one would have it by chance less
-    than once in a million times.
+    Copies and passages that many texts share thus count about once. Edited copies bring some
+    new neighbours: a beginning that has them in less than ``least_new`` of its places is left out.
     """
-    grams, counts = _spread(toxic)
-    share = len(toxic) / max(1, len(toxic) + len(ordinary))
-    least = max(2, int(np.ceil(np.log(1e-6) / np.log(share)))) if 0 < share < 1 else len(toxic) + 1
-    telling = np.setdiff1d(grams[counts >= least], np.append(_spread(ordinary)[0], np.uint64(0)))
     found: Counter = Counter()
+    new: Counter = Counter()
+    seen: set[int] = set()
+    for text in texts:
+        own: Counter = Counter()
+        before: tuple[bytes, ...] = (b"", b"")
+        for word in _words(text):
+            head = (b" " + word + b" ")[:_HEAD]
+            own[head] += 1
+            if own[head] <= _REPEATS:
+                company = hash((*before, word))
+                found[head] += 1
+                new[head] += company not in seen
+                seen.add(company)
+            before = (before[1], word)
+    return Counter({head: n for head, n in new.items() if n >= least_new * found[head]})
+
+
+def _common_start(words: Counter) -> bytes:
+    """The longest beginning that at least half of the words share."""
+    start, half = b"", words.total() / 2
+    while True:
+        longer: Counter = Counter()
+        for word, n in words.items():
+            if word.startswith(start) and len(word) > len(start):
+                longer[word[: len(start) + 1]] += n
+        best = max(longer, key=lambda s: (longer[s], s), default=b"")
+        if not best or longer[best] < half:
+            return start
+        start = best
+
+
+def _telling_strings(toxic: list[bytes], ordinary: list[bytes], denser: float = 15, chance: float = 1e-6) -> list[bytes]:
+    """Beginnings of words that tell toxic texts from ordinary ones, the most common last.
+
+    They are at least ``denser`` times as common among the words of toxic texts, by a margin
+    that luck would give less often than about ``chance``. Ordinary texts may have them too.
+    """
+    bad, good = _heads(toxic, 0.2), _heads(ordinary)
+    sizes = bad.total() + 1, good.total() + 1
+    share = sizes[0] / sum(sizes)
+    telling = {}
+    for head, n in bad.items():
+        other = good[head]
+        margin = n * np.log(n / ((n + other) * share))
+        if other:
+            margin += other * np.log(other / ((n + other) * (1 - share)))
+        if n / sizes[0] > denser * other / sizes[1] and margin > -np.log(chance):
+            telling[head] = n
+    words: dict[bytes, Counter] = {head: Counter() for head in sorted(telling, key=lambda h: (telling[h], h))}
     for text in toxic:
-        hits = np.append(np.isin(_grams(text), telling), np.zeros(_GRAM - 1, bool))
-        covered = np.convolve(hits, np.ones(_GRAM), "full")[: len(hits)] > 0
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], covered.astype(np.int8), [0]])))
-        plain = b" " + b" ".join(text.lower().split()) + b" "
-        found.update({plain[a:b] for a, b in edges.reshape(-1, 2)})
-    return [s for s, _ in sorted(found.items(), key=lambda x: (x[1], x[0]))]
+        for word in _words(text):
+            whole = b" " + word[:_LONGEST] + b" "
+            if whole[:_HEAD] in words:
+                words[whole[:_HEAD]][whole] += 1
+    return [_common_start(found) for found in words.values()]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -83,7 +117,13 @@ def savings(texts: pa.Array, ordinary: bytes, toxic: bytes, window_bytes: int) -
     owner = tokens.text_of()
     if not len(owner):
         return np.zeros((len(texts), _MOST - _LEAST + 1))
-    data = tokens.data.tobytes().lower()
+    data = np.frombuffer(bytearray(tokens.data.tobytes().lower()), np.uint8)
+    marked = np.frombuffer(_MARKED, np.uint8)
+    for i in range(_HEAD):
+        at = tokens.starts + i
+        at = at[at < tokens.ends]
+        data[at] = marked[data[at]]
+    data = data.tobytes()
     # A window holds the words that start in one stretch of window_bytes of a text.
     stretch = (tokens.starts - tokens.starts[tokens.bounds[owner]]) // window_bytes
     new = np.ones(len(owner), bool)
@@ -116,13 +156,13 @@ class ToxicityModel:
 
 
 def _signs(counts: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    """What speaks for toxicity in each text: windows that save anything, those that save much, and its length.
-
-    Windows without a saving don't speak against it, or a long text could hide what it holds.
-    """
-    saved, gain = np.arange(_LEAST, _MOST + 1), np.maximum(evidence, 0)
-    some, much = (np.log1p(counts @ np.where(saved >= least, gain, 0)) for least in (1, 4))
-    return np.column_stack([np.ones(len(counts)), some, much, np.log1p(counts.sum(axis=1))])
+    """What speaks for toxicity in each text: windows that save anything and those that save much,
+    by number and as a share of all windows, and the text's length."""
+    saved, gain, windows = np.arange(_LEAST, _MOST + 1), np.maximum(evidence, 0), counts.sum(axis=1)
+    numbers = [np.log1p(counts @ np.where(saved >= least, gain, 0)) for least in (1, 4)]
+    # Four windows more keep one find in a short text from being a high share.
+    shares = [counts[:, saved >= least].sum(axis=1) / (windows + 4) for least in (1, 4)]
+    return np.column_stack([np.ones(len(counts)), *numbers, np.log1p(windows), *shares])
 
 
 def _curve(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -149,7 +189,7 @@ def fit(
 
     def train(bad: list[bytes], good: list[bytes]) -> tuple[bytes, bytes]:
         # The most common words show in any thousand texts.
-        counts = Counter(w for t in good[:1000] for w in t.lower().split())
+        counts = Counter(w for t in good[:1000] for w in _words(t))
         shared = b" ".join(w for w, _ in sorted(counts.items(), key=lambda x: (x[1], x[0])))[-dictionary:] or b" "
         return shared, b"".join(_telling_strings(bad, good))[-dictionary:] + shared
 

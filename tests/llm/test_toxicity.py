@@ -22,12 +22,28 @@ def test_insults_are_found_in_unseen_texts(prose):
     assert np.mean(scores[0] >= 0.5) > 0.9 > 0.1 > np.mean(scores[1] >= 0.3)
 
 
-def test_held_out_documents(spark, data_root):
+def test_short_insults_and_edited_copies(prose):
+    """Words of three letters count; words that only copies of one toxic text share don't."""
+    good = [prose(i, 80).encode() for i in range(300)]
+    bad = [prose(10_000 + i, 60).replace("a", " zog ", 4).encode() for i in range(60)]
+    # Made-up copies of one text, each with another word changed.
+    words = [f"only{i}here" for i in range(50)]
+    copies = [" ".join(["zog"] + words[:i] + ["edit"] + words[i + 1 :]).encode() for i in range(50)]
+    found = toxicity._telling_strings(bad + copies, good)
+    beginning = b" zog".translate(toxicity._MARKED)
+    assert any(beginning in s for s in found)
+    assert not any(b" only".translate(toxicity._MARKED) in s for s in found)
+
+
+def test_held_out_documents_in_every_language(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    rows = toxicity.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
-    called = [r.toxic for r in rows if r.predicted]
-    assert sum(called) > 0.9 * len(called) and sum(called) > 0.4 * sum(r.toxic or 0 for r in rows)
+    labels, docs = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("labels", "documents"))
+    scored = toxicity.toxicity_scores(spark, folder).where("held_out")
+    rows = scored.join(labels, "doc_id").join(docs.select("doc_id", "lang"), "doc_id").where("toxic is not null").collect()
+    for lang in ("en", "de", "fr", "es"):
+        toxic = [r.predicted for r in rows if r.lang == lang and r.toxic]
+        called = [r.toxic for r in rows if r.lang == lang and r.predicted]
+        assert sum(toxic) > 0.7 * len(toxic) and sum(called) > 0.7 * len(called), lang
 
 
 def test_odd_rows_and_no_labels(spark, prose):
