@@ -54,3 +54,27 @@ def test_a_shard_left_without_lines_loses_its_old_ones(spark, scratch):
     assert lines() == [*((0, v) for v in same), (5, "other")]
     write(["", " x", ""], 5)
     assert lines() == [*((0, v) for v in same), (5, ""), (5, ""), (5, " x")]
+
+
+JOBS = {
+    "player_mean_skill": lambda roster: fight_jobs.player_mean_skill(),
+}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_late_files_after_a_restart(spark, scratch, name):
+    fights, roster = edge_fights(spark), edge_characters(spark)
+    job = JOBS[name](roster)
+    roster.withColumn("arrived_at", F.timestamp_seconds(F.lit(4))).write.parquet(f"{scratch}/roster")
+    late = F.unix_seconds("arrived_at") % 2 == 0
+    for part in (fights.where(~late), fights.where(late)):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/land")
+        for out in (f"file:{scratch}/mounted", f"{scratch}/other"):
+            rows = spark.readStream.schema(LANDED_FIGHT_SCHEMA).parquet(f"{scratch}/land")
+            if name == "character_cogroup":
+                landed = spark.read.parquet(f"{scratch}/roster")
+                rows = fight_jobs.cogroup_rows(rows, spark.readStream.schema(landed.schema).parquet(f"{scratch}/roster"))
+            start_window_jobs(rows, [job], out).awaitTermination()
+    found = _bag(window_lines(spark, f"file:{scratch}/mounted", name))
+    assert found == _bag(window_lines(spark, f"{scratch}/other", name)) != []
+    assert _files(f"{scratch}/mounted/{name}/windows") == {"part-0"}
