@@ -59,6 +59,7 @@ def test_a_shard_left_without_lines_loses_its_old_ones(spark, scratch):
 JOBS = {
     "player_mean_skill": lambda roster: fight_jobs.player_mean_skill(),
     "union_fights_twice": lambda roster: fight_jobs.union_fights_twice(),
+    "top_skill_band_fights": lambda roster: fight_jobs.top_skill_band_fights(),
 }
 
 
