@@ -60,6 +60,7 @@ JOBS = {
     "player_mean_skill": lambda roster: fight_jobs.player_mean_skill(),
     "union_fights_twice": lambda roster: fight_jobs.union_fights_twice(),
     "top_skill_band_fights": lambda roster: fight_jobs.top_skill_band_fights(),
+    "opponent_lists": lambda roster: fight_jobs.opponent_lists(),
 }
 
 
