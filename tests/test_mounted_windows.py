@@ -61,6 +61,7 @@ JOBS = {
     "union_fights_twice": lambda roster: fight_jobs.union_fights_twice(),
     "top_skill_band_fights": lambda roster: fight_jobs.top_skill_band_fights(),
     "opponent_lists": lambda roster: fight_jobs.opponent_lists(),
+    "character_cogroup": lambda roster: fight_jobs.character_cogroup(),
 }
 
 
