@@ -62,6 +62,7 @@ JOBS = {
     "top_skill_band_fights": lambda roster: fight_jobs.top_skill_band_fights(),
     "opponent_lists": lambda roster: fight_jobs.opponent_lists(),
     "character_cogroup": lambda roster: fight_jobs.character_cogroup(),
+    "enrich_fights": fight_jobs.enrich_fights,
 }
 
 
