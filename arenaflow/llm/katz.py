@@ -74,6 +74,12 @@ def _pair_hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(mix(context.view(np.uint64)) + word.view(np.uint64))
 
 
+def _pressed(columns: list[np.ndarray]) -> bytes:
+    """64-bit columns as one compressed block."""
+    # Equal bytes of neighbouring rows side by side compress best.
+    return zstandard.compress(b"".join(c.view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns), 1)
+
+
 def _blocks(bits: int, context: np.ndarray, word: np.ndarray, *more: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """Compressed rows of 64-bit columns, one block for each of 2**bits ranges of the pairs' hashes."""
     bucket = (_pair_hash(context, word) >> np.uint64(64 - bits)).astype(np.int32)
@@ -81,9 +87,7 @@ def _blocks(bits: int, context: np.ndarray, word: np.ndarray, *more: np.ndarray)
     columns, bucket = [c[order] for c in (context, word, *more)], bucket[order]
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else bucket
     for a, b in zip(cuts, cuts[1:]):
-        # Equal bytes of neighbouring rows side by side compress best.
-        raw = b"".join(c[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns)
-        yield int(bucket[a]), zstandard.compress(raw, 1)
+        yield int(bucket[a]), _pressed([c[a:b] for c in columns])
 
 
 def _rows(blocks: pa.ChunkedArray | pa.Array, width: int) -> list[np.ndarray]:
@@ -293,11 +297,11 @@ def score_texts(
     kind = texts.schema["id"].dataType.simpleString()
     fields = f"id {kind}, key long, {', '.join(f'{c} double' for c in _SUMS)}"
     shared = spark.sparkContext.broadcast(model)
-    rows = texts.mapInArrow(_ask(shared, bits, log_unseen), f"bucket int, data binary, {fields}")
+    rows = texts.mapInArrow(_ask(shared, bits, log_unseen), f"bucket int, data binary, slice long, {fields}")
     rows = table.withColumn("asked", F.lit(False)).unionByName(rows.withColumn("asked", F.lit(True)), allowMissingColumns=True)
     rows = rows.repartition("bucket").sortWithinPartitions("bucket", "asked")
-    found = rows.mapInArrow(_answer(shared), fields)
-    summed = found.groupBy("key").agg(F.first("id", True).alias("id"), *[F.sum(c).alias(c) for c in _SUMS])
+    found = rows.mapInArrow(_answer(shared), f"data binary, slice long, {fields}")
+    summed = found.repartition("slice").sortWithinPartitions("slice").mapInArrow(_add_up, fields)
     base = float(np.log10(total + distinct + 1))
     return summed.select(
         F.col("id").alias(id_col),
@@ -310,7 +314,10 @@ def score_texts(
 
 
 def _ask(frequent, bits: int, log_unseen: float):
-    """Sum per text what the task knows, and ask for all other words and pairs in blocks."""
+    """Sum per text what the task knows, and ask for all other words and pairs in blocks.
+
+    Texts that ask together are a slice, named by the key of its first text.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = frequent.value
@@ -337,26 +344,31 @@ def _ask(frequent, bits: int, log_unseen: float):
             wholes = {
                 "bucket": pa.array((mix(key.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)),
                 "data": pa.nulls(len(part), pa.binary()),
+                "slice": pa.array(np.full(len(part), key[0])),
                 "id": part.column("id"),
                 "key": part.column("key"),
                 **dict(zip(_SUMS, map(pa.array, sums))),
             }
             whole = pa.RecordBatch.from_pydict(wholes)
             yield whole
-            empty = [pa.nulls(len(asked), f.type) for f in list(whole.schema)[2:]]
-            yield pa.RecordBatch.from_arrays([*asked.columns, *empty], names=whole.schema.names)
+            empty = [pa.nulls(len(asked), f.type) for f in list(whole.schema)[3:]]
+            own_slice = pa.array(np.full(len(asked), key[0]))
+            yield pa.RecordBatch.from_arrays([*asked.columns, own_slice, *empty], names=whole.schema.names)
 
     return ask
 
 
 def _answer(frequent):
-    """Look up what each block asks for in the table blocks before it, and pass the texts' own sums on."""
+    """Look up what each block asks for in the table blocks before it, and pass the texts' own sums on.
+
+    A block is answered by one block, however many texts ask in it.
+    """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = frequent.value
         bucket, pairs, counts, gains = None, *np.zeros((3, 0))
         for batch in batches:
-            names = ["id", "key", *_SUMS]
+            names = ["data", "slice", "id", "key", *_SUMS]
             yield batch.filter(batch.column("key").is_valid()).select(names)
             blocks = batch.filter(batch.column("data").is_valid())
             number, asked = (blocks.column(c).to_numpy(zero_copy_only=False) for c in ("bucket", "asked"))
@@ -377,25 +389,41 @@ def _answer(frequent):
                     counts = np.concatenate([counts, np.where(context == _ALONE, n, 0)])[order]
                     pairs, gains = pairs[order], np.concatenate([gains, gain])[order]
                 elif len(pairs):
-                    context, word, times, key = _rows(data, 4)
-                    pair = _pair_hash(context, word)
-                    at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-                    hit = np.flatnonzero(pairs[at] == pair)
-                    if not len(hit):
-                        continue
-                    at, times, key = at[hit], times[hit], key[hit]
-                    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-                    sums = [np.add.reduceat(x * times, first) for x in (counts[at] > 0, np.log10(counts[at] + 1.0), gains[at])]
-                    columns = [
-                        pa.nulls(len(first), batch.column("id").type),
-                        pa.array(key[first]),
-                        *(pa.array(x.astype(float)) for x in (np.zeros(len(first)), *sums)),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, names=names)
+                    answers = [_answered(block, pairs, counts, gains) for block in data]
+                    out = blocks.slice(a, b - a).select(names).set_column(0, "data", pa.array(answers, pa.binary()))
+                    yield out.filter(out.column("data").is_valid())
 
     return answer
 
 
+def _answered(block: pa.Scalar, pairs: np.ndarray, counts: np.ndarray, gains: np.ndarray) -> bytes | None:
+    """What the found pairs of a block add to each text: its key and all sums but the number of tokens."""
+    context, word, times, key = _rows([block], 4)
+    pair = _pair_hash(context, word)
+    at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
+    hit = np.flatnonzero(pairs[at] == pair)
+    if not len(hit):
+        return None
+    at, times, key = at[hit], times[hit], key[hit]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    sums = [np.add.reduceat(x * times, first).astype(float) for x in (counts[at] > 0, np.log10(counts[at] + 1.0), gains[at])]
+    return _pressed([key[first], *sums])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the answers that a slice got to its texts' own sums."""
+    for part in consecutive(batches, "slice"):
+        texts = part.filter(part["key"].is_valid()).select(["id", "key", *_SUMS]).sort_by("key").combine_chunks()
+        answers = part["data"].drop_null()
+        if len(answers):
+            key, *more = _rows(answers, len(_SUMS))
+            place = np.searchsorted(texts["key"].to_numpy(), key)
+            for name, x in zip(_SUMS[1:], more):
+                total = texts[name].to_numpy() + np.bincount(place, x.view(np.float64), len(texts))
+                texts = texts.set_column(texts.schema.get_field_index(name), name, pa.array(total))
+        yield from texts.to_batches()
+
+
 def held_out() -> Column:
     """Documents that are never learned from: a seventh, by a check sum of the id."""
     return F.crc32(F.col("doc_id").cast("string")) % 7 == 2

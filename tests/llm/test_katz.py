@@ -85,3 +85,19 @@ def test_blocks_hold_every_row_once():
     order = np.argsort(found[2])
     assert all((a[order] == b).all() for a, b in zip(found, columns))
     assert not list(katz._blocks(6, *np.zeros((2, 0), np.int64)))
+
+
+def test_an_answer_is_one_row_however_many_texts_ask():
+    frequent = katz.Frequent(*np.zeros((3, 0)))
+    context, word, n = np.full(9, katz._ALONE), np.arange(9), np.ones(9, np.int64)
+    table = next(katz._blocks(0, context, word, n, np.ones(9).view(np.int64)))[1]
+    texts = 500
+    asked = next(katz._blocks(0, context[:1].repeat(texts), word[:1].repeat(texts), n[:1].repeat(texts), np.arange(texts)))[1]
+    none = [None, None]
+    rows = {"bucket": [0, 0], "data": [table, asked], "asked": [False, True], "slice": [None, 0], "id": none, "key": none}
+    batch = katz.pa.RecordBatch.from_pydict({**rows, **dict.fromkeys(katz._SUMS, none)})
+    answers = [b for b in katz._answer(type("Shared", (), {"value": frequent}))(iter([batch])) if len(b)]
+    assert sum(map(len, answers)) == 1
+    key, known, plain, gain = katz._rows(answers[0].column("data"), 4)
+    assert (key == np.arange(texts)).all() and (known.view(float) == 1).all() and (gain.view(float) == 1).all()
+    assert plain.view(float) == pytest.approx(np.full(texts, math.log10(2)))
