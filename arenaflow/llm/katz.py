@@ -32,9 +32,14 @@ _SUMS = ["tokens", "known", "plain", "sums"]
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Lower-case words and one end per text as hashes, and where each text begins."""
-    data = pa.array([t.as_buffer().to_pybytes().lower() for t in texts], pa.binary())
-    found = word_tokens(data)
-    return np.insert(found.values, found.bounds[1:], _END), found.bounds + np.arange(len(found.bounds))
+    tokens, lengths = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    # Hashing takes about fifty times the memory of the text, so it is done piece by piece.
+    for part in slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text"):
+        data = pa.array([t.as_buffer().to_pybytes().lower() for t in part.column("text")], pa.binary())
+        found = word_tokens(data)
+        tokens.append(np.insert(found.values, found.bounds[1:], _END))
+        lengths.append(np.diff(found.bounds) + 1)
+    return np.concatenate(tokens), np.concatenate(lengths).cumsum()
 
 
 def discounts(seen: dict[int, int], least: int = 1) -> np.ndarray:
@@ -168,7 +173,12 @@ def _count_pairs(texts: DataFrame, frequent, bits: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=["context", "word", "n"])
 
     found = texts.select("text").mapInArrow(count, "bucket int, data binary")
-    return found.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, "context long, word long, n long")
+    return _by_bucket(found, bits).sortWithinPartitions("bucket").mapInArrow(merge, "context long, word long, n long")
+
+
+def _by_bucket(rows: DataFrame, bits: int) -> DataFrame:
+    """Blocks of one range of hashes in one task, with few other ranges: a task gets its blocks in one batch."""
+    return rows.repartition(1 << bits, "bucket")
 
 
 def _block_batch(blocks: Iterator[tuple[int, bytes]]) -> pa.RecordBatch:
@@ -185,8 +195,9 @@ def _packed(rows: DataFrame, bits: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             if sum(map(len, held)) >= 1 << 20:
-                yield _block_batch(_blocks(bits, *columns(held)))
-                held = []
+                full, held = columns(held), []
+                yield _block_batch(_blocks(bits, *full))
+                del full
         if held:
             yield _block_batch(_blocks(bits, *columns(held)))
 
@@ -299,7 +310,7 @@ def score_texts(
     shared = spark.sparkContext.broadcast(model)
     rows = texts.mapInArrow(_ask(shared, bits, log_unseen), f"bucket int, data binary, slice long, {fields}")
     rows = table.withColumn("asked", F.lit(False)).unionByName(rows.withColumn("asked", F.lit(True)), allowMissingColumns=True)
-    rows = rows.repartition("bucket").sortWithinPartitions("bucket", "asked")
+    rows = _by_bucket(rows, bits).sortWithinPartitions("bucket", "asked")
     found = rows.mapInArrow(_answer(shared), f"data binary, slice long, {fields}")
     summed = found.repartition("slice").sortWithinPartitions("slice").mapInArrow(_add_up, fields)
     base = float(np.log10(total + distinct + 1))

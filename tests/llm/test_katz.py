@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -101,3 +102,15 @@ def test_an_answer_is_one_row_however_many_texts_ask():
     key, known, plain, gain = katz._rows(answers[0].column("data"), 4)
     assert (key == np.arange(texts)).all() and (known.view(float) == 1).all() and (gain.view(float) == 1).all()
     assert plain.view(float) == pytest.approx(np.full(texts, math.log10(2)))
+
+
+def test_hashing_words_takes_bounded_memory(prose):
+    texts = katz.pa.array([prose(i, 5000) for i in range(200)])
+    tracemalloc.start()
+    tokens, bounds = katz._tokens(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.nbytes > 4 << 20 and peak < 120 << 20
+    for i in (0, 77, 199):
+        assert (tokens[bounds[i] : bounds[i + 1]] == katz._tokens(texts[i : i + 1])[0]).all()
+    assert len(bounds) == 201 and bounds[-1] == len(tokens) == 200 * 5001
