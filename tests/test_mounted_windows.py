@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arenaflow.schemas import FIGHT_LINE_SCHEMA, LANDED_FIGHT_SCHEMA
 from arenaflow.sinks.files import read_windowed_lines, replace_windowed_lines, shard_counts
 from arenaflow.streaming import fight_jobs
-from arenaflow.streaming.arrival_windows import start_window_jobs, window_lines
+from arenaflow.streaming.arrival_windows import start_window_jobs, touched_parts, window_lines
 from edge_rows import edge_characters, edge_fights
 
 
@@ -56,6 +56,21 @@ def test_a_shard_left_without_lines_loses_its_old_ones(spark, scratch):
     assert lines() == [*((0, v) for v in same), (5, ""), (5, ""), (5, " x")]
 
 
+def test_partial_results_stay_where_they_are(spark, scratch):
+    rows = [(0, 5, 1, "old"), (0, 5, 2, "new"), (0, 10, 1, "other window"), (1, 3605, 2, "new too")]
+    spark.createDataFrame(rows, "span long, window_start long, batch long, line string").write.parquet(f"{scratch}/parts")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Tables beyond Spark's own threshold.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = touched_parts(spark.read.parquet(f"{scratch}/parts"), 2)
+        assert sorted(r.line for r in found.collect()) == ["new", "new too", "old"]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 JOBS = {
     "player_mean_skill": lambda roster: fight_jobs.player_mean_skill(),
     "union_fights_twice": lambda roster: fight_jobs.union_fights_twice(),
