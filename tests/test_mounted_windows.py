@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from arenaflow.schemas import FIGHT_LINE_SCHEMA, LANDED_FIGHT_SCHEMA
 from arenaflow.sinks.files import read_windowed_lines, replace_windowed_lines, shard_counts
 from arenaflow.streaming import fight_jobs
-from arenaflow.streaming.arrival_windows import start_window_jobs, touched_parts, window_lines
+from arenaflow.streaming.arrival_windows import WindowJob, start_window_jobs, touched_parts, update_windows, window_lines
 from edge_rows import edge_characters, edge_fights
 
 
@@ -71,6 +71,29 @@ def test_partial_results_stay_where_they_are(spark, scratch):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_folders_do_not_grow_with_the_hours_of_a_micro_batch(spark, scratch):
+    def counted(rows):
+        return rows.groupBy("window_start").agg(F.sum("n").cast("string").alias("line"))
+
+    job = WindowJob("counts", lambda rows: rows.select(F.col("arrived_at").alias("window_start"), F.lit(1).alias("n")), counted)
+
+    def land(batch_id, first, end):
+        hours = spark.range(first, end).select(F.timestamp_seconds(F.col("id") * 3600).alias("arrived_at"))
+        update_windows(hours, batch_id, job, f"file:{scratch}")
+
+    land(0, -100, 400)
+    folders = [path for path, _, names in os.walk(f"{scratch}/counts/parts") if "batch=" in path and names]
+    assert 1 < len(folders) <= 33
+    # Shorter and longer stretches than the first one's, and the first again after a stop.
+    land(1, 7, 8)
+    land(2, -100, 1200)
+    land(0, -100, 400)
+    land(3, 7, 9)
+    found = window_lines(spark, f"file:{scratch}", "counts").select(F.unix_seconds("window_start") / 3600, "value").collect()
+    expected = {hour: 1 + (hour < 400) + (hour == 7) + (hour in (7, 8)) for hour in range(-100, 1200)}
+    assert {int(hour): int(n) for hour, n in found} == expected and len(found) == len(expected)
+
+
 JOBS = {
     "player_mean_skill": lambda roster: fight_jobs.player_mean_skill(),
     "union_fights_twice": lambda roster: fight_jobs.union_fights_twice(),
