@@ -85,9 +85,19 @@ def _pressed(columns: list[np.ndarray]) -> bytes:
     return zstandard.compress(b"".join(c.view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns), 1)
 
 
+def _by_hash(rare: np.ndarray | bool, pair: np.ndarray, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Context and word, with the hash alone for pairs that have a rare word: it is shorter than both."""
+    return np.where(rare, 0, context), np.where(rare, pair.view(np.int64), word)
+
+
+def _hashes(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The pairs' hashes, of which some are given as such."""
+    return np.where(context == 0, word.view(np.uint64), _pair_hash(context, word))
+
+
 def _blocks(bits: int, context: np.ndarray, word: np.ndarray, *more: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """Compressed rows of 64-bit columns, one block for each of 2**bits ranges of the pairs' hashes."""
-    bucket = (_pair_hash(context, word) >> np.uint64(64 - bits)).astype(np.int32)
+    bucket = (_hashes(context, word) >> np.uint64(64 - bits)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
     columns, bucket = [c[order] for c in (context, word, *more)], bucket[order]
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)) if len(bucket) else bucket
@@ -187,8 +197,8 @@ def _block_batch(blocks: Iterator[tuple[int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["bucket", "data"])
 
 
-def _packed(rows: DataFrame, bits: int) -> DataFrame:
-    """Rows of ``context, word, n, gain`` as blocks."""
+def _packed(rows: DataFrame, bits: int, rare: bool) -> DataFrame:
+    """Rows of ``context, word, n, gain`` as blocks; all of them have a rare word, or none has."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -203,7 +213,13 @@ def _packed(rows: DataFrame, bits: int) -> DataFrame:
 
     def columns(held: list[pa.RecordBatch]) -> list[np.ndarray]:
         table = pa.Table.from_batches(held)
-        return [table[c].to_numpy().view(np.int64) for c in ("context", "word", "n", "gain")]
+        context, word, n, gain = (table[c].to_numpy().view(np.int64) for c in ("context", "word", "n", "gain"))
+        if not rare:
+            return [context, word, n, gain]
+        pair = _pair_hash(context, word)
+        # Hashes compress best in order.
+        order = np.argsort(pair)
+        return [c[order] for c in (*_by_hash(True, pair, context, word), n, gain)]
 
     return rows.select("context", "word", "n", "gain").mapInArrow(pack, "bucket int, data binary")
 
@@ -290,7 +306,9 @@ def score_texts(
 
     # What the other pairs and words add. Pairs of frequent words need no join: tasks know both.
     gain = F.log10("held") + F.col("shift") - F.col("log_alpha") - F.log10("p")
-    far = _look_up(valued(pairs.where(~near)), "context", contexts, most).select("context", "word", "n", gain.alias("gain"))
+    # Only the counts of single words are asked for.
+    no_count = F.lit(0).cast("long").alias("n")
+    far = _look_up(valued(pairs.where(~near)), "context", contexts, most).select("context", "word", no_count, gain.alias("gain"))
     far = written(far, "katz", lean=True)
     alone = coded.where(~F.col("code").between(1, most)).select(F.col("code").alias("word"), "n")
     alone = alone.join(contexts.select(F.col("context").alias("word"), "log_alpha"), "word", "left")
@@ -302,7 +320,7 @@ def score_texts(
         (log_p + F.coalesce("log_alpha", F.lit(0.0)) - log_unseen).alias("gain"),
     )
     others = pairs.where(near & (F.col("n") < least)).withColumn("gain", F.lit(0.0))
-    table = _packed(others, bits).unionByName(_packed(far.unionByName(alone), bits))
+    table = _packed(others, bits, False).unionByName(_packed(far.unionByName(alone), bits, True))
 
     texts = keyed_texts(docs, id_col, text_col).select("id", F.monotonically_increasing_id().alias("key"), "text")
     kind = texts.schema["id"].dataType.simpleString()
@@ -346,12 +364,16 @@ def _ask(frequent, bits: int, log_unseen: float):
             context = np.concatenate([codes[at], np.full(len(rare), _ALONE)])
             word, owner = np.concatenate([codes[at + 1], codes[rare]]), np.concatenate([owner[at], owner[rare]])
             # Each text asks once, with the number of times.
-            same = mix(_pair_hash(context, word) ^ mix(owner.astype(np.uint64) + np.uint64(1)))
+            pair = _pair_hash(context, word)
+            same = mix(pair ^ mix(owner.astype(np.uint64) + np.uint64(1)))
             _, one, times = np.unique(same, return_index=True, return_counts=True)
             order = np.argsort(owner[one], kind="stable")
             one, times = one[order], times[order]
             key = part.column("key").to_numpy()
-            asked = _block_batch(_blocks(bits, context[one], word[one], times, key[owner[one]]))
+            pair, context, word, owner = (c[one] for c in (pair, context, word, owner))
+            frequent_pair = np.minimum(context, word) > 0
+            frequent_pair &= np.maximum(context, word) <= len(own.words)
+            asked = _block_batch(_blocks(bits, *_by_hash(~frequent_pair, pair, context, word), times, key[owner]))
             wholes = {
                 "bucket": pa.array((mix(key.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int32)),
                 "data": pa.nulls(len(part), pa.binary()),
@@ -394,10 +416,10 @@ def _answer(frequent):
                     for code in (context, word):
                         near &= (code > 0) & (code <= len(own.words))
                     gain[near] = own.gain_of(context[near], word[near], n[near])
-                    pairs = np.concatenate([pairs, _pair_hash(context, word)])
+                    pairs = np.concatenate([pairs, _hashes(context, word)])
                     order = np.argsort(pairs)
                     # Pairs add nothing to the counts of single words.
-                    counts = np.concatenate([counts, np.where(context == _ALONE, n, 0)])[order]
+                    counts = np.concatenate([counts, np.where((context == _ALONE) | (context == 0), n, 0)])[order]
                     pairs, gains = pairs[order], np.concatenate([gains, gain])[order]
                 elif len(pairs):
                     answers = [_answered(block, pairs, counts, gains) for block in data]
@@ -410,7 +432,7 @@ def _answer(frequent):
 def _answered(block: pa.Scalar, pairs: np.ndarray, counts: np.ndarray, gains: np.ndarray) -> bytes | None:
     """What the found pairs of a block add to each text: its key and all sums but the number of tokens."""
     context, word, times, key = _rows([block], 4)
-    pair = _pair_hash(context, word)
+    pair = _hashes(context, word)
     at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
     hit = np.flatnonzero(pairs[at] == pair)
     if not len(hit):
