@@ -45,14 +45,12 @@ def opponent_pair_counts(df: DataFrame, keys, player: str = "player1Id", opponen
 def opponent_text(pair_counts: DataFrame, keys, count: str = "n") -> DataFrame:
     """Comma-joined opponents per key and player 1, numerically ascending, repeats kept.
 
-    A group's list holds one ``(opponent, n)`` entry per distinct opponent, so its
-    size is bounded by the number of players, not by the number of fights.
+    A group's list holds one entry per row of ``pair_counts``, so its size is bounded by the
+    number of players, not by the number of fights. Counts of one pair may lie in several rows.
     """
-    pairs = F.array_sort(F.collect_list(F.struct(F.col("opponent"), F.col(count).alias("n"))))
-    spelled = F.flatten(
-        F.transform(pairs, lambda p: F.array_repeat(p["opponent"].cast("string"), p["n"].cast("int")))
-    )
-    return pair_counts.groupBy(*_cols(keys), "player1Id").agg(F.array_join(spelled, ",").alias("opponents"))
+    spelled = F.array_join(F.array_repeat(F.col("opponent").cast("string"), F.col(count).cast("int")), ",")
+    pairs = F.sort_array(F.collect_list(F.struct("opponent", spelled.alias("text"))))
+    return pair_counts.groupBy(*_cols(keys), "player1Id").agg(F.array_join(pairs["text"], ",").alias("opponents"))
 
 
 def opponent_lists(df: DataFrame, keys) -> DataFrame:

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from arenaflow.schemas import FIGHT_LINE_SCHEMA, LANDED_FIGHT_SCHEMA
+from arenaflow.sinks import files
 from arenaflow.sinks.files import read_windowed_lines, replace_windowed_lines, shard_counts
-from arenaflow.streaming import fight_jobs
+from arenaflow.streaming import arrival_windows, fight_jobs
 from arenaflow.streaming.arrival_windows import WindowJob, start_window_jobs, touched_parts, update_windows, window_lines
 from edge_rows import edge_characters, edge_fights
 
@@ -94,6 +95,12 @@ def test_folders_do_not_grow_with_the_hours_of_a_micro_batch(spark, scratch):
     assert {int(hour): int(n) for hour, n in found} == expected and len(found) == len(expected)
 
 
+def _land(fights, roster, name, out):
+    landed = fight_jobs.cogroup_rows(fights, roster.withColumn("arrived_at", F.timestamp_seconds(F.lit(4)))) if name == "character_cogroup" else fights
+    update_windows(landed, 0, JOBS[name](roster), f"file:{out}")
+    return _bag(window_lines(fights.sparkSession, f"file:{out}", name))
+
+
 JOBS = {
     "player_mean_skill": lambda roster: fight_jobs.player_mean_skill(),
     "union_fights_twice": lambda roster: fight_jobs.union_fights_twice(),
@@ -121,3 +128,27 @@ def test_late_files_after_a_restart(spark, scratch, name):
     found = _bag(window_lines(spark, f"file:{scratch}/mounted", name))
     assert found == _bag(window_lines(spark, f"{scratch}/other", name)) != []
     assert _files(f"{scratch}/mounted/{name}/windows") == {"part-0"}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_partial_results_move_once(spark, scratch, monkeypatch, name):
+    plans, write = [], files.write_gathered
+
+    def watched(rows, *places):
+        plans.append(rows.mapInArrow(lambda batches: batches, rows.schema)._jdf.queryExecution().executedPlan().toString())
+        write(rows, *places)
+
+    monkeypatch.setattr(files, "write_gathered", watched)
+    assert _land(edge_fights(spark), edge_characters(spark), name, scratch)
+    # What comes after the first scan of a stored result belongs to the list of windows.
+    assert [plan.split("InMemoryTableScan")[0].count("Exchange hashpartitioning") for plan in plans] == [1]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_windows_of_several_files_beside_others(spark, scratch, monkeypatch, name):
+    fights, roster = edge_fights(spark), edge_characters(spark)
+    expected = _land(fights, roster, name, f"{scratch}/one")
+    monkeypatch.setattr(arrival_windows, "DEFAULT_ROWS_PER_FILE", 1)
+    monkeypatch.setattr(arrival_windows, "shard_counts", lambda windows, shards: shard_counts(windows, shards, 1))
+    assert _land(fights, roster, name, f"{scratch}/several") == expected != []
+    assert "part-1" in _files(f"{scratch}/several/{name}/windows")
